@@ -27,8 +27,8 @@ def is_one_json_value(wrapped: Column) -> Column:
     """True when the wrapped parse holds exactly one element (the text is one JSON value)."""
     return (
         wrapped.isNotNull()
-        & F.try_variant_get(wrapped, "$[0]").isNotNull()
-        & F.try_variant_get(wrapped, "$[1]").isNull()
+        & F.try_variant_get(wrapped, "$[0]", "variant").isNotNull()
+        & F.try_variant_get(wrapped, "$[1]", "variant").isNull()
     )
 
 
