@@ -1,0 +1,95 @@
+"""End-to-end jobs: transform snapshots, replayed loads and the monthly refresh.
+
+Each takes ``(spark, data_dir)``, writes under a fresh folder in the session's
+checkpoint location and returns a summary DataFrame.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from feedlake.jobs.sql_fragments import (
+    CURATED_INCOME_CTE,
+    CURATED_MARRIAGE_CTE,
+    CURATED_POPULATION_CTE,
+)
+from feedlake.plans import loads, refresh, transform
+from feedlake.sources.tables import read_table
+from feedlake.workspace import new_run_dir
+
+
+def transform_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Curate every landed dataset-month into a header-CSV snapshot; rows and bad keys per snapshot."""
+    raw = read_table(spark, data_dir, "raw_observations")
+    root = new_run_dir(spark, "transform_snapshot")
+    names = transform.transform_all(raw, root)
+    return transform.snapshot_summary(spark, raw, root, names)
+
+
+def append_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the monthly loads in order into empty keyed tables; a key conflict rejects a batch."""
+    raw = read_table(spark, data_dir, "raw_observations")
+    return loads.replay_loads(spark, raw, new_run_dir(spark, "append_table"), on_conflict="error")
+
+
+def append_table_skip_existing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the monthly loads in rerun-safe mode: keys already loaded are skipped."""
+    raw = read_table(spark, data_dir, "raw_observations")
+    return loads.replay_loads(
+        spark, raw, new_run_dir(spark, "append_table_skip_existing"), on_conflict="skip"
+    )
+
+
+def monthly_refresh(spark: SparkSession, data_dir: str, run_month: str = "2024-12") -> DataFrame:
+    """One run month through landing, curation and gated load into empty tables."""
+    return refresh.refresh_month(
+        spark,
+        read_table(spark, data_dir, "feed_catalog"),
+        read_table(spark, data_dir, "feed_responses"),
+        run_month,
+        new_run_dir(spark, "monthly_refresh"),
+    )
+
+
+# --- reference SQL ------------------------------------------------------------
+
+_KEYED_CTE = f"""
+{CURATED_POPULATION_CTE}, {CURATED_MARRIAGE_CTE}, {CURATED_INCOME_CTE},
+keyed AS (
+  SELECT run_month, 'population_trend' AS dataset, date, gender, trend_id AS row_key,
+         value IS NOT NULL AND TRY_CAST(round(CAST(CAST(value AS VARCHAR) AS DOUBLE)) AS INTEGER)
+           IS NULL AS conv
+  FROM pop
+  UNION ALL
+  SELECT run_month, 'average_first_marriage_age', date, gender, age_id, false FROM mar
+  UNION ALL
+  SELECT run_month, 'gender_income', date, gender, income_id, false FROM inc
+)"""
+
+TRANSFORM_SNAPSHOT_SQL = f"""
+WITH {_KEYED_CTE}
+SELECT run_month, dataset, count(*) AS rows_in, count(*) AS rows_out,
+       count(*) FILTER (WHERE row_key IS NULL) AS null_keys, count(DISTINCT row_key) AS distinct_keys
+FROM keyed GROUP BY run_month, dataset
+"""
+
+APPEND_TABLE_SKIP_EXISTING_SQL = f"""
+WITH {_KEYED_CTE},
+b AS (
+  SELECT dataset, run_month, count(*) AS rows,
+         CASE WHEN bool_or(date IS NULL OR gender IS NULL OR row_key IS NULL) THEN 'null_violation'
+              WHEN bool_or(conv) THEN 'conversion_violation'
+              WHEN count(row_key) > count(DISTINCT row_key) THEN 'duplicate_key' END AS verdict
+  FROM keyed GROUP BY dataset, run_month
+),
+ok AS (SELECT k.* FROM keyed k JOIN b USING (dataset, run_month) WHERE b.verdict IS NULL),
+first AS (SELECT dataset, row_key, min(run_month) AS first_month FROM ok GROUP BY ALL),
+n AS (SELECT ok.dataset, ok.run_month, count(*) AS appended FROM ok
+      JOIN first f ON f.dataset = ok.dataset AND f.row_key = ok.row_key
+      WHERE f.first_month = ok.run_month GROUP BY ALL)
+SELECT b.dataset, b.run_month, b.rows,
+       CASE WHEN b.verdict IS NULL THEN coalesce(n.appended, 0) ELSE 0 END AS appended,
+       CASE WHEN b.verdict IS NULL THEN b.rows - coalesce(n.appended, 0) ELSE 0 END AS skipped,
+       coalesce(b.verdict, 'appended') AS verdict
+FROM b LEFT JOIN n USING (dataset, run_month)
+"""

@@ -410,3 +410,78 @@ def series_period_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def _violations_sql(key: str) -> str:
+    return (
+        "list_filter([CASE WHEN date IS NULL THEN 'date' END, "
+        "CASE WHEN gender IS NULL THEN 'gender' END, "
+        f"CASE WHEN {key} IS NULL THEN '{key}' END], lambda x: x IS NOT NULL)"
+    )
+
+
+NOT_NULL_VIOLATIONS_SQL = f"""
+WITH {CURATED_POPULATION_CTE}, {CURATED_MARRIAGE_CTE}, {CURATED_INCOME_CTE}
+SELECT * FROM (
+  SELECT run_month, 'population_trend' AS dataset, trend_id AS row_key,
+         {_violations_sql('trend_id')} AS violations FROM pop
+  UNION ALL
+  SELECT run_month, 'average_first_marriage_age', age_id, {_violations_sql('age_id')} FROM mar
+  UNION ALL
+  SELECT run_month, 'gender_income', income_id, {_violations_sql('income_id')} FROM inc
+) WHERE len(violations) > 0
+"""
+
+DUPLICATE_KEYS_SQL = f"""
+WITH {CURATED_POPULATION_CTE}, {CURATED_MARRIAGE_CTE}, {CURATED_INCOME_CTE}
+SELECT * FROM (
+  SELECT run_month, 'population_trend' AS dataset, trend_id AS row_key, count(*) AS copies,
+         count(DISTINCT {{'d': date, 'v': value, 'g': gender, 'c': country, 'k': category}})
+           AS n_variants
+  FROM pop WHERE trend_id IS NOT NULL GROUP BY run_month, trend_id
+  UNION ALL
+  SELECT run_month, 'average_first_marriage_age', age_id, count(*),
+         count(DISTINCT {{'d': date, 'g': gender, 'a': age, 'c': country}})
+  FROM mar WHERE age_id IS NOT NULL GROUP BY run_month, age_id
+  UNION ALL
+  SELECT run_month, 'gender_income', income_id, count(*),
+         count(DISTINCT {{'d': date, 'k': category, 'u': unit, 'e': employment_type, 'g': gender,
+                         'v': value}})
+  FROM inc WHERE income_id IS NOT NULL GROUP BY run_month, income_id
+) WHERE copies > 1
+"""
+
+VALUE_REVISIONS_SQL = f"""
+WITH {CURATED_POPULATION_CTE}, {CURATED_MARRIAGE_CTE}, {CURATED_INCOME_CTE},
+v AS (
+  SELECT 'population_trend' AS dataset, trend_id AS row_key, run_month,
+         max(CAST(value AS DOUBLE)) AS v FROM pop WHERE trend_id IS NOT NULL GROUP BY ALL
+  UNION ALL
+  SELECT 'average_first_marriage_age', age_id, run_month, max(CAST(age AS DOUBLE))
+  FROM mar WHERE age_id IS NOT NULL GROUP BY ALL
+  UNION ALL
+  SELECT 'gender_income', income_id, run_month, max(CAST(value AS DOUBLE))
+  FROM inc WHERE income_id IS NOT NULL GROUP BY ALL
+), l AS (
+  SELECT dataset, row_key, run_month,
+         lag(run_month) OVER (PARTITION BY dataset, row_key ORDER BY run_month) AS prev_run_month,
+         lag(v) OVER (PARTITION BY dataset, row_key ORDER BY run_month) AS prev_value, v AS value
+  FROM v
+)
+SELECT * FROM l WHERE prev_run_month IS NOT NULL AND value IS DISTINCT FROM prev_value
+"""
+
+SERIES_PERIOD_GAPS_SQL = f"""
+WITH up AS ({UPSERT_POPULATION_TREND_SQL}), um AS ({UPSERT_MARRIAGE_AGE_SQL}),
+ui AS ({UPSERT_GENDER_INCOME_SQL}),
+s AS (
+  SELECT 'population_trend' AS dataset, substr(trend_id, strpos(trend_id, '_') + 1) AS series_id,
+         date FROM up
+  UNION ALL SELECT 'average_first_marriage_age', substr(age_id, strpos(age_id, '_') + 1), date FROM um
+  UNION ALL SELECT 'gender_income', substr(income_id, strpos(income_id, '_') + 1), date FROM ui
+), b AS (SELECT dataset, series_id, min(date) AS lo, max(date) AS hi FROM s GROUP BY ALL),
+y AS (SELECT dataset, series_id, CAST(unnest(generate_series(lo + 1, hi - 1)) AS INTEGER) AS missing_date
+      FROM b WHERE hi - lo > 1)
+SELECT * FROM y
+WHERE (dataset, series_id, missing_date) NOT IN (SELECT (dataset, series_id, date) FROM s)
+"""

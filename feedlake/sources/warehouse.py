@@ -73,7 +73,6 @@ class KeyedTable:
         if on_conflict not in ("error", "skip"):
             raise ValueError("on_conflict must be 'error' or 'skip'")
         self.create_if_absent(spark)
-        key = self.spec.key
         conformed = gates.conform(curated_batch, self.spec)
         summary = gates.batch_gate_summary(conformed, self.spec, ()).withColumn(
             "verdict", gates.local_verdict()
@@ -82,8 +81,15 @@ class KeyedTable:
         rows = int(s["rows"])
         if s["verdict"] is not None:
             return AppendResult(s["verdict"], rows, 0, 0)
+        return self.append_gated(spark, conformed, rows, on_conflict)
+
+    def append_gated(
+        self, spark: SparkSession, conformed: DataFrame, rows: int, on_conflict: str = "error"
+    ) -> AppendResult:
+        """Append a conformed batch that passed the batch-local gates; checks keys against the table."""
         if rows == 0:
             return AppendResult("appended", 0, 0, 0)
+        key = self.spec.key
         table_keys = self.read(spark).select(key)
         conflicting = conformed.select(key).join(table_keys, key, "left_semi").count()
         if conflicting and on_conflict == "error":
