@@ -12,7 +12,7 @@ read as text comes back in canonical form (``12.50`` gives ``'12.5'``).
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlake.functions.columns import as_col
@@ -23,6 +23,17 @@ def wrapped_variant(text: Column | str) -> Column:
     return F.try_parse_json(F.concat(F.lit("["), as_col(text), F.lit("]")))
 
 
+def with_parsed_json(df: DataFrame, text: str, name: str = "_parsed") -> DataFrame:
+    """Add ``name``: the wrapped parse of column ``text``, computed exactly once per row.
+
+    The parse is produced by a generator (``explode`` of a one-element array), so
+    Catalyst neither copies it into every expression that reads a field nor
+    pushes a later filter beneath it, which would parse the text again for each
+    reference.  Exactly one row comes out per row in.
+    """
+    return df.select("*", F.explode(F.array(wrapped_variant(text))).alias(name))
+
+
 def is_one_json_value(wrapped: Column) -> Column:
     """True when the wrapped parse holds exactly one element (the text is one JSON value)."""
     return (

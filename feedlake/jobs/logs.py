@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlake.operators import logs, sessions
-from feedlake.operators.ordering import number_within_groups, top_k_per_group
+from feedlake.operators.ordering import top_k_per_group
 from feedlake.schemas import LOG_EVENT_COLUMNS
 from feedlake.sources.tables import read_table, table_path
 from feedlake.streaming import log_stream
@@ -119,22 +119,7 @@ def task_retry_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def log_readback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each task attempt's lines in file order up to its end-of-log mark, numbered from 1."""
-    events = _events(spark, data_dir).filter(
-        F.col("log_id").isNotNull() & F.col("offset").isNotNull()
-    )
-    marks = (
-        events.groupBy("log_id")
-        .agg(F.min(F.when(F.col("message") == logs.END_OF_LOG, F.col("offset"))).alias("_end"))
-    )
-    kept = events.join(marks, "log_id").filter(
-        F.col("_end").isNull() | (F.col("offset") < F.col("_end"))
-    )
-    numbered = number_within_groups(
-        kept.select("log_id", "offset", "levelname", "message"),
-        "log_id",
-        [F.col("offset").asc(), F.col("message").asc_nulls_first(), F.col("levelname").asc_nulls_first()],
-    )
-    return numbered.select("log_id", "seq", "offset", "levelname", "message")
+    return logs.readback(_events(spark, data_dir))
 
 
 def log_activity_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,12 +15,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from feedlake.functions.json_text import (
     is_one_json_value,
     object_field_text,
     starts_with_char,
-    wrapped_variant,
+    with_parsed_json,
 )
 from feedlake.functions.labels import composite_key
 from feedlake.functions.logtime import DEFAULT_INDEX_PREFIX, log_index, utc_asctime
@@ -65,10 +66,14 @@ def parse_envelopes(envelopes: DataFrame, keep_source: bool = False) -> DataFram
 
     The line is parsed once; fields are read from the parsed value.
     """
-    outer = F.col("message")
-    wrapped = wrapped_variant(outer)
+    # Parse once into its own column; later expressions read the parsed value.
+    staged = with_parsed_json(envelopes.select("read_at", "message", "log"), "message", "_v")
+    outer, wrapped = F.col("message"), F.col("_v")
     one = F.coalesce(is_one_json_value(wrapped), F.lit(False))
-    is_obj = one & starts_with_char(outer, "{")
+    flags = staged.select(
+        "*", one.alias("_one"), (one & starts_with_char(outer, "{")).alias("_obj")
+    )
+    is_obj = F.col("_obj")
     fields = {k: F.when(is_obj, object_field_text(wrapped, k)) for k in EVENT_FIELDS}
     has_inner = F.try_variant_get(wrapped, "$[0].message", "variant").isNotNull()
     inner = object_field_text(wrapped, "message")
@@ -84,11 +89,11 @@ def parse_envelopes(envelopes: DataFrame, keep_source: bool = False) -> DataFram
         cols += [
             outer.alias("source_message"),
             F.col("log.offset").alias("source_offset"),
-            F.when(is_obj, F.lit("object")).when(one, F.lit("other")).otherwise(F.lit("invalid")).alias(
+            F.when(is_obj, F.lit("object")).when(F.col("_one"), F.lit("other")).otherwise(F.lit("invalid")).alias(
                 "json_kind"
             ),
         ]
-    parsed = envelopes.select(*cols)
+    parsed = flags.select(*cols)
     log_id = F.when(~F.col("parse_failed"), composite_key(*LOG_ID_PARTS, sep="-"))
     out_cols = [*LOG_EVENT_COLUMNS]
     if keep_source:
@@ -313,3 +318,46 @@ def render_json(fields: Sequence[str] = DEFAULT_JSON_FIELDS) -> Column:
     for f in fields:
         parts.append((utc_asctime("asctime") if f == "asctime" else F.col(f)).alias(f))
     return F.to_json(F.struct(*parts), {"ignoreNullFields": "false"})
+
+
+def readback(events: DataFrame, bucket_width: int = 1 << 20) -> DataFrame:
+    """Each task attempt's lines in file order up to its end-of-log mark, numbered from 1.
+
+    The end mark of an attempt is the smallest offset of its ``end_of_log``
+    lines; lines at or after it are dropped, or none when there is no mark.
+    Lines are ordered by offset, then message and level, and numbered within
+    ranges of ``bucket_width`` offsets, so a very long log is numbered by many
+    tasks.  A table with one row per (attempt, range) holds each range's count
+    and end mark: the lines kept form a prefix of every range in this order, so
+    earlier ranges' counts give each range its first number.  One scan and one
+    shuffle of the lines; everything else works on the per-range table.
+    """
+    order = [F.col("offset").asc(), F.col("message").asc_nulls_first(), F.col("levelname").asc_nulls_first()]
+    rows = events.filter(F.col("log_id").isNotNull() & F.col("offset").isNotNull()).select(
+        "log_id", "offset", "levelname", "message", F.floor(F.col("offset") / bucket_width).alias("_bucket")
+    )
+    local = rows.withColumn(
+        "_local", F.row_number().over(Window.partitionBy("log_id", "_bucket").orderBy(*order))
+    )
+    per_range = local.groupBy("log_id", "_bucket").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.min(F.when(F.col("message") == END_OF_LOG, F.col("offset"))).alias("_mark"),
+    )
+    earlier = Window.partitionBy("log_id").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    starts = per_range.select(
+        "log_id",
+        "_bucket",
+        F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"),
+        F.min("_mark").over(Window.partitionBy("log_id")).alias("_end"),
+    )
+    return (
+        local.join(starts, ["log_id", "_bucket"])
+        .filter(F.col("_end").isNull() | (F.col("offset") < F.col("_end")))
+        .select(
+            "log_id",
+            (F.col("_before") + F.col("_local")).cast("int").alias("seq"),
+            "offset",
+            "levelname",
+            "message",
+        )
+    )

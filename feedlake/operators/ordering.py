@@ -8,9 +8,9 @@ here split such groups:
   ranks only the survivors (at most k per sub-bucket) per group.  The global top
   k of a group is always among the per-bucket top k.
 * ``number_within_groups`` numbers the rows of each group 1, 2, 3... in a given
-  order.  The rows are range-partitioned and sorted on (group, order), which
-  splits a large group across many partitions by its order keys; a small table
-  of per-partition counts gives each partition's starting number.
+  order.  Rows are numbered within ranges of the order key (buckets), which
+  splits a large group over many tasks; a small table of per-bucket counts
+  gives each bucket its starting number.
 """
 
 from __future__ import annotations
@@ -55,34 +55,26 @@ def number_within_groups(
     df: DataFrame,
     group: str,
     order: Sequence[Column],
+    bucket: Column,
     seq_col: str = "seq",
-    num_partitions: int | None = None,
 ) -> DataFrame:
     """Add ``seq_col``: 1, 2, 3... within each ``group`` value following ``order``.
 
-    Rows are range-partitioned on (group, order) so a large group spreads over
-    several partitions, sorted within each partition, and tagged with their
-    position.  The sorted rows are checkpointed so the count table and the rows
-    it numbers come from the same materialised data.  Each (group, partition)
-    pair then learns how many rows of its group precede it from a table with one
-    row per pair, which is far smaller than the data.
+    ``bucket`` must not decrease along ``order`` within a group (for example a
+    range of the first order key, such as ``floor(offset / 1 MiB)``).  Rows are
+    numbered within each (group, bucket), which bounds the rows any one window
+    sorts; a table with one row per (group, bucket) then gives each bucket the
+    number of rows of its group in earlier buckets.  Everything is a function of
+    the data, so a recomputed task numbers its rows the same way.
     """
-    spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keys = [F.col(group), *order]
-    positioned = (
-        df.repartitionByRange(n, *keys)
-        .sortWithinPartitions(*keys)
-        .withColumn("_pos", F.monotonically_increasing_id())
-        .withColumn("_part", F.spark_partition_id())
-        .checkpoint(eager=True)
+    tagged = df.withColumn("_bucket", bucket)
+    local = tagged.withColumn(
+        "_local", F.row_number().over(Window.partitionBy(group, "_bucket").orderBy(*order))
     )
-    firsts = positioned.groupBy(group, "_part").agg(
-        F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n")
+    sizes = tagged.groupBy(group, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    numbered = local.join(starts, [group, "_bucket"]).withColumn(
+        seq_col, (F.col("_before") + F.col("_local")).cast("int")
     )
-    before = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    starts = firsts.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    numbered = positioned.join(starts, [group, "_part"]).withColumn(
-        seq_col, (F.col("_before") + F.col("_pos") - F.col("_first") + 1).cast("int")
-    )
-    return numbered.drop("_pos", "_part", "_first", "_n", "_before")
+    return numbered.drop("_bucket", "_local", "_n", "_before")

@@ -136,7 +136,9 @@ def test_readback_stops_at_end_mark(spark):
         F.min(F.when(F.col("message") == "end_of_log", F.col("offset"))).alias("_end")
     )
     kept = events.join(marks, "log_id").filter("_end IS NULL OR offset < _end")
-    out = number_within_groups(kept, "log_id", [F.col("offset").asc(), F.col("message").asc()]).orderBy("seq")
+    out = number_within_groups(
+        kept, "log_id", [F.col("offset").asc(), F.col("message").asc()], F.floor(F.col("offset") / 64)
+    ).orderBy("seq")
     assert [(r["seq"], r["offset"]) for r in out.collect()] == [(1, 3), (2, 20), (3, 100)]
 
 
@@ -145,7 +147,9 @@ def test_numbering_with_a_hot_group_matches_brute_force(spark):
     rows = [("hot", rng.randint(0, 500), rng.choice(["x", "y", None])) for _ in range(3000)]
     rows += [(f"g{i % 40}", rng.randint(0, 50), "z") for i in range(600)]
     df = spark.createDataFrame(rows, "g string, o int, m string")
-    got = number_within_groups(df, "g", [F.col("o").asc(), F.col("m").asc_nulls_first()], num_partitions=8)
+    got = number_within_groups(
+        df, "g", [F.col("o").asc(), F.col("m").asc_nulls_first()], F.floor(F.col("o") / 37)
+    )
     per_group = {}
     for r in got.collect():
         per_group.setdefault(r["g"], []).append((r["seq"], r["o"], r["m"]))
