@@ -39,11 +39,15 @@ def land_raw(records: DataFrame, root: str) -> None:
     """Write landed records under ``root``, replacing only the dataset-months present.
 
     ``records`` holds run_month, dataset, response_id and the raw fields.
-    Explicit nulls are written, so a missing field reads back as NULL.
+    Explicit nulls are written, so a missing field reads back as NULL.  The
+    rebalance hint gathers each dataset-month's records into few files, and
+    adaptive execution splits a dataset-month with a large share of the records
+    over several tasks instead of sending it to one.
     """
     cols = ["response_id", *RAW_FIELDS, *PARTITION_COLUMNS]
     (
         records.select(*cols)
+        .hint("rebalance", *PARTITION_COLUMNS)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("ignoreNullFields", "false")

@@ -155,23 +155,9 @@ class MergedTable:
         )
 
 
-def jdbc_append(
-    df: DataFrame,
-    url: str,
-    table: str,
-    properties: dict[str, str] | None = None,
-) -> None:
-    """Append ``df`` to a database table in one transaction.
-
-    Spark commits a JDBC write per partition, so the rows go to a fresh staging
-    table first and are moved with a single ``INSERT ... SELECT``: a key
-    violation rolls back the whole batch.  The staging table is dropped after.
-    """
+def jdbc_execute(spark: SparkSession, url: str, statements: list[str], properties: dict[str, str] | None = None) -> None:
+    """Run SQL statements on the driver in one transaction; roll back all of them on failure."""
     properties = dict(properties or {})
-    spark = df.sparkSession
-    staging = f"{table}_STAGE_{uuid.uuid4().hex[:12]}".upper()
-    df.write.jdbc(url, staging, mode="overwrite", properties=properties)
-    cols = ", ".join(df.columns)
     jvm = spark.sparkContext._jvm
     props = jvm.java.util.Properties()
     for k, v in properties.items():
@@ -184,15 +170,48 @@ def jdbc_append(
         conn.setAutoCommit(False)
         stmt = conn.createStatement()
         try:
-            stmt.executeUpdate(f"INSERT INTO {table} ({cols}) SELECT {cols} FROM {staging}")
+            for sql in statements:
+                stmt.executeUpdate(sql)
             conn.commit()
         except Exception:
             conn.rollback()
             raise
         finally:
-            conn.setAutoCommit(True)
-            stmt.executeUpdate(f"DROP TABLE {staging}")
             stmt.close()
     finally:
         conn.close()
 
+
+def jdbc_append(
+    df: DataFrame,
+    url: str,
+    table: str,
+    properties: dict[str, str] | None = None,
+    cast_to: dict[str, str] | None = None,
+) -> None:
+    """Append ``df`` to a database table in one transaction.
+
+    Spark commits a JDBC write per partition, so the rows go to a fresh staging
+    table first and are moved with a single ``INSERT ... SELECT``: a key
+    violation rolls back the whole batch and the table is left as it was.
+    ``cast_to`` maps columns to the SQL type they are cast to on the way in,
+    for targets whose column types differ from the staging table Spark creates
+    (text staged as CLOB going into a VARCHAR column, for instance).  The staging
+    table is dropped afterwards either way.
+    """
+    spark = df.sparkSession
+    staging = f"{table}_STAGE_{uuid.uuid4().hex[:12]}".upper()
+    df.write.jdbc(url, staging, mode="overwrite", properties=dict(properties or {}))
+    cols = ", ".join(df.columns)
+    casts = cast_to or {}
+    # Spark creates the staging table with quoted (case-preserved) column names.
+    quoted = {c: f'"{c}"' for c in df.columns}
+    selected = ", ".join(
+        f"CAST({quoted[c]} AS {casts[c]})" if c in casts else quoted[c] for c in df.columns
+    )
+    try:
+        jdbc_execute(
+            spark, url, [f"INSERT INTO {table} ({cols}) SELECT {selected} FROM {staging}"], properties
+        )
+    finally:
+        jdbc_execute(spark, url, [f"DROP TABLE {staging}"], properties)

@@ -1,0 +1,32 @@
+"""Appending to a keyed database table is all-or-nothing (embedded in-process Derby)."""
+
+import uuid
+
+import pytest
+
+from feedlake.sources.warehouse import jdbc_append, jdbc_execute
+
+DRIVER = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+
+
+def test_jdbc_append_is_all_or_nothing(spark):
+    url = f"jdbc:derby:memory:t{uuid.uuid4().hex[:8]};create=true"
+    jdbc_execute(
+        spark,
+        url,
+        ["CREATE TABLE income (income_id VARCHAR(200) PRIMARY KEY, value DOUBLE, unit VARCHAR(50))"],
+        DRIVER,
+    )
+    batch = spark.createDataFrame(
+        [("2022_a_M_x", 1.5, "won"), ("2022_b_M_x", None, None)], "income_id string, value double, unit string"
+    )
+    types = {"income_id": "VARCHAR(200)", "unit": "VARCHAR(50)"}
+    jdbc_append(batch, url, "income", DRIVER, types)
+    read = lambda: spark.read.jdbc(url, "income", properties=DRIVER)
+    assert sorted(r[0] for r in read().collect()) == ["2022_a_M_x", "2022_b_M_x"]
+    overlapping = spark.createDataFrame(
+        [("2023_a_M_x", 2.0, "won"), ("2022_a_M_x", 9.0, "won")], "income_id string, value double, unit string"
+    )
+    with pytest.raises(Exception):
+        jdbc_append(overlapping, url, "income", DRIVER, types)
+    assert read().count() == 2
