@@ -15,20 +15,17 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.utils import AnalysisException
 
 from feedlake.operators import gates
 from feedlake.operators.datasets import DatasetSpec, spec_for
 from feedlake.operators.merge import latest_by_key, merged_columns
+from feedlake.workspace import path_exists
 
 
 def _read_or_none(spark: SparkSession, path: str, schema) -> DataFrame | None:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
-            return None
-        raise
+    if not path_exists(spark, path):
+        return None
+    return spark.read.schema(schema).parquet(path)
 
 
 @dataclass
