@@ -124,15 +124,16 @@ def snapshot_diff(curated: DataFrame, spec: DatasetSpec | str, old_month: str, n
 def series_period_gaps(merged: DataFrame, spec: DatasetSpec | str) -> DataFrame:
     """Years missing inside each series of a merged table, between its first and last year.
 
-    Each series' distinct years are ordered with ``lead``; a step of more than one
-    year is expanded into the years it skips, so only missing years are produced.
+    Each series' years are ordered with ``lead``; a step of more than one year is
+    expanded into the years it skips, so only missing years are produced.  A
+    merged key is its period text followed by its series, so (series, year) pairs
+    are already unique and need no further grouping.
     """
     spec = spec_for(spec) if isinstance(spec, str) else spec
     years = (
         merged.filter(F.col("date").isNotNull())
         .select(series_of_key(spec.key).alias("series_id"), "date")
         .filter(F.col("series_id").isNotNull())
-        .distinct()
     )
     w = Window.partitionBy("series_id").orderBy("date")
     steps = years.select("series_id", "date", F.lead("date").over(w).alias("next_date"))
