@@ -78,16 +78,19 @@ def _path_key(key: str) -> str:
     return f"['{escaped}']"
 
 
-def response_verdict(status: Column | str, body: Column | str) -> tuple[Column, Column]:
+def response_verdict(
+    status: Column | str, body: Column | str, parsed: Column | None = None
+) -> tuple[Column, Column]:
     """Verdict and record count of one HTTP response.
 
     ``bad_status`` when the status is NULL or not 200 (tested first), ``not_json``
     when the body is NULL or not one complete JSON value, ``not_array`` when that
     value is not an array, ``empty`` for ``[]`` and ``ok`` otherwise.  The record
-    count is the array length for ``ok`` and ``empty``, else NULL.
+    count is the array length for ``ok`` and ``empty``, else NULL.  ``parsed`` is
+    the body's wrapped parse when already computed (see ``with_parsed_json``).
     """
     status, body = as_col(status), as_col(body)
-    wrapped = wrapped_variant(body)
+    wrapped = wrapped_variant(body) if parsed is None else parsed
     one_value = is_one_json_value(wrapped)
     n = json_array_size(wrapped)
     verdict = (

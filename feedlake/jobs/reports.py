@@ -154,3 +154,18 @@ SELECT category, count(*) AS n_points, max(date) + 1 AS next_date,
        END AS predicted
 FROM trend GROUP BY category
 """
+
+
+def population_regional_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each region's share of the national population value, per period and category."""
+    return reports.regional_share(merged_rows(spark, data_dir, POPULATION_TREND))
+
+
+POPULATION_REGIONAL_SHARE_SQL = f"""
+WITH up AS ({UPSERT_POPULATION_TREND_SQL}),
+n AS (SELECT date, category, CAST(value AS DOUBLE) AS national_value FROM up WHERE country = 'Total')
+SELECT r.date, r.category, r.country, CAST(r.value AS DOUBLE) AS value, n.national_value,
+       CASE WHEN n.national_value <> 0 THEN CAST(r.value AS DOUBLE) / n.national_value END AS share
+FROM up r LEFT JOIN n ON n.date = r.date AND n.category = r.category
+WHERE r.country <> 'Total'
+"""

@@ -485,3 +485,41 @@ y AS (SELECT dataset, series_id, CAST(unnest(generate_series(lo + 1, hi - 1)) AS
 SELECT * FROM y
 WHERE (dataset, series_id, missing_date) NOT IN (SELECT (dataset, series_id, date) FROM s)
 """
+
+
+def raw_snapshot_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per dataset and run month, keys of the previous landed month dropped inside this month's period range."""
+    raw = raw_observations(spark, data_dir)
+    parts = [merge.snapshot_drift(curate_dataset(raw, s), s) for s in SPECS.values()]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def _drift_sql(alias: str, key: str, name: str) -> str:
+    return f"""
+  SELECT '{name}' AS dataset, m.run_month, m.prev_run_month,
+         (SELECT count(DISTINCT {key}) FROM {alias} x WHERE x.run_month = m.run_month
+            AND {key} IS NOT NULL) AS n_keys,
+         (SELECT count(*) FROM (SELECT DISTINCT {key}, date FROM {alias} p
+            WHERE p.run_month = m.prev_run_month AND {key} IS NOT NULL
+              AND date BETWEEN (SELECT min(date) FROM {alias} c WHERE c.run_month = m.run_month
+                                  AND {key} IS NOT NULL)
+                           AND (SELECT max(date) FROM {alias} c WHERE c.run_month = m.run_month
+                                  AND {key} IS NOT NULL)
+              AND {key} NOT IN (SELECT {key} FROM {alias} c WHERE c.run_month = m.run_month
+                                  AND {key} IS NOT NULL))) AS n_dropped
+  FROM (SELECT run_month, lag(run_month) OVER (ORDER BY run_month) AS prev_run_month
+        FROM (SELECT DISTINCT run_month FROM {alias})) m
+  WHERE m.prev_run_month IS NOT NULL"""
+
+
+RAW_SNAPSHOT_DRIFT_SQL = (
+    f"WITH {CURATED_POPULATION_CTE}, {CURATED_MARRIAGE_CTE}, {CURATED_INCOME_CTE} "
+    + _drift_sql("pop", "trend_id", "population_trend")
+    + " UNION ALL "
+    + _drift_sql("mar", "age_id", "average_first_marriage_age")
+    + " UNION ALL "
+    + _drift_sql("inc", "income_id", "gender_income")
+)

@@ -144,3 +144,46 @@ def series_period_gaps(merged: DataFrame, spec: DatasetSpec | str) -> DataFrame:
         F.explode(F.sequence(F.col("date") + 1, F.col("next_date") - 1)).alias("missing_date"),
     )
 
+
+
+def snapshot_drift(curated: DataFrame, spec: DatasetSpec | str) -> DataFrame:
+    """Keys a run month silently dropped: present in the previous landed month, inside
+    this month's period range, yet absent from this month.
+
+    One row per run month that has a previous month: run_month, prev_run_month,
+    n_keys (distinct non-NULL keys this month) and n_dropped.  The month sequence
+    is a small table; keys are compared by joins on (run_month, key), so no
+    month's keys are gathered in one place.
+    """
+    spec = spec_for(spec) if isinstance(spec, str) else spec
+    keys = (
+        curated.filter(F.col(spec.key).isNotNull())
+        .select("run_month", F.col(spec.key).alias("row_key"), "date")
+        .distinct()
+    )
+    months = curated.select("run_month").distinct()
+    prev = months.select(
+        "run_month", F.lag("run_month").over(Window.orderBy("run_month")).alias("prev_run_month")
+    ).filter(F.col("prev_run_month").isNotNull())
+    span = keys.groupBy("run_month").agg(
+        F.count(F.lit(1)).alias("n_keys"), F.min("date").alias("lo"), F.max("date").alias("hi")
+    )
+    carried = (
+        keys.withColumnRenamed("run_month", "prev_run_month")
+        .join(prev, "prev_run_month")
+        .join(span, "run_month")
+        .filter(F.col("date").between(F.col("lo"), F.col("hi")))
+    )
+    dropped = carried.join(keys.select("run_month", "row_key"), ["run_month", "row_key"], "left_anti")
+    n_dropped = dropped.groupBy("run_month").agg(F.count(F.lit(1)).alias("n_dropped"))
+    return (
+        prev.join(span, "run_month", "left")
+        .join(n_dropped, "run_month", "left")
+        .select(
+            F.lit(spec.name).alias("dataset"),
+            "run_month",
+            "prev_run_month",
+            F.coalesce("n_keys", F.lit(0)).alias("n_keys"),
+            F.coalesce("n_dropped", F.lit(0)).alias("n_dropped"),
+        )
+    )

@@ -159,3 +159,26 @@ def linear_forecast(trend: DataFrame) -> DataFrame:
         F.when(enough, F.col("b")).alias("slope"),
         F.when(enough, F.col("a") + F.col("b") * F.col("next_date")).alias("predicted"),
     )
+
+
+def regional_share(merged: DataFrame) -> DataFrame:
+    """Each region's value as a share of the national value of the same period and category.
+
+    The national side has one row per (period, category), so the join is against
+    a table far smaller than the regional rows.
+    """
+    national = merged.filter(F.col("country") == NATIONAL).select(
+        "date", "category", F.col("value").cast("double").alias("national_value")
+    )
+    regions = merged.filter(F.col("country") != NATIONAL).select(
+        "date", "category", "country", F.col("value").cast("double").alias("value")
+    )
+    nv = F.col("national_value")
+    return regions.join(national, ["date", "category"], "left").select(
+        "date",
+        "category",
+        "country",
+        "value",
+        "national_value",
+        F.when(nv.isNotNull() & (nv != 0), F.col("value") / nv).alias("share"),
+    )

@@ -10,13 +10,14 @@ is never published with series blocks missing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlake.functions.json_text import (
     field_text,
     json_array_elements,
     response_verdict,
+    with_parsed_json,
     wrapped_variant,
 )
 from feedlake.schemas import RAW_FIELDS
@@ -30,8 +31,9 @@ def validate_responses(responses: DataFrame) -> DataFrame:
 
     Columns: response_id, run_month, dataset, attempt, status, verdict, n_records.
     """
-    verdict, n_records = response_verdict("status", "body")
-    return responses.select(
+    staged = with_parsed_json(responses, "body", "_parsed")
+    verdict, n_records = response_verdict("status", "body", F.col("_parsed"))
+    return staged.select(
         "response_id",
         "run_month",
         "dataset",
@@ -48,8 +50,9 @@ def url_outcomes(responses: DataFrame) -> DataFrame:
     Only the verdict is carried into the aggregation, never the body.
     ``accepted`` is a struct (fetched_at, attempt, response_id) or NULL.
     """
-    verdict, _ = response_verdict("status", "body")
-    v = responses.select(
+    staged = with_parsed_json(responses, "body", "_parsed")
+    verdict, _ = response_verdict("status", "body", F.col("_parsed"))
+    v = staged.select(
         "run_month", "dataset", "url", "attempt", "fetched_at", "response_id",
         verdict.alias("verdict"),
     )
@@ -63,6 +66,7 @@ def url_outcomes(responses: DataFrame) -> DataFrame:
             F.sum(F.when(F.col("verdict") == name, 1).otherwise(0)).cast("long").alias(f"n_{name}")
             for name in VERDICTS
         ],
+        F.min("fetched_at").alias("first_fetched_at"),
         F.max("fetched_at").alias("last_fetched_at"),
         F.max(accepted).alias("accepted"),
     )
@@ -118,3 +122,27 @@ def landed_records(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
     ids = accepted_response_ids(outcomes, status)
     accepted = responses.join(ids, "response_id", "left_semi")
     return explode_records(accepted), status
+
+
+def redact_url(url: str = "url") -> Column:
+    """The url with the value of its ``key=`` parameter (a credential) hidden."""
+    return F.regexp_replace(F.col(url), r"(?i)(key=)[^&]*", "$1***")
+
+
+def retry_latency(responses: DataFrame) -> DataFrame:
+    """Per (run_month, dataset, url): attempts, first fetch, accepted fetch and the wait between.
+
+    The url is returned with its credential hidden.  ``wait_seconds`` is NULL when
+    no attempt was accepted.
+    """
+    out = url_outcomes(responses).select(
+        "run_month",
+        "dataset",
+        redact_url("url").alias("url"),
+        "n_attempts",
+        "first_fetched_at",
+        F.col("accepted.fetched_at").alias("accepted_at"),
+        F.col("accepted.attempt").alias("accepted_attempt"),
+    )
+    wait = (F.unix_micros("accepted_at") - F.unix_micros("first_fetched_at")) / 1e6
+    return out.withColumn("wait_seconds", wait)

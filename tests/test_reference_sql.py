@@ -73,6 +73,9 @@ CASES = [
     (logs.log_route_processor, logs.LOG_ROUTE_PROCESSOR_SQL),
     (logs.processor_file_health, logs.PROCESSOR_FILE_HEALTH_SQL),
     (logs.log_export_text, logs.LOG_EXPORT_TEXT_SQL),
+    (feeds.feed_retry_latency, feeds.FEED_RETRY_LATENCY_SQL),
+    (statistics.raw_snapshot_drift, statistics.RAW_SNAPSHOT_DRIFT_SQL),
+    (reports.population_regional_share, reports.POPULATION_REGIONAL_SHARE_SQL),
 ]
 
 DATA_SETS = ["sf0.01", "odd"]
