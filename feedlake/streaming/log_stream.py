@@ -12,9 +12,10 @@
   go to their own folder, overwritten if the batch is replayed, and the current
   counts are the latest update of each window.  State grows with the number of
   (hour, DAG) windows, not with events.
-* ``start_sessions`` groups events into 30-minute-gap session windows.  Spark
-  merges a late event into the sessions it touches; the session table is
-  written whole per batch (session windows do not support update mode).
+* ``start_sessions`` keeps each task attempt's 30-minute-gap sessions in the
+  state store and merges every batch's events into them, late ones included.
+  Only the attempts a batch touches are written, each as its full session list
+  with a new version; the current table is the latest version per attempt.
 """
 
 from __future__ import annotations
@@ -114,23 +115,79 @@ def read_error_rate(spark: SparkSession, out_path: str) -> DataFrame:
     )
 
 
+SESSION_STATE_SCHEMA = "starts array<long>, ends array<long>, counts array<long>, version long"
+SESSION_OUTPUT_SCHEMA = "log_id string, start_us long, end_us long, n_events long, version long"
+
+
+def _merge_sessions_fn(gap_us: int):
+    """The per-attempt state update: merge a batch's event times into the stored sessions."""
+    import numpy as np
+    import pandas as pd
+
+    def update(key, batches, state):
+        times = np.sort(np.concatenate([b["t"].to_numpy(dtype="int64") for b in batches]))
+        breaks = np.flatnonzero(np.diff(times) > gap_us) + 1
+        bounds = np.split(times, breaks)
+        starts = [int(b[0]) for b in bounds]
+        ends = [int(b[-1]) for b in bounds]
+        counts = [len(b) for b in bounds]
+        version = 0
+        if state.exists:
+            old_starts, old_ends, old_counts, version = state.get
+            starts += list(old_starts)
+            ends += list(old_ends)
+            counts += list(old_counts)
+        order = np.argsort(np.array(starts, dtype="int64"), kind="stable")
+        m_starts, m_ends, m_counts = [], [], []
+        for i in order:
+            if m_starts and starts[i] - m_ends[-1] <= gap_us:
+                m_ends[-1] = max(m_ends[-1], ends[i])
+                m_counts[-1] += counts[i]
+            else:
+                m_starts.append(starts[i])
+                m_ends.append(ends[i])
+                m_counts.append(counts[i])
+        version += 1
+        state.update((m_starts, m_ends, m_counts, version))
+        yield pd.DataFrame(
+            {
+                "log_id": [key[0]] * len(m_starts),
+                "start_us": m_starts,
+                "end_us": m_ends,
+                "n_events": m_counts,
+                "version": [version] * len(m_starts),
+            }
+        )
+
+    return update
+
+
 def start_sessions(
     envelopes: DataFrame,
     out_path: str,
     checkpoint: str,
-    gap: str = "30 minutes",
+    gap_seconds: int = 30 * 60,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Activity sessions per task attempt, kept current as late events arrive."""
+    """Activity sessions per task attempt, kept current as late events arrive.
+
+    Each attempt's sessions are held in the state store.  A batch merges its
+    events into the sessions of the attempts it touches (a late event can join
+    or bridge sessions) and writes only those attempts' full session lists,
+    tagged with the attempt's version; the current table keeps the latest
+    version of each attempt.  No watermark is set, so no event is dropped.
+    """
     events = parse_envelopes(envelopes).filter(F.col("log_id").isNotNull())
-    sessions = events.groupBy("log_id", F.session_window("event_time", gap)).agg(
-        F.min("event_time").alias("session_start"),
-        F.max("event_time").alias("session_end"),
-        F.count(F.lit(1)).alias("n_events"),
+    times = events.select("log_id", F.unix_micros("event_time").alias("t"))
+    sessions = times.groupBy("log_id").applyInPandasWithState(
+        _merge_sessions_fn(gap_seconds * 1_000_000),
+        SESSION_OUTPUT_SCHEMA,
+        SESSION_STATE_SCHEMA,
+        "update",
+        "NoTimeout",
     )
-    rows = sessions.select("log_id", "session_start", "session_end", "n_events")
     writer = (
-        rows.writeStream.outputMode("complete")
+        sessions.writeStream.outputMode("update")
         .foreachBatch(_write_batch(out_path))
         .option("checkpointLocation", checkpoint)
     )
@@ -138,9 +195,12 @@ def start_sessions(
 
 
 def read_sessions(spark: SparkSession, out_path: str) -> DataFrame:
-    """The session table as of the last completed batch."""
+    """The current session table: every attempt's sessions at its latest version."""
     written = spark.read.parquet(out_path)
-    last = written.agg(F.max("batch_id").alias("batch_id"))
-    return written.join(last, "batch_id", "left_semi").select(
-        "log_id", "session_start", "session_end", "n_events"
+    latest = written.groupBy("log_id").agg(F.max("version").alias("version"))
+    return written.join(latest, ["log_id", "version"], "left_semi").select(
+        "log_id",
+        F.timestamp_micros("start_us").alias("session_start"),
+        F.timestamp_micros("end_us").alias("session_end"),
+        "n_events",
     )
