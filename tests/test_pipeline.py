@@ -1,0 +1,60 @@
+"""The monthly refresh and the snapshot transform against results derived independently in DuckDB."""
+
+import glob
+import os
+
+import duckdb
+import pytest
+
+from feedlake.jobs import pipeline
+from feedlake.jobs.feeds import LAND_RAW_SNAPSHOTS_SQL
+from feedlake.jobs.pipeline import APPEND_TABLE_SKIP_EXISTING_SQL
+from feedlake.plans import transform
+from feedlake.sources.tables import read_table
+
+
+def _expected_refresh(data_dir, run_month):
+    con = duckdb.connect()
+    for path in glob.glob(os.path.join(data_dir, "*.parquet")):
+        con.execute(f"CREATE VIEW {os.path.basename(path)[:-8]} AS SELECT * FROM read_parquet('{path}')")
+    con.execute(f"CREATE TABLE landed AS {LAND_RAW_SNAPSHOTS_SQL}")
+    con.execute("DROP VIEW raw_observations")
+    con.execute("CREATE VIEW raw_observations AS SELECT * FROM landed")
+    batches = {
+        (d, m): (rows, verdict)
+        for d, m, rows, _, _, verdict in con.sql(APPEND_TABLE_SKIP_EXISTING_SQL).fetchall()
+    }
+    out = []
+    for (dataset,) in con.sql("SELECT dataset FROM feed_catalog").fetchall():
+        if (dataset, run_month) not in batches:
+            out.append((run_month, dataset, 0, 0, 0, "not_landed"))
+            continue
+        rows, verdict = batches[(dataset, run_month)]
+        loaded = verdict == "appended"
+        out.append((run_month, dataset, rows, rows, rows if loaded else 0, "loaded" if loaded else "rejected"))
+    return sorted(out)
+
+
+@pytest.mark.parametrize("data_set,run_month", [("sf0.01", "2024-10"), ("sf0.01", "2024-12"), ("odd", "2024-12")])
+def test_monthly_refresh_matches_independent_stages(spark, data_root, data_set, run_month):
+    data_dir = os.path.join(data_root, data_set)
+    got = sorted(tuple(r) for r in pipeline.monthly_refresh(spark, data_dir, run_month).collect())
+    assert got == _expected_refresh(data_dir, run_month)
+
+
+def test_single_snapshot_is_replaced_even_when_empty(spark, data_root, tmp_dir):
+    from feedlake.sources.raw_zone import land_raw, scan_raw
+
+    raw = read_table(spark, os.path.join(data_root, "sf0.01"), "raw_observations")
+    from pyspark.sql import functions as F
+
+    raw_root = os.path.join(tmp_dir, "raw")
+    land_raw(raw.withColumn("response_id", F.lit(1).cast("long")), raw_root)
+    root = os.path.join(tmp_dir, "curated")
+    path = transform.transform_one(spark, raw_root, "gender_income", "2024-12", root)
+    first = transform.read_snapshots(spark, root, "gender_income").count()
+    assert first == scan_raw(spark, raw_root, "gender_income", "2024-12").count() > 0
+    transform.transform_one(spark, raw_root, "gender_income", "1999-01", root)
+    # an absent month writes an empty snapshot of its own and leaves 2024-12 alone
+    assert transform.read_snapshots(spark, root, "gender_income").count() == first
+    assert os.path.isdir(path)

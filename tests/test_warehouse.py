@@ -3,6 +3,8 @@
 import os
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import Row
 
 from feedlake.operators.datasets import GENDER_INCOME, POPULATION_TREND, curate
@@ -156,3 +158,26 @@ def test_empty_snapshot_replaces_old_one(spark, tmp_dir):
 def test_raw_fields_cover_all_curated_inputs():
     used = {"PRD_DE", "DT", "PRD_SE", "C1_NM_ENG", "C1_NM", "C2_NM", "C2_NM_ENG", "ITM_NM_ENG", "UNIT_NM"}
     assert used <= set(RAW_FIELDS)
+
+
+@settings(max_examples=15, deadline=None)
+@given(
+    st.lists(
+        st.one_of(
+            st.none(),
+            st.text(alphabet=st.characters(blacklist_categories=("Cs",), blacklist_characters="\x00"), max_size=12),
+            st.sampled_from(["", " ", "NA", "null", "a,b", '"q"', "x\ny", "\r\n", "천원"]),
+        ),
+        min_size=1,
+        max_size=30,
+    )
+)
+def test_csv_round_trip_property(spark, texts):
+    import tempfile
+
+    rows = [(i, t) for i, t in enumerate(texts) if t != csv_snapshot.NULL_MARKER]
+    df = spark.createDataFrame(rows, "id int, label string").repartition(2)
+    root = tempfile.mkdtemp(prefix="csv-prop-")
+    csv_snapshot.write_snapshot(df, root + "/s")
+    back = csv_snapshot.read_snapshot(spark, root + "/s", df.schema)
+    assert sorted(map(tuple, back.collect())) == sorted(rows)
