@@ -55,6 +55,7 @@ def log_parse_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     staged = parsed.checkpoint(eager=True)
     (
         staged.drop("source_message", "source_offset", "json_kind")
+        .hint("rebalance", "log_index")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("log_index")
@@ -76,11 +77,14 @@ def log_stream_index(spark: SparkSession, data_dir: str) -> DataFrame:
 def log_backfill_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Re-index the whole envelope history in batch; per-day counts of what was written.
 
-    Only the days present in the input are overwritten.
+    Only the days present in the input are overwritten.  Input files hold events
+    of many days, so the rebalance hint gathers each day's events before the
+    write (few files per day) and adaptive execution splits a very large day.
     """
     root = new_run_dir(spark, "log_backfill_index")
     (
         _indexed(spark, data_dir)
+        .hint("rebalance", "log_index")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("log_index")

@@ -53,12 +53,14 @@ def write_partitioned_snapshots(
 ) -> None:
     """Write one snapshot folder per partition value, replacing only those present.
 
-    The write is narrow: each task writes its own rows into the folders they
-    belong to, so no shuffle runs and a large dataset-month is spread over many
-    tasks instead of funnelled through one.
+    The rebalance hint gathers each partition's rows before the write, so a
+    snapshot is a few part files rather than one per input task, and adaptive
+    execution splits a partition with a large share of the rows over several
+    tasks (and files) instead of funnelling it through one.
     """
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", *partition_cols)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .options(**WRITE_OPTIONS)
         .partitionBy(*partition_cols)
