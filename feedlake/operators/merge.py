@@ -136,13 +136,17 @@ def series_period_gaps(merged: DataFrame, spec: DatasetSpec | str) -> DataFrame:
         .filter(F.col("series_id").isNotNull())
     )
     w = Window.partitionBy("series_id").orderBy("date")
-    steps = years.select("series_id", "date", F.lead("date").over(w).alias("next_date"))
+    steps = years.select(
+        "series_id",
+        F.col("date").cast("long").alias("date"),
+        F.lead("date").over(w).cast("long").alias("next_date"),
+    )
     gaps = steps.filter(F.col("next_date") - F.col("date") > 1)
     return gaps.select(
         F.lit(spec.name).alias("dataset"),
         "series_id",
-        F.explode(F.sequence(F.col("date") + 1, F.col("next_date") - 1)).alias("missing_date"),
-    )
+        F.explode(F.sequence(F.col("date") + 1, F.col("next_date") - 1)).alias("missing"),
+    ).select("dataset", "series_id", F.col("missing").cast("int").alias("missing_date"))
 
 
 

@@ -37,7 +37,8 @@ def marriage_age_by_sex(merged: DataFrame) -> DataFrame:
             F.max(F.when(g == "F", F.col("age"))).alias("age_f"),
         )
     )
-    return out.withColumn("gap", F.col("age_m") - F.col("age_f"))
+    # try_subtract: NULL instead of an overflow error for out-of-range ages.
+    return out.withColumn("gap", F.try_subtract(F.col("age_m"), F.col("age_f")))
 
 
 def income_gap(merged: DataFrame) -> DataFrame:
@@ -68,9 +69,9 @@ def year_over_year(trend: DataFrame) -> DataFrame:
     """Change of each national series against the same category one period earlier."""
     prev = trend.select(
         "category",
-        (F.col("date") + 1).alias("date"),
+        F.try_add(F.col("date"), F.lit(1)).alias("date"),
         F.col("total_value").alias("prev_value"),
-    )
+    ).filter(F.col("date").isNotNull())
     joined = trend.join(prev, ["category", "date"], "left")
     change = F.col("total_value") - F.col("prev_value")
     pv = F.col("prev_value")
@@ -146,7 +147,7 @@ def linear_forecast(trend: DataFrame) -> DataFrame:
     x, y = F.col("date").cast("double"), F.col("total_value")
     fit = trend.groupBy("category").agg(
         F.count(F.lit(1)).alias("n_points"),
-        (F.max("date") + 1).alias("next_date"),
+        F.try_add(F.max("date"), F.lit(1)).alias("next_date"),
         F.countDistinct("date").alias("n_dates"),
         F.regr_slope(y, x).alias("b"),
         F.regr_intercept(y, x).alias("a"),

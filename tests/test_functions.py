@@ -157,3 +157,22 @@ def test_response_verdicts(spark):
     got = {r["i"]: (r["v"], r["n"]) for r in df.select("i", verdict.alias("v"), n.alias("n")).collect()}
     for i, (_, body, want_v, want_n) in enumerate(VERDICT_CASES):
         assert got[i] == (want_v, want_n), body
+
+
+def test_period_arithmetic_does_not_overflow(spark):
+    from feedlake.operators.merge import series_period_gaps
+    from feedlake.operators.reports import linear_forecast, marriage_age_by_sex, year_over_year
+
+    top = 2147483647
+    trend = spark.createDataFrame([(top, "c", 1.0), (top - 1, "c", 2.0)], "date int, category string, total_value double")
+    assert {r["date"]: r["prev_value"] for r in year_over_year(trend).collect()} == {top: 2.0, top - 1: None}
+    assert linear_forecast(trend).first()["next_date"] is None
+    ages = spark.createDataFrame(
+        [(2023, "X", "M", top), (2023, "X", "F", -5)], "date int, country string, gender string, age int"
+    )
+    assert marriage_age_by_sex(ages).first()["gap"] is None
+    merged = spark.createDataFrame(
+        [("-2147483648_s", -2147483648), ("-2147483646_s", -2147483646)], "trend_id string, date int"
+    )
+    gaps = series_period_gaps(merged, "population_trend").collect()
+    assert [r["missing_date"] for r in gaps] == [-2147483647]
