@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as _dt
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -35,6 +33,3 @@ def default_run_months() -> list[str]:
     """The scheduled run months: monthly from 2022-01 to 2024-12; February has no run day."""
     return month_range("2022-01", "2024-12", skip_months=(2,))
 
-
-def today_run_month() -> str:
-    return _dt.date.today().strftime("%Y-%m")

@@ -46,8 +46,7 @@ PROCESSOR_LOGGER = "airflow.processor"
 TASK_ROUTES = ("debug", "info", "warning", "error", "critical")
 PROCESSOR_ROUTES = ("info", "warning", "error")
 
-# Layout of a rendered log line.
-TEXT_LAYOUT = "[{asctime}] [ {process} - {name}] {{{filename}:{lineno}}} {levelname} - {message}"
+# Fields of a JSON-rendered log line by default.
 DEFAULT_JSON_FIELDS = ("asctime", "filename", "lineno", "levelname", "message")
 
 
@@ -303,7 +302,8 @@ def processor_file_health(records: DataFrame) -> DataFrame:
 
 
 def render_text() -> Column:
-    """A record as one text line in the configured layout, time in UTC."""
+    """A record as one text line, time in UTC:
+    ``[asctime] [ process - name] {filename:lineno} levelname - message``."""
     return F.concat(
         F.lit("["), utc_asctime("asctime"), F.lit("] [ "), F.col("process").cast("string"),
         F.lit(" - "), F.col("name"), F.lit("] {"), F.col("filename"), F.lit(":"),
