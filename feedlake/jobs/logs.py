@@ -46,22 +46,27 @@ def log_parse_json(spark: SparkSession, data_dir: str) -> DataFrame:
 def log_parse_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Envelopes that cannot be tied to a task attempt, written to their own table.
 
-    They are indexed with every other event all the same: the job writes the
-    daily index and the quarantine table from one parse, and returns the
-    quarantine table.
+    They are indexed with every other event all the same.  The envelopes are
+    parsed once: the daily index keeps the outer text, the offset text and the
+    JSON kind on rows without a log id (NULL on all others), and the quarantine
+    table is read from the written index with that filter pushed to the scan.
     """
     parsed = logs.with_log_index(logs.parse_envelopes(_envelopes(spark, data_dir), keep_source=True))
+    orphan = F.col("log_id").isNull()
+    kept = parsed.select(
+        *[c for c in parsed.columns if c not in ("source_message", "source_offset", "json_kind")],
+        *[F.when(orphan, F.col(c)).alias(c) for c in ("source_message", "source_offset", "json_kind")],
+    )
     root = new_run_dir(spark, "log_parse_quarantine")
-    staged = parsed.checkpoint(eager=True)
     (
-        staged.drop("source_message", "source_offset", "json_kind")
-        .hint("rebalance", "log_index")
+        kept.hint("rebalance", "log_index")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("log_index")
         .parquet(f"{root}/index")
     )
-    logs.quarantined(staged).write.mode("overwrite").parquet(f"{root}/quarantine")
+    index = spark.read.parquet(f"{root}/index")
+    logs.quarantined(index).write.mode("overwrite").parquet(f"{root}/quarantine")
     return spark.read.parquet(f"{root}/quarantine")
 
 
