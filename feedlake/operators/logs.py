@@ -330,7 +330,8 @@ def readback(events: DataFrame, bucket_width: int = 1 << 20) -> DataFrame:
     tasks.  A table with one row per (attempt, range) holds each range's count
     and end mark: the lines kept form a prefix of every range in this order, so
     earlier ranges' counts give each range its first number.  One scan and one
-    shuffle of the lines; everything else works on the per-range table.
+    shuffle of the lines, reused by both branches; everything else works on the
+    per-range table.
     """
     order = [F.col("offset").asc(), F.col("message").asc_nulls_first(), F.col("levelname").asc_nulls_first()]
     rows = events.filter(F.col("log_id").isNotNull() & F.col("offset").isNotNull()).select(
@@ -339,8 +340,10 @@ def readback(events: DataFrame, bucket_width: int = 1 << 20) -> DataFrame:
     local = rows.withColumn(
         "_local", F.row_number().over(Window.partitionBy("log_id", "_bucket").orderBy(*order))
     )
+    # The range's size is its largest local number, so the counts come from the
+    # numbered rows themselves and both branches share one shuffle of the lines.
     per_range = local.groupBy("log_id", "_bucket").agg(
-        F.count(F.lit(1)).alias("_n"),
+        F.max("_local").alias("_n"),
         F.min(F.when(F.col("message") == END_OF_LOG, F.col("offset"))).alias("_mark"),
     )
     earlier = Window.partitionBy("log_id").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
