@@ -113,3 +113,32 @@ def test_transform_fails_on_unknown_dataset(spark, tmp_dir):
     )
     with pytest.raises(transform.UnknownDatasetError):
         transform.transform_all(raw, tmp_dir)
+
+
+def test_plain_snapshot_document_reads_one_row_per_element(spark, tmp_dir):
+    from feedlake.sources.raw_zone import scan_plain_snapshot
+
+    path = os.path.join(tmp_dir, "gender_income.json")
+    # A made-up snapshot in the one-array-per-object layout, pretty-printed.
+    with open(path, "w", encoding="utf-8") as f:
+        f.write('[\n  {"PRD_DE": "2023", "DT": " 1 ", "X": 5},\n  {"C1_NM": "\\uc804\\uccb4"}\n]\n')
+    rows = scan_plain_snapshot(spark, path).collect()
+    assert [(r["PRD_DE"], r["DT"], r["C1_NM"]) for r in rows] == [("2023", " 1 ", None), (None, None, "전체")]
+
+
+def test_command_line_runs_a_job(spark, data_root, tmp_dir):
+    import subprocess
+    import sys
+
+    out = os.path.join(tmp_dir, "out")
+    env = dict(
+        os.environ,
+        PYTHONPATH=os.path.dirname(os.path.dirname(os.path.abspath(__file__))),
+        PYSPARK_SUBMIT_ARGS="--conf spark.ui.enabled=false --conf spark.sql.shuffle.partitions=8 pyspark-shell",
+    )
+    done = subprocess.run(
+        [sys.executable, "-m", "feedlake", "report_income_gap", os.path.join(data_root, "sf0.001"), out],
+        env=env, capture_output=True, text=True, timeout=600,
+    )
+    assert done.returncode == 0, done.stderr[-2000:]
+    assert spark.read.parquet(out).count() > 0
