@@ -71,11 +71,43 @@ def test_unknown_dataset_raises():
         spec_for("housing_prices")
 
 
-def test_curation_plan_has_no_shuffle_and_no_python(spark, data_root, capsys):
-    from feedlake.jobs.statistics import curate_gender_income
+@pytest.mark.parametrize("dataset", sorted(SPECS))
+def test_curation_plan_has_no_shuffle_and_no_python(spark, data_root, capsys, dataset):
+    from feedlake.operators.datasets import curate_dataset
+    from feedlake.sources.tables import read_table
 
-    curate_gender_income(spark, f"{data_root}/sf0.01").explain()
+    raw = read_table(spark, f"{data_root}/sf0.01", "raw_observations")
+    curate_dataset(raw, dataset).explain()
     plan = capsys.readouterr().out
     assert "Exchange" not in plan
     assert "Python" not in plan and "ArrowEval" not in plan
-    assert "PushedFilters: [IsNotNull(dataset), EqualTo(dataset,gender_income)]" in plan
+    assert f"EqualTo(dataset,{dataset})" in plan
+
+
+@pytest.mark.parametrize("data_set", ["sf0.01", "odd"])
+def test_curation_keeps_every_row(spark, data_root, data_set):
+    from pyspark.sql import functions as F
+
+    from feedlake.operators.datasets import curate_dataset
+    from feedlake.sources.tables import read_table
+
+    raw = read_table(spark, f"{data_root}/{data_set}", "raw_observations")
+    for name in SPECS:
+        assert curate_dataset(raw, name).count() == raw.filter(F.col("dataset") == name).count()
+
+
+def test_month_scan_prunes_partitions(spark, data_root, tmp_dir, capsys):
+    from pyspark.sql import functions as F
+
+    from feedlake.sources.raw_zone import land_raw, scan_raw
+    from feedlake.sources.tables import read_table
+
+    raw = read_table(spark, f"{data_root}/sf0.01", "raw_observations")
+    root = f"{tmp_dir}/raw"
+    land_raw(raw.withColumn("response_id", F.lit(0).cast("long")), root)
+    scan = scan_raw(spark, root, dataset="gender_income", run_month="2024-12")
+    scan.explain()
+    plan = capsys.readouterr().out
+    line = next(ln for ln in plan.splitlines() if "PartitionFilters:" in ln)
+    assert "= gender_income)" in line and "= 2024-12)" in line
+    assert scan.count() == raw.filter("dataset = 'gender_income' AND run_month = '2024-12'").count()
