@@ -19,11 +19,14 @@ appends.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlake.operators import gates
 from feedlake.operators.datasets import SPECS, DatasetSpec, curate_dataset
+from feedlake.plans.concurrency import run_concurrently
 from feedlake.sources.warehouse import KeyedTable
 
 
@@ -114,9 +117,13 @@ def _earlier_overlaps(keys: DataFrame, key: str) -> dict[str, set[str]]:
 
 def replay_loads(spark: SparkSession, raw: DataFrame, root: str, on_conflict: str = "error") -> DataFrame:
     """Replay every dataset's monthly batches into empty keyed tables under ``root``."""
-    rows: list[tuple] = []
-    for spec in SPECS.values():
-        rows.extend(replay_dataset(spark, raw, spec, f"{root}/{spec.name}", on_conflict))
+    per_dataset = run_concurrently(
+        [
+            partial(replay_dataset, spark, raw, spec, f"{root}/{spec.name}", on_conflict)
+            for spec in SPECS.values()
+        ]
+    )
+    rows = [r for results in per_dataset for r in results]
     if on_conflict == "skip":
         schema = "dataset string, run_month string, rows bigint, appended bigint, skipped bigint, verdict string"
     else:

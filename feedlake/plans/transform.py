@@ -8,11 +8,14 @@ the dataset-months it writes.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedlake.operators.datasets import SPECS, UnknownDatasetError, curate, curate_dataset, spec_for
+from feedlake.plans.concurrency import run_concurrently
 from feedlake.sources import csv_snapshot
 from feedlake.sources.raw_zone import scan_raw
 
@@ -34,10 +37,13 @@ def snapshot_dir(root: str, dataset: str, run_month: str | None = None) -> str:
 def transform_all(raw: DataFrame, root: str) -> list[str]:
     """Curate every dataset-month of ``raw`` and write its CSV snapshot; returns the datasets written."""
     names = check_datasets(raw)
-    for name in names:
+
+    def write(name: str) -> None:
         csv_snapshot.write_partitioned_snapshots(
             curate_dataset(raw, name), snapshot_dir(root, name), ("run_month",)
         )
+
+    run_concurrently([partial(write, name) for name in names])
     return names
 
 

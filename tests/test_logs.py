@@ -113,15 +113,21 @@ def test_text_and_json_export(spark):
     }
 
 
-def test_export_json_job_matches_records(spark, data_root):
-    data_dir = os.path.join(data_root, "sf0.01")
-    out = log_jobs.log_export_json(spark, data_dir).collect()
-    text = {r["asctime"]: r["line"] for r in log_jobs.log_export_text(spark, data_dir).collect()}
-    assert len(out) == 2000
-    for r in out[:200]:
-        obj = json.loads(r["json"])
-        assert set(obj) == {"asctime", "filename", "lineno", "levelname", "message"}
-        assert text[r["asctime"]].startswith(f"[{obj['asctime']}]")
+@pytest.mark.parametrize("data_set", ["sf0.01", "odd"])
+def test_export_json_job_matches_records(spark, data_root, data_set):
+    import duckdb
+
+    data_dir = os.path.join(data_root, data_set)
+    got = [json.loads(r["json"]) for r in log_jobs.log_export_json(spark, data_dir).collect()]
+    want = duckdb.sql(
+        "SELECT strftime(timezone('UTC', asctime), '%Y-%m-%d %H:%M:%S') || ',' || "
+        "lpad(CAST((microsecond(asctime) % 1000000) // 1000 AS VARCHAR), 3, '0'), "
+        f"filename, lineno, levelname, message FROM '{data_dir}/log_records.parquet'"
+    ).fetchall()
+    keys = ("asctime", "filename", "lineno", "levelname", "message")
+    as_rows = sorted((tuple(o[k] for k in keys) for o in got), key=str)
+    assert all(set(o) == set(keys) for o in got)
+    assert as_rows == sorted(want, key=str)
 
 
 def test_readback_stops_at_end_mark(spark):
