@@ -23,6 +23,7 @@ def _responses(spark, rows):
 
 
 def test_landing_takes_latest_accepted_attempt_and_whole_months_only(spark, tmp_dir):
+    # Made-up fetch attempts, including failed and malformed responses.
     rows = [
         # url u1: ok, then a later failure: the ok attempt is accepted
         (1, "2024-12", "gender_income", "u1", 1, T0, 200, '[{"DT":"1"},{"DT":"1"}]', None),

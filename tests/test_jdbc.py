@@ -17,6 +17,7 @@ def test_jdbc_append_is_all_or_nothing(spark):
         ["CREATE TABLE income (income_id VARCHAR(200) PRIMARY KEY, value DOUBLE, unit VARCHAR(50))"],
         DRIVER,
     )
+    # Made-up income rows.
     batch = spark.createDataFrame(
         [("2022_a_M_x", 1.5, "won"), ("2022_b_M_x", None, None)], "income_id string, value double, unit string"
     )

@@ -26,6 +26,7 @@ def _env(spark, rows):
 
 
 def test_parse_cases(spark):
+    # Made-up log lines: valid, plain text, arrays, missing fields and trailing junk.
     rows = [
         (T0, '{"dag_id":"d","task_id":"t","execution_date":"2024-10-30","try_number":1,'
              '"levelname":"INFO","message":"hello"}', "100"),
