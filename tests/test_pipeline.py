@@ -58,3 +58,40 @@ def test_single_snapshot_is_replaced_even_when_empty(spark, data_root, tmp_dir):
     # an absent month writes an empty snapshot of its own and leaves 2024-12 alone
     assert transform.read_snapshots(spark, root, "gender_income").count() == first
     assert os.path.isdir(path)
+
+
+def test_refresh_from_catalog_fetches_then_loads(spark, tmp_dir):
+    import json
+
+    from feedlake.plans.refresh import fetch_and_refresh
+
+    # Made-up API answers: one usable array, one error object; the third url does not exist.
+    good = os.path.join(tmp_dir, "income.json")
+    with open(good, "w", encoding="utf-8") as f:
+        json.dump(
+            [
+                {"PRD_DE": "2023", "DT": "10.5", "ITM_NM_ENG": "Wage", "UNIT_NM": "won", "C1_NM": "all",
+                 "C2_NM_ENG": "Male"},
+                {"PRD_DE": "2023", "DT": "9", "ITM_NM_ENG": "Wage", "UNIT_NM": "won", "C1_NM": "all",
+                 "C2_NM_ENG": "Female"},
+            ],
+            f,
+        )
+    bad = os.path.join(tmp_dir, "age.json")
+    with open(bad, "w", encoding="utf-8") as f:
+        json.dump({"err": "30", "errMsg": "invalid key"}, f)
+    catalog = spark.createDataFrame(
+        [
+            ("gender_income", f"file://{good}"),
+            ("average_first_marriage_age", f"file://{bad}"),
+            ("population_trend", f"file://{tmp_dir}/missing.json"),
+        ],
+        "dataset string, url string",
+    )
+    out = fetch_and_refresh(spark, catalog, "2024-12", os.path.join(tmp_dir, "run"))
+    got = sorted(tuple(r) for r in out.collect())
+    assert got == [
+        ("2024-12", "average_first_marriage_age", 0, 0, 0, "not_landed"),
+        ("2024-12", "gender_income", 2, 2, 2, "loaded"),
+        ("2024-12", "population_trend", 0, 0, 0, "not_landed"),
+    ]
