@@ -433,3 +433,27 @@ SELECT asctime,
        || CAST(lineno AS VARCHAR) || '} ' || levelname || ' - ' || message AS line
 FROM log_records
 """
+
+
+def late_index_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per daily index, lines written on an earlier day that reached the store late."""
+    return logs.late_arrivals(_indexed(spark, data_dir))
+
+
+LATE_INDEX_ARRIVALS_SQL = f"""
+WITH {_PARSED_CTE},
+t AS (
+  SELECT log_index, event_time,
+         CASE WHEN regexp_matches(asctime, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}},[0-9]{{3}}$')
+              THEN timezone('UTC', try_strptime(asctime, '%Y-%m-%d %H:%M:%S,%g')) END AS written
+  FROM events
+), e AS (
+  SELECT *, written IS NOT NULL
+            AND CAST(timezone('UTC', written) AS DATE) < CAST(timezone('UTC', event_time) AS DATE) AS earlier
+  FROM t
+)
+SELECT log_index, count(*) AS n_events, count(*) FILTER (WHERE earlier) AS n_from_earlier_days,
+       min(written) FILTER (WHERE earlier) AS oldest_line_time,
+       max(epoch_us(event_time) / 1e6 - epoch_us(written) / 1e6) FILTER (WHERE earlier) AS max_lag_seconds
+FROM e GROUP BY log_index
+"""

@@ -364,3 +364,23 @@ def readback(events: DataFrame, bucket_width: int = 1 << 20) -> DataFrame:
             "message",
         )
     )
+
+
+def late_arrivals(indexed: DataFrame) -> DataFrame:
+    """Per daily index: lines whose own time falls on an earlier UTC day than the index.
+
+    The index files a line under the day it was read, so these are lines that
+    reached the log store a day or more after they were written.  Columns:
+    log_index, n_events, n_from_earlier_days, oldest_line_time, max_lag_seconds.
+    """
+    from feedlake.functions.logtime import parse_utc_asctime, utc_date
+
+    written = parse_utc_asctime("asctime")
+    earlier = written.isNotNull() & (utc_date(written) < utc_date("event_time"))
+    lag = (F.unix_micros("event_time") - F.unix_micros(written)) / 1e6
+    return indexed.groupBy("log_index").agg(
+        F.count(F.lit(1)).alias("n_events"),
+        F.count(F.when(earlier, 1)).alias("n_from_earlier_days"),
+        F.min(F.when(earlier, written)).alias("oldest_line_time"),
+        F.max(F.when(earlier, lag)).alias("max_lag_seconds"),
+    )

@@ -76,6 +76,7 @@ CASES = [
     (feeds.feed_retry_latency, feeds.FEED_RETRY_LATENCY_SQL),
     (statistics.raw_snapshot_drift, statistics.RAW_SNAPSHOT_DRIFT_SQL),
     (reports.population_regional_share, reports.POPULATION_REGIONAL_SHARE_SQL),
+    (logs.late_index_arrivals, logs.LATE_INDEX_ARRIVALS_SQL),
 ]
 
 DATA_SETS = ["sf0.01", "odd"]
