@@ -457,3 +457,8 @@ SELECT log_index, count(*) AS n_events, count(*) FILTER (WHERE earlier) AS n_fro
        max(epoch_us(event_time) / 1e6 - epoch_us(written) / 1e6) FILTER (WHERE earlier) AS max_lag_seconds
 FROM e GROUP BY log_index
 """
+
+
+def task_duration_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per DAG and task, approximate percentiles of attempt duration, to spot slow tasks."""
+    return logs.attempt_durations(_events(spark, data_dir))

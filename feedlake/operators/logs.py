@@ -384,3 +384,35 @@ def late_arrivals(indexed: DataFrame) -> DataFrame:
         F.min(F.when(earlier, written)).alias("oldest_line_time"),
         F.max(F.when(earlier, lag)).alias("max_lag_seconds"),
     )
+
+
+def attempt_durations(events: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Per DAG and task: attempts and approximate median, 90th and 99th percentile duration.
+
+    An attempt's duration is the time from its first to its last shipped line, in
+    seconds.  Attempts are summarised first (combined map-side, so a very long
+    attempt is reduced on many tasks), then their durations go into a mergeable
+    quantile sketch per task.
+    """
+    per_attempt = (
+        events.filter(F.col("log_id").isNotNull())
+        .groupBy("log_id")
+        .agg(
+            F.max("dag_id").alias("dag_id"),
+            F.max("task_id").alias("task_id"),
+            ((F.unix_micros(F.max("event_time")) - F.unix_micros(F.min("event_time"))) / 1e6).alias(
+                "duration"
+            ),
+        )
+    )
+    q = F.percentile_approx("duration", [0.5, 0.9, 0.99], accuracy)
+    return per_attempt.groupBy("dag_id", "task_id").agg(
+        F.count(F.lit(1)).alias("n_attempts"), q.alias("q")
+    ).select(
+        "dag_id",
+        "task_id",
+        "n_attempts",
+        F.col("q")[0].alias("p50_seconds"),
+        F.col("q")[1].alias("p90_seconds"),
+        F.col("q")[2].alias("p99_seconds"),
+    )

@@ -264,3 +264,25 @@ def test_approx_distinct_within_five_percent(spark, data_root):
         g = got[r["log_index"]]
         assert g["n_events"] == r["n"]
         assert abs(g["approx_attempts"] - r["d"]) <= 0.05 * r["d"]
+
+
+def test_task_duration_percentiles_within_rank_error(spark, data_root):
+    data_dir = os.path.join(data_root, "sf0.01")
+    got = {(r["dag_id"], r["task_id"]): r for r in log_jobs.task_duration_percentiles(spark, data_dir).collect()}
+    events = log_jobs.log_parse_json(spark, data_dir).filter("log_id IS NOT NULL").collect()
+    spans = {}
+    for e in events:
+        lo, hi, d, t = spans.get(e["log_id"], (e["event_time"], e["event_time"], e["dag_id"], e["task_id"]))
+        spans[e["log_id"]] = (min(lo, e["event_time"]), max(hi, e["event_time"]), d, t)
+    per_task = {}
+    for lo, hi, d, t in spans.values():
+        per_task.setdefault((d, t), []).append((hi - lo).total_seconds())
+    assert set(per_task) == set(got)
+    for key, values in per_task.items():
+        values.sort()
+        n = len(values)
+        assert got[key]["n_attempts"] == n
+        for q, col in ((0.5, "p50_seconds"), (0.9, "p90_seconds"), (0.99, "p99_seconds")):
+            v = got[key][col]
+            ranks = [i + 1 for i, x in enumerate(values) if abs(x - v) < 1e-6]
+            assert ranks and min(abs(r - math.ceil(q * n)) for r in ranks) <= 0.01 * n
