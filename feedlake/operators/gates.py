@@ -7,7 +7,7 @@ key within the batch, and no key already present in the table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlake.functions.casts import round_half_away_to_int
@@ -44,7 +44,7 @@ def required_columns(spec: DatasetSpec) -> tuple[str, ...]:
     return ("date", "gender", spec.key)
 
 
-def null_violation_list(spec: DatasetSpec):
+def null_violation_list(spec: DatasetSpec) -> Column:
     """Names of the required columns that are NULL in a row, in declaration order."""
     return F.array_compact(
         F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in required_columns(spec)])
@@ -112,7 +112,7 @@ def batch_gate_summary(conformed: DataFrame, spec: DatasetSpec, group: tuple[str
     )
 
 
-def local_verdict() -> F.Column:
+def local_verdict() -> Column:
     """The first failing batch-local gate of a ``batch_gate_summary`` row, or NULL if all pass."""
     return (
         F.when(F.col("null_rows") > 0, F.lit("null_violation"))
