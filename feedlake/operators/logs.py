@@ -19,9 +19,8 @@ from pyspark.sql.window import Window
 
 from feedlake.functions.json_text import (
     is_one_json_value,
-    object_field_text,
     starts_with_char,
-    with_parsed_json,
+    wrapped_variant,
 )
 from feedlake.functions.labels import composite_key
 from feedlake.functions.logtime import DEFAULT_INDEX_PREFIX, log_index, utc_asctime
@@ -54,6 +53,19 @@ def _offset_long(text: Column) -> Column:
     return F.when(text.rlike(r"^\s*[+-]?[0-9]+\s*$"), F.trim(text).try_cast("long"))
 
 
+# The fields read from a JSON log line, and the strict reading of it: no single
+# quotes, NaN or other extensions, and malformed text kept in ``_corrupt``.
+_LINE_SCHEMA = (
+    "struct<" + ",".join(f"{k}:string" for k in (*EVENT_FIELDS, "message")) + ",_corrupt:string>"
+)
+_STRICT_JSON = {
+    "mode": "PERMISSIVE",
+    "columnNameOfCorruptRecord": "_corrupt",
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+}
+
+
 def parse_envelopes(envelopes: DataFrame, keep_source: bool = False) -> DataFrame:
     """Parse log envelopes (read_at, message, log.offset, log.file_path) into events.
 
@@ -63,32 +75,54 @@ def parse_envelopes(envelopes: DataFrame, keep_source: bool = False) -> DataFram
     line ('object', 'other' or 'invalid') are kept as ``source_message``,
     ``source_offset`` and ``json_kind``.
 
-    The line is parsed once; fields are read from the parsed value.
+    A line is one JSON object when the strict reader accepts it as an object and
+    the line wrapped in brackets is an array of exactly one element (so nothing
+    follows the object).  Both readings are produced by a generator column, so
+    each line is read once however many fields later expressions use.  The
+    rarer questions (is an inner ``message`` present but null; is a non-object
+    line valid JSON) are answered only for the lines that raise them.
     """
-    # Parse once into its own column; later expressions read the parsed value.
-    staged = with_parsed_json(envelopes.select("read_at", "message", "log"), "message", "_v")
-    outer, wrapped = F.col("message"), F.col("_v")
-    one = F.coalesce(is_one_json_value(wrapped), F.lit(False))
-    flags = staged.select(
-        "*", one.alias("_one"), (one & starts_with_char(outer, "{")).alias("_obj")
+    outer = F.col("message")
+    staged = envelopes.select(
+        "read_at",
+        "message",
+        "log",
+        F.explode(
+            F.array(
+                F.struct(
+                    F.from_json(outer, _LINE_SCHEMA, _STRICT_JSON).alias("j"),
+                    F.json_array_length(F.concat(F.lit("["), outer, F.lit("]"))).alias("n"),
+                )
+            )
+        ).alias("_p"),
     )
+    j = F.col("_p.j")
+    obj = F.coalesce(
+        j.isNotNull() & j["_corrupt"].isNull() & (F.col("_p.n") == 1) & starts_with_char(outer, "{"),
+        F.lit(False),
+    )
+    flags = staged.select("*", obj.alias("_obj"))
     is_obj = F.col("_obj")
-    fields = {k: F.when(is_obj, object_field_text(wrapped, k)) for k in EVENT_FIELDS}
-    has_inner = F.try_variant_get(wrapped, "$[0].message", "variant").isNotNull()
-    inner = object_field_text(wrapped, "message")
+    inner = j["message"]
+    message = (
+        F.when(is_obj & inner.isNotNull(), inner)
+        .when(is_obj & F.array_contains(F.json_object_keys(outer), "message"), F.lit(None).cast("string"))
+        .otherwise(outer)
+    )
     cols = [
         F.col("read_at").alias("event_time"),
         F.col("log.file_path").alias("file_path"),
         _offset_long(F.col("log.offset")).alias("offset"),
         (~is_obj).alias("parse_failed"),
-        F.when(is_obj & has_inner, inner).otherwise(outer).alias("message"),
-        *[fields[k].alias(k) for k in EVENT_FIELDS],
+        message.alias("message"),
+        *[F.when(is_obj, j[k]).alias(k) for k in EVENT_FIELDS],
     ]
     if keep_source:
+        other = F.coalesce(is_one_json_value(wrapped_variant(outer)), F.lit(False))
         cols += [
             outer.alias("source_message"),
             F.col("log.offset").alias("source_offset"),
-            F.when(is_obj, F.lit("object")).when(F.col("_one"), F.lit("other")).otherwise(F.lit("invalid")).alias(
+            F.when(is_obj, F.lit("object")).when(other, F.lit("other")).otherwise(F.lit("invalid")).alias(
                 "json_kind"
             ),
         ]
