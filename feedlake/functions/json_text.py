@@ -66,11 +66,6 @@ def field_text(element: Column, key: str) -> Column:
     return F.try_variant_get(element, f"$.{_path_key(key)}", "string")
 
 
-def object_field_text(wrapped: Column, key: str) -> Column:
-    """``field_text`` of the single object held by a wrapped parse."""
-    return F.try_variant_get(wrapped, f"$[0].{_path_key(key)}", "string")
-
-
 def _path_key(key: str) -> str:
     if key.replace("_", "").isalnum():
         return key
