@@ -28,15 +28,19 @@ from pyspark.sql.streaming import StreamingQuery
 
 from feedlake.operators.logs import is_error, parse_envelopes, with_log_index
 from feedlake.schemas import LOG_ENVELOPE
+from feedlake.workspace import is_file
 
 
 def envelope_stream(
     spark: SparkSession, path: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Stream envelope Parquet files from a folder, or from one file given by its path."""
+    """Stream envelope Parquet files from a folder, or from one file given by its path.
+
+    A single file is streamed from its folder with a file-name filter, since a
+    file stream watches folders.
+    """
     source, glob = path, None
-    files = spark.read.parquet(path).inputFiles()
-    if len(files) == 1 and files[0].rstrip("/").endswith("/" + os.path.basename(path.rstrip("/"))):
+    if is_file(spark, path):
         source, glob = os.path.dirname(path.rstrip("/")), os.path.basename(path.rstrip("/"))
     reader = spark.readStream.schema(LOG_ENVELOPE)
     if glob:

@@ -72,3 +72,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(sc._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` names a single file (one status call, no listing)."""
+    sc = _context(spark)
+    if sc is None:
+        return False
+    jvm = sc._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(sc._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isFile())
