@@ -123,43 +123,59 @@ SESSION_STATE_SCHEMA = "starts array<long>, ends array<long>, counts array<long>
 SESSION_OUTPUT_SCHEMA = "log_id string, start_us long, end_us long, n_events long, version long"
 
 
-def _merge_sessions_fn(gap_us: int):
-    """The per-attempt state update: merge a batch's event times into the stored sessions."""
+def _chunk_sessions(times, gap_us: int) -> tuple[list, list, list]:
+    """Sessions of one chunk of event times (microseconds), in any order."""
     import numpy as np
+
+    t = np.sort(times)
+    bounds = np.split(t, np.flatnonzero(np.diff(t) > gap_us) + 1)
+    return [int(b[0]) for b in bounds], [int(b[-1]) for b in bounds], [len(b) for b in bounds]
+
+
+def _fold_sessions(starts: list, ends: list, counts: list, gap_us: int) -> tuple[list, list, list]:
+    """Merge sessions (in any order) that lie within ``gap_us`` of each other."""
+    order = sorted(range(len(starts)), key=lambda i: (starts[i], ends[i]))
+    m_starts, m_ends, m_counts = [], [], []
+    for i in order:
+        if m_starts and starts[i] - m_ends[-1] <= gap_us:
+            m_ends[-1] = max(m_ends[-1], ends[i])
+            m_counts[-1] += counts[i]
+        else:
+            m_starts.append(starts[i])
+            m_ends.append(ends[i])
+            m_counts.append(counts[i])
+    return m_starts, m_ends, m_counts
+
+
+def _merge_sessions_fn(gap_us: int):
+    """The per-attempt state update: merge a trigger's event times into the stored sessions.
+
+    The attempt's rows arrive as a sequence of Arrow-sized chunks; each chunk is
+    turned into sessions and folded into the running list at once, so memory
+    holds sessions, not all of a long attempt's events.
+    """
     import pandas as pd
 
     def update(key, batches, state):
-        times = np.sort(np.concatenate([b["t"].to_numpy(dtype="int64") for b in batches]))
-        breaks = np.flatnonzero(np.diff(times) > gap_us) + 1
-        bounds = np.split(times, breaks)
-        starts = [int(b[0]) for b in bounds]
-        ends = [int(b[-1]) for b in bounds]
-        counts = [len(b) for b in bounds]
         version = 0
+        starts, ends, counts = [], [], []
         if state.exists:
             old_starts, old_ends, old_counts, version = state.get
-            starts += list(old_starts)
-            ends += list(old_ends)
-            counts += list(old_counts)
-        order = np.argsort(np.array(starts, dtype="int64"), kind="stable")
-        m_starts, m_ends, m_counts = [], [], []
-        for i in order:
-            if m_starts and starts[i] - m_ends[-1] <= gap_us:
-                m_ends[-1] = max(m_ends[-1], ends[i])
-                m_counts[-1] += counts[i]
-            else:
-                m_starts.append(starts[i])
-                m_ends.append(ends[i])
-                m_counts.append(counts[i])
+            starts, ends, counts = list(old_starts), list(old_ends), list(old_counts)
+        for batch in batches:
+            if len(batch) == 0:
+                continue
+            s, e, c = _chunk_sessions(batch["t"].to_numpy(dtype="int64"), gap_us)
+            starts, ends, counts = _fold_sessions(starts + s, ends + e, counts + c, gap_us)
         version += 1
-        state.update((m_starts, m_ends, m_counts, version))
+        state.update((starts, ends, counts, version))
         yield pd.DataFrame(
             {
-                "log_id": [key[0]] * len(m_starts),
-                "start_us": m_starts,
-                "end_us": m_ends,
-                "n_events": m_counts,
-                "version": [version] * len(m_starts),
+                "log_id": [key[0]] * len(starts),
+                "start_us": starts,
+                "end_us": ends,
+                "n_events": counts,
+                "version": [version] * len(starts),
             }
         )
 

@@ -85,3 +85,38 @@ def test_session_stream_equals_batch(spark, envelope_files, tmp_path):
     got = log_stream.read_sessions(spark, out)
     want = activity_sessions(logs.parse_envelopes(env))
     assert as_multiset(got.collect()) == as_multiset(want.collect())
+
+
+def test_session_update_folds_chunks_like_one_pass():
+    import random
+
+    import pandas as pd
+
+    from feedlake.streaming.log_stream import _merge_sessions_fn
+
+    class State:
+        def __init__(self):
+            self.exists, self.get = False, None
+
+        def update(self, value):
+            self.exists, self.get = True, value
+
+    rng = random.Random(5)
+    gap = 1_800_000_000
+    times = [rng.randint(0, 40 * gap) for _ in range(3000)]
+    fn = _merge_sessions_fn(gap)
+    state = State()
+    chunks = [pd.DataFrame({"t": times[i:i + 250]}) for i in range(0, 2000, 250)]
+    list(fn(("a",), iter(chunks), state))
+    late = [pd.DataFrame({"t": times[2000:]})]
+    out = list(fn(("a",), iter(late), state))[0]
+    ordered = sorted(times)
+    want, start, prev, n = [], ordered[0], ordered[0], 1
+    for t in ordered[1:]:
+        if t - prev > gap:
+            want.append((start, prev, n))
+            start, n = t, 0
+        prev, n = t, n + 1
+    want.append((start, prev, n))
+    assert list(zip(out["start_us"], out["end_us"], out["n_events"])) == want
+    assert set(out["version"]) == {2}
