@@ -13,7 +13,7 @@ import argparse
 import importlib
 import sys
 
-JOB_MODULES = ("statistics", "feeds", "reports", "logs", "pipeline")
+JOB_MODULES = ("statistics", "feeds", "reports", "logs", "loading")
 
 
 def find_job(name: str):

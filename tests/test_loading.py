@@ -6,9 +6,9 @@ import os
 import duckdb
 import pytest
 
-from feedlake.jobs import pipeline
+from feedlake.jobs import loading
 from feedlake.jobs.feeds import LAND_RAW_SNAPSHOTS_SQL
-from feedlake.jobs.pipeline import APPEND_TABLE_SKIP_EXISTING_SQL
+from feedlake.jobs.loading import APPEND_TABLE_SKIP_EXISTING_SQL
 from feedlake.plans import transform
 from feedlake.sources.tables import read_table
 
@@ -38,7 +38,7 @@ def _expected_refresh(data_dir, run_month):
 @pytest.mark.parametrize("data_set,run_month", [("sf0.01", "2024-10"), ("sf0.01", "2024-12"), ("odd", "2024-12")])
 def test_monthly_refresh_matches_independent_stages(spark, data_root, data_set, run_month):
     data_dir = os.path.join(data_root, data_set)
-    got = sorted(tuple(r) for r in pipeline.monthly_refresh(spark, data_dir, run_month).collect())
+    got = sorted(tuple(r) for r in loading.monthly_refresh(spark, data_dir, run_month).collect())
     assert got == _expected_refresh(data_dir, run_month)
 
 

@@ -11,7 +11,7 @@ import os
 import duckdb
 import pytest
 
-from feedlake.jobs import feeds, logs, pipeline, reports, statistics
+from feedlake.jobs import feeds, loading, logs, reports, statistics
 from tests.conftest import as_multiset
 
 CASES = [
@@ -44,8 +44,8 @@ CASES = [
     (feeds.raw_readiness, feeds.RAW_READINESS_SQL),
     (feeds.csv_readiness, feeds.CSV_READINESS_SQL),
     (feeds.snapshot_status_board, feeds.SNAPSHOT_STATUS_BOARD_SQL),
-    (pipeline.transform_snapshot, pipeline.TRANSFORM_SNAPSHOT_SQL),
-    (pipeline.append_table_skip_existing, pipeline.APPEND_TABLE_SKIP_EXISTING_SQL),
+    (loading.transform_snapshot, loading.TRANSFORM_SNAPSHOT_SQL),
+    (loading.append_table_skip_existing, loading.APPEND_TABLE_SKIP_EXISTING_SQL),
     (reports.report_population_trend, reports.REPORT_POPULATION_TREND_SQL),
     (reports.report_marriage_age, reports.REPORT_MARRIAGE_AGE_SQL),
     (reports.report_income_gap, reports.REPORT_INCOME_GAP_SQL),
