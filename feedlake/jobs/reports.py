@@ -169,3 +169,21 @@ SELECT r.date, r.category, r.country, CAST(r.value AS DOUBLE) AS value, n.nation
 FROM up r LEFT JOIN n ON n.date = r.date AND n.category = r.category
 WHERE r.country <> 'Total'
 """
+
+
+def income_ratio_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per income series, how the female/male pay ratio moved over its last five periods."""
+    return reports.ratio_trend(report_income_gap(spark, data_dir))
+
+
+INCOME_RATIO_TREND_SQL = f"""
+WITH {_INCOME_CTE},
+r AS (
+  SELECT * FROM gap WHERE ratio IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY category, unit, employment_type ORDER BY date DESC) <= 5
+)
+SELECT category, unit, employment_type, count(*) AS n_points, min(date) AS first_date,
+       max(date) AS last_date, arg_min(ratio, date) AS first_ratio, arg_max(ratio, date) AS last_ratio,
+       CASE WHEN count(*) >= 2 THEN regr_slope(ratio, date) END AS slope
+FROM r GROUP BY category, unit, employment_type
+"""

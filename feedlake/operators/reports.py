@@ -183,3 +183,34 @@ def regional_share(merged: DataFrame) -> DataFrame:
         "national_value",
         F.when(nv.isNotNull() & (nv != 0), F.col("value") / nv).alias("share"),
     )
+
+
+def ratio_trend(gap: DataFrame, periods: int = 5) -> DataFrame:
+    """How each income series' female/male ratio moved over its last ``periods`` periods.
+
+    A series is (category, unit, employment_type); only periods with a ratio
+    count.  Columns: category, unit, employment_type, n_points, first_date,
+    last_date, first_ratio, last_ratio, slope (least squares, per period; NULL
+    with fewer than two periods).
+    """
+    rows = gap.filter(F.col("ratio").isNotNull())
+    series = ["category", "unit", "employment_type"]
+    recent = top_n_per_group(rows, series, [F.col("date").desc()], periods, rank_col="_r")
+    x, y = F.col("date").cast("double"), F.col("ratio")
+    fit = recent.groupBy(*series).agg(
+        F.count(F.lit(1)).alias("n_points"),
+        F.min("date").alias("first_date"),
+        F.max("date").alias("last_date"),
+        F.min_by("ratio", "date").alias("first_ratio"),
+        F.max_by("ratio", "date").alias("last_ratio"),
+        F.regr_slope(y, x).alias("_b"),
+    )
+    return fit.select(
+        *series,
+        "n_points",
+        "first_date",
+        "last_date",
+        "first_ratio",
+        "last_ratio",
+        F.when(F.col("n_points") >= 2, F.col("_b")).alias("slope"),
+    )

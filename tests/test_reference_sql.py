@@ -77,6 +77,7 @@ CASES = [
     (statistics.raw_snapshot_drift, statistics.RAW_SNAPSHOT_DRIFT_SQL),
     (reports.population_regional_share, reports.POPULATION_REGIONAL_SHARE_SQL),
     (logs.late_index_arrivals, logs.LATE_INDEX_ARRIVALS_SQL),
+    (reports.income_ratio_trend, reports.INCOME_RATIO_TREND_SQL),
 ]
 
 DATA_SETS = ["sf0.01", "odd"]
