@@ -108,3 +108,25 @@ def test_job_matches_reference_sql(spark, tables, job, sql):
     rel = con.sql(sql)
     assert list(df.columns) == list(rel.columns)
     assert as_multiset(df.collect()) == as_multiset(rel.fetchall())
+
+
+ZONE_CASES = [
+    (logs.log_export_text, logs.LOG_EXPORT_TEXT_SQL),
+    (logs.log_backfill_index, logs.LOG_BACKFILL_INDEX_SQL),
+    (logs.log_error_rate_windows, logs.LOG_ERROR_RATE_WINDOWS_SQL),
+    (logs.late_index_arrivals, logs.LATE_INDEX_ARRIVALS_SQL),
+    (logs.log_activity_sessions_batch, logs.LOG_ACTIVITY_SESSIONS_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", ZONE_CASES, ids=[job.__name__ for job, _ in ZONE_CASES])
+def test_time_jobs_ignore_the_session_time_zone(spark, data_root, job, sql):
+    data_dir = os.path.join(data_root, "sf0.01")
+    con = _duck(data_dir)
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Seoul")
+    try:
+        got = as_multiset(job(spark, data_dir).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert got == as_multiset(con.sql(sql).fetchall())
