@@ -1,7 +1,8 @@
 """Task logs: parsing shipped envelopes, daily indexing, routing by level and export.
 
-Every function here is a per-row projection or a grouping, so it accepts batch
-and streaming DataFrames alike.
+Parsing, indexing, routing and rendering are per-row projections, so they take
+batch and streaming DataFrames alike; the summaries are groupings; ``readback``
+orders lines within an attempt with window functions and is batch-only.
 
 A shipped envelope carries one log line in ``message``.  When that line is one
 JSON object its fields are merged into the event (an inner ``message`` replaces
