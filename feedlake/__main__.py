@@ -17,6 +17,7 @@ JOB_MODULES = ("statistics", "feeds", "reports", "logs", "loading")
 
 
 def find_job(name: str):
+    """The job function called ``name`` in one of the job modules."""
     for module in JOB_MODULES:
         mod = importlib.import_module(f"feedlake.jobs.{module}")
         fn = getattr(mod, name, None)
@@ -26,6 +27,7 @@ def find_job(name: str):
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the arguments, run the job and write its result."""
     parser = argparse.ArgumentParser(prog="feedlake", description=__doc__.splitlines()[0])
     parser.add_argument("job", help="job name, such as report_income_gap or log_readback")
     parser.add_argument("data_dir", help="folder holding the input tables (one Parquet dataset each)")

@@ -34,14 +34,17 @@ def recode(c: Column | str, mapping: Mapping[str, str]) -> Column:
 
 
 def recode_region(c: Column | str) -> Column:
+    """'Whole country' becomes 'Total'; every other region passes through."""
     return recode(c, REGION_RECODE)
 
 
 def recode_spouse(c: Column | str) -> Column:
+    """'Husband' becomes 'M' and 'Wife' 'F'; every other label passes through."""
     return recode(c, SPOUSE_RECODE)
 
 
 def recode_sex(c: Column | str) -> Column:
+    """'Male' becomes 'M' and 'Female' 'F'; every other label passes through."""
     return recode(c, SEX_RECODE)
 
 

@@ -156,6 +156,7 @@ class UnknownDatasetError(ValueError):
 
 
 def spec_for(name: str) -> DatasetSpec:
+    """The spec of dataset ``name``; an unknown name raises ``UnknownDatasetError``."""
     try:
         return SPECS[name]
     except KeyError:

@@ -161,6 +161,7 @@ def quarantined(events_with_source: DataFrame) -> DataFrame:
 
 
 def is_error() -> Column:
+    """True for levelname exactly 'ERROR' or 'CRITICAL'."""
     return F.col("levelname").isin(*ERROR_LEVELS)
 
 
@@ -275,6 +276,7 @@ def logger_family(name: Column, family: str) -> Column:
 
 
 def level_rank(levelname: Column) -> Column:
+    """The logging level number of a level name; NULL for any other text."""
     expr = None
     for name, rank in LEVELS.items():
         expr = F.when(levelname == name, rank) if expr is None else expr.when(levelname == name, rank)
@@ -309,6 +311,7 @@ def route_task_records(records: DataFrame) -> DataFrame:
 
 
 def processor_records(records: DataFrame) -> DataFrame:
+    """Records of the file-processor logger and its children."""
     return records.filter(logger_family(F.col("name"), PROCESSOR_LOGGER))
 
 

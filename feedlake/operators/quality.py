@@ -22,10 +22,12 @@ def value_rule(dataset: Column | str = "dataset", text: Column | str = "DT") ->
 
 
 def bad_period() -> Column:
+    """True when PRD_DE is present but the lenient integer rule cannot read it."""
     return F.col("PRD_DE").isNotNull() & lenient_int("PRD_DE").isNull()
 
 
 def bad_value() -> Column:
+    """True when DT is present but the dataset's value rule cannot read it."""
     return F.col("DT").isNotNull() & value_rule().isNull()
 
 

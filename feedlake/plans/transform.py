@@ -30,6 +30,7 @@ def check_datasets(raw: DataFrame) -> list[str]:
 
 
 def snapshot_dir(root: str, dataset: str, run_month: str | None = None) -> str:
+    """Folder of a dataset's snapshots, or of one run month's snapshot."""
     base = f"{root}/dataset={dataset}"
     return base if run_month is None else f"{base}/run_month={run_month}"
 

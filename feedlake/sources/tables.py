@@ -8,6 +8,7 @@ from feedlake.schemas import TABLES
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Location of table ``name`` in ``data_dir``."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 

@@ -30,6 +30,8 @@ def _read_or_none(spark: SparkSession, path: str, schema) -> DataFrame | None:
 
 @dataclass
 class AppendResult:
+    """Outcome of one gated append: verdict and row counts."""
+
     verdict: str
     rows: int
     appended: int
