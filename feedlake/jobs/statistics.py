@@ -28,7 +28,6 @@ from feedlake.operators.datasets import (
     POPULATION_TREND,
     SPECS,
     curate_dataset,
-    curated_long,
 )
 from feedlake.schemas import RAW_FIELDS
 from feedlake.sources import csv_snapshot
@@ -246,7 +245,12 @@ def not_null_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keys occurring more than once within one dataset-month batch."""
-    return gates.duplicate_keys(curated_long(raw_observations(spark, data_dir)))
+    raw = raw_observations(spark, data_dir)
+    parts = [gates.duplicate_keys(curate_dataset(raw, s), s) for s in SPECS.values()]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 def key_conflicts(

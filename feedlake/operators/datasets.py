@@ -185,29 +185,3 @@ def curate_dataset(raw: DataFrame, spec: DatasetSpec | str) -> DataFrame:
 def measure_as_double(spec: DatasetSpec) -> Column:
     """The dataset's measured column (value or age) widened to double."""
     return F.col(spec.measure).cast("double")
-
-
-def curated_long(raw: DataFrame, specs: tuple[DatasetSpec, ...] | None = None) -> DataFrame:
-    """All datasets' curated rows in one shape for dataset-independent checks.
-
-    Columns: run_month, dataset, date, gender, row_key, measure (double) and
-    ``row``, the full curated row as JSON text, which identifies exact repeats.
-    """
-    parts = []
-    for spec in specs or tuple(SPECS.values()):
-        cur = curate_dataset(raw, spec)
-        parts.append(
-            cur.select(
-                "run_month",
-                F.lit(spec.name).alias("dataset"),
-                "date",
-                "gender",
-                F.col(spec.key).alias("row_key"),
-                measure_as_double(spec).alias("measure"),
-                F.to_json(F.struct(*spec.curated_columns)).alias("row"),
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out

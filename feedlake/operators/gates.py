@@ -68,18 +68,22 @@ def not_null_violations(curated: DataFrame, spec: DatasetSpec | str) -> DataFram
     )
 
 
-def duplicate_keys(long_rows: DataFrame) -> DataFrame:
-    """Keys occurring more than once within one (run_month, dataset) batch.
+def duplicate_keys(curated: DataFrame, spec: DatasetSpec | str) -> DataFrame:
+    """Keys occurring more than once within one run month of one dataset's curated rows.
 
-    ``long_rows`` is the shape of ``curated_long``.  ``copies`` counts the rows,
-    ``n_variants`` the distinct full rows among them.  The aggregation is partial
-    before the shuffle, so only one row per key and map task crosses the network.
+    ``copies`` counts the rows, ``n_variants`` the distinct full rows among them.
+    Both aggregate partially before the shuffle, so a key repeated a million
+    times crosses the network once per map task.
+    Columns: run_month, dataset, row_key, copies, n_variants.
     """
+    spec = spec_for(spec) if isinstance(spec, str) else spec
+    row = F.struct(*[F.col(c) for c in spec.curated_columns])
     return (
-        long_rows.filter(F.col("row_key").isNotNull())
-        .groupBy("run_month", "dataset", "row_key")
-        .agg(F.count(F.lit(1)).alias("copies"), F.countDistinct("row").alias("n_variants"))
+        curated.filter(F.col(spec.key).isNotNull())
+        .groupBy("run_month", F.col(spec.key).alias("row_key"))
+        .agg(F.count(F.lit(1)).alias("copies"), F.countDistinct(row).alias("n_variants"))
         .filter(F.col("copies") > 1)
+        .select("run_month", F.lit(spec.name).alias("dataset"), "row_key", "copies", "n_variants")
     )
 
 
