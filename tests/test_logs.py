@@ -286,3 +286,25 @@ def test_task_duration_percentiles_within_rank_error(spark, data_root):
             v = got[key][col]
             ranks = [i + 1 for i, x in enumerate(values) if abs(x - v) < 1e-6]
             assert ranks and min(abs(r - math.ceil(q * n)) for r in ranks) <= 0.01 * n
+
+
+@pytest.mark.parametrize("layout", ["files", "table"])
+def test_routed_records_land_in_their_destination(spark, tmp_dir, layout):
+    from feedlake.jobs.logs import write_routed
+
+    recs = _records(spark, [_record("airflow.task", "WARNING", msg="w"), _record("airflow.task", "DEBUG", msg="d")])
+    routed = logs.route_task_records(recs)
+    root = os.path.join(tmp_dir, layout)
+    write_routed(routed, root, layout=layout)
+    dest = "d/t/2024-01-02T00:00:00+00:00/1_info.log"
+    if layout == "files":
+        lines = spark.read.text(root).filter(F.col("destination") == dest).collect()
+        got = sorted(r["value"] for r in lines)
+    else:
+        got = sorted(
+            r["line"] for r in spark.read.parquet(root).filter(F.col("destination") == dest).collect()
+        )
+    assert len(got) == 1 and got[0].endswith("WARNING - w")
+    debug_dest = "d/t/2024-01-02T00:00:00+00:00/1_debug.log"
+    reader = spark.read.text(root) if layout == "files" else spark.read.parquet(root)
+    assert reader.filter(F.col("destination") == debug_dest).count() == 2
