@@ -308,3 +308,30 @@ def test_routed_records_land_in_their_destination(spark, tmp_dir, layout):
     debug_dest = "d/t/2024-01-02T00:00:00+00:00/1_debug.log"
     reader = spark.read.text(root) if layout == "files" else spark.read.parquet(root)
     assert reader.filter(F.col("destination") == debug_dest).count() == 2
+
+
+def test_readback_across_many_ranges_matches_brute_force(spark):
+    rng = random.Random(21)
+    rows, raw = [], []
+    for attempt, mark in (("a", 1300), ("b", None), ("c", 40)):
+        for _ in range(400):
+            off = rng.randint(0, 2000)
+            msg = rng.choice(["x", "y", "z"])
+            raw.append((attempt, off, msg))
+        if mark is not None:
+            raw.append((attempt, mark, "end_of_log"))
+            raw.append((attempt, mark + 500, "end_of_log"))
+    for attempt, off, msg in raw:
+        body = {"dag_id": "d", "task_id": attempt, "execution_date": "e", "try_number": 1,
+                "levelname": "INFO", "message": msg}
+        rows.append((T0, json.dumps(body), str(off)))
+    events = logs.parse_envelopes(_env(spark, rows))
+    got = logs.readback(events, bucket_width=97).collect()
+    want = []
+    for attempt in ("a", "b", "c"):
+        lines = [(o, m) for a, o, m in raw if a == attempt]
+        marks = [o for o, m in lines if m == "end_of_log"]
+        end = min(marks) if marks else None
+        kept = sorted((o, m) for o, m in lines if end is None or o < end)
+        want += [(f"d-{attempt}-e-1", i + 1, o, m) for i, (o, m) in enumerate(kept)]
+    assert sorted((r["log_id"], r["seq"], r["offset"], r["message"]) for r in got) == sorted(want)
