@@ -26,9 +26,9 @@ def envelope_files(spark, data_root, tmp_path_factory):
     return env, root
 
 
-def _feed(spark, root, upto):
-    """Move files 1..upto into the watched folder (each as one Parquet file)."""
-    watched = f"{root}/incoming"
+def _feed(spark, root, upto, folder="incoming"):
+    """Copy files 1..upto into a watched folder (each as one Parquet file)."""
+    watched = f"{root}/{folder}"
     os.makedirs(watched, exist_ok=True)
     for i in range(1, upto + 1):
         src_dir = f"{root}/staging/{i}"
@@ -64,10 +64,11 @@ def test_index_stream_equals_batch_across_restart(spark, envelope_files, tmp_pat
 
 def test_error_rate_stream_counts_late_events_once(spark, envelope_files, tmp_path):
     env, root = envelope_files
-    watched = _feed(spark, root, N_FILES)
+    watched = _feed(spark, root, 3, folder="incoming_rates")
     out, ckpt = str(tmp_path / "updates"), str(tmp_path / "ckpt")
-    stream = log_stream.envelope_stream(spark, watched, 2)
-    _run(log_stream.start_error_rate(stream, out, ckpt))
+    _run(log_stream.start_error_rate(log_stream.envelope_stream(spark, watched, 2), out, ckpt))
+    _feed(spark, root, N_FILES, folder="incoming_rates")
+    _run(log_stream.start_error_rate(log_stream.envelope_stream(spark, watched, 2), out, ckpt))
     _run(log_stream.start_error_rate(log_stream.envelope_stream(spark, watched, 2), out, ckpt))
     got = log_stream.read_error_rate(spark, out)
     events = logs.parse_envelopes(env)
@@ -79,8 +80,10 @@ def test_error_rate_stream_counts_late_events_once(spark, envelope_files, tmp_pa
 
 def test_session_stream_equals_batch(spark, envelope_files, tmp_path):
     env, root = envelope_files
-    watched = _feed(spark, root, N_FILES)
+    watched = _feed(spark, root, 2, folder="incoming_sessions")
     out, ckpt = str(tmp_path / "sessions"), str(tmp_path / "ckpt")
+    _run(log_stream.start_sessions(log_stream.envelope_stream(spark, watched, 1), out, ckpt))
+    _feed(spark, root, N_FILES, folder="incoming_sessions")
     _run(log_stream.start_sessions(log_stream.envelope_stream(spark, watched, 2), out, ckpt))
     got = log_stream.read_sessions(spark, out)
     want = activity_sessions(logs.parse_envelopes(env))
