@@ -462,3 +462,23 @@ FROM e GROUP BY log_index
 def task_duration_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per DAG and task, approximate percentiles of attempt duration, to spot slow tasks."""
     return logs.attempt_durations(_events(spark, data_dir))
+
+
+def log_shipping_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hour of shipping, lines read and the oldest line among them, to see when the shipper falls behind."""
+    return logs.shipping_backlog(_events(spark, data_dir))
+
+
+LOG_SHIPPING_BACKLOG_SQL = f"""
+WITH {_PARSED_CTE},
+t AS (
+  SELECT event_time,
+         CASE WHEN regexp_matches(asctime, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}},[0-9]{{3}}$')
+              THEN timezone('UTC', try_strptime(asctime, '%Y-%m-%d %H:%M:%S,%g')) END AS written
+  FROM events
+)
+SELECT time_bucket(INTERVAL 1 HOUR, timezone('UTC', event_time)) AS hour_start, count(*) AS n_lines,
+       count(written) AS n_timed, min(written) AS oldest_line_time,
+       max(epoch_us(event_time) / 1e6 - epoch_us(written) / 1e6) AS max_lag_seconds
+FROM t GROUP BY 1
+"""

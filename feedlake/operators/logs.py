@@ -454,3 +454,23 @@ def attempt_durations(events: DataFrame, accuracy: int = 10000) -> DataFrame:
         F.col("q")[1].alias("p90_seconds"),
         F.col("q")[2].alias("p99_seconds"),
     )
+
+
+def shipping_backlog(events: DataFrame) -> DataFrame:
+    """Per UTC hour of shipping: lines read, and the oldest line and largest delay among them.
+
+    A line's delay is its read time minus its own UTC time text; lines whose
+    time text has another form count as read but have no delay.  Columns:
+    hour_start, n_lines, n_timed, oldest_line_time, max_lag_seconds.
+    """
+    from feedlake.functions.logtime import parse_utc_asctime
+
+    written = parse_utc_asctime("asctime")
+    lag = (F.unix_micros("event_time") - F.unix_micros(written)) / 1e6
+    hour = F.window("event_time", "1 hour")["start"]
+    return events.groupBy(hour.alias("hour_start")).agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.count(written).alias("n_timed"),
+        F.min(written).alias("oldest_line_time"),
+        F.max(lag).alias("max_lag_seconds"),
+    )

@@ -78,6 +78,7 @@ CASES = [
     (reports.population_regional_share, reports.POPULATION_REGIONAL_SHARE_SQL),
     (logs.late_index_arrivals, logs.LATE_INDEX_ARRIVALS_SQL),
     (reports.income_ratio_trend, reports.INCOME_RATIO_TREND_SQL),
+    (logs.log_shipping_backlog, logs.LOG_SHIPPING_BACKLOG_SQL),
 ]
 
 DATA_SETS = ["sf0.01", "odd"]
@@ -116,6 +117,7 @@ ZONE_CASES = [
     (logs.log_error_rate_windows, logs.LOG_ERROR_RATE_WINDOWS_SQL),
     (logs.late_index_arrivals, logs.LATE_INDEX_ARRIVALS_SQL),
     (logs.log_activity_sessions_batch, logs.LOG_ACTIVITY_SESSIONS_SQL),
+    (logs.log_shipping_backlog, logs.LOG_SHIPPING_BACKLOG_SQL),
 ]
 
 
