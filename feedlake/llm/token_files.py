@@ -24,10 +24,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedlake.llm.elias_fano import filesystem
 from feedlake.llm.subword import encoder
 from feedlake.workspace import new_run_dir
 
@@ -141,10 +141,6 @@ class PackedReader:
             yield doc, unpack_ids(self._read(at, (n * self.width + 7) // 8), n, self.width)
 
 
-def _filesystem(path: str) -> tuple[pafs.FileSystem, str]:
-    return pafs.FileSystem.from_uri(path if "://" in path or path.startswith("file:") else f"file://{path}")
-
-
 def write_packed(docs: DataFrame, root: str, tokenizer: str, end_id: int) -> DataFrame:
     """Encode ``doc_id`` and ``text``, append ``end_id`` to each document and write files under ``root``.
 
@@ -160,7 +156,7 @@ def write_packed(docs: DataFrame, root: str, tokenizer: str, end_id: int) -> Dat
             doc_ids = batch.column("doc_id").to_pylist()
             for row, ids in encode.encode_column(batch.column("text")):
                 if writer is None:
-                    fs, folder = _filesystem(root)
+                    fs, folder = filesystem(root)
                     name = f"{uuid.uuid4().hex}.ids"
                     writer = PackedWriter(fs.open_output_stream(f"{folder}/{name}"), id_width(encode.vocab_size))
                 writer.add(doc_ids[row], ids.tobytes() + end)
@@ -170,7 +166,7 @@ def write_packed(docs: DataFrame, root: str, tokenizer: str, end_id: int) -> Dat
                 {"file": [name], "first_doc": pa.array([writer.docs[0]], pa.int64()), "n_docs": [len(writer.docs)], "n_ids": [writer.n_ids]}
             )
 
-    fs, folder = _filesystem(root)
+    fs, folder = filesystem(root)
     fs.create_dir(folder, recursive=True)
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     ordered = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
@@ -194,7 +190,7 @@ def read_packed(spark: SparkSession, root: str) -> DataFrame:
         return spark.createDataFrame([], schema)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        fs, folder = _filesystem(root)
+        fs, folder = filesystem(root)
         for batch in batches:
             for name, base in zip(batch.column("file").to_pylist(), batch.column("start").to_pylist()):
                 with fs.open_input_file(f"{folder}/{name}") as source:
