@@ -53,7 +53,7 @@ _RESULT = StructType(
 )
 
 
-class _Lines:
+class LineMeasures:
     """Measures of every line of a block."""
 
     def __init__(self, block: TextBlock, hasher: SpanHasher):
@@ -93,7 +93,7 @@ class _Lines:
 
 
 def _judge(block: TextBlock, hasher: SpanHasher, model: ChainModel) -> dict[str, np.ndarray]:
-    lines = _Lines(block, hasher)
+    lines = LineMeasures(block, hasher)
     n = block.n_texts
     per_text = lambda index, weight=None: np.bincount(index, weights=weight, minlength=n).astype(np.int64)
     n_words = per_text(lines.word_text)
@@ -164,7 +164,7 @@ def train_line_model(docs: DataFrame, labels: DataFrame) -> ChainModel:
         for batch in batches:
             label = batch.column("label").to_pylist()
             for row, block in text_blocks(batch.column("text")):
-                lines = _Lines(block, hasher)
+                lines = LineMeasures(block, hasher)
                 cuts = np.searchsorted(lines.text, np.arange(block.n_texts + 1))
                 yield pa.RecordBatch.from_pydict({
                     "label": pa.array(label[row : row + block.n_texts], pa.int32()),
