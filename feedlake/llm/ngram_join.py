@@ -6,9 +6,11 @@ Two documents link when the Jaccard similarity of their sets of five-word shingl
 1. Documents with equal sets are one *class*, spoken for by its smallest ``doc_id``.
 2. All shingles have one fixed order in which widespread ones come last.  If two sets are similar
    enough, the first fifth of each (and a little more) shares a known number of shingles,
-   so only those are compared: a passage that many documents quote brings no pairs.
-3. Classes that share enough of them with the smallest class at hand are checked exactly.  Those that
-   link form *groups* of similar documents.
+   so only those are compared: a passage that many documents quote brings no pairs.  Of the smaller set
+   of a pair even the first ninth will do.
+3. Of the classes that have a shingle in common there, the one with the fewest shingles of its own is the
+   likeliest original.  Classes that share enough with it are checked exactly, and those that link
+   form *groups* of similar documents.
 4. The *matrix* holds each group's token union as (token, group) rows, so thousands of near copies
    are one row.  A class's overlap with another group's union bounds its overlap with every member;
    only groups that reach the bound are opened, and their members checked exactly.
@@ -34,9 +36,12 @@ from feedlake.llm.textblocks import SpanHasher, TextBlock, mix, text_blocks, wor
 from feedlake.workspace import new_run_dir
 
 SHINGLE_WORDS = 5
-#: A shingle in the first part of more documents than this counts as widespread.  The value only moves work, never results.
-WIDESPREAD = 30
-_MARGIN = 64
+#: A shingle that tasks met again more often than this counts as widespread.  The value only moves work, never results.
+WIDESPREAD = 8
+#: Shingles that a task gathers before it counts them.
+_HELD = 4_000_000
+#: One in this many shingles of a set must be shared among the first ones.
+_SHARED = 50
 _MAX_BITS = 1 << 26
 
 
@@ -61,16 +66,16 @@ class ShingleSets:
         self.sizes = np.bincount(self.texts, minlength=block.n_texts)
         self.cuts = np.concatenate([[0], np.cumsum(self.sizes)])
 
-    def leading(self, length: np.ndarray, widespread: np.ndarray | None = None) -> np.ndarray:
-        """Positions of each text's first ``length`` tokens, widespread ones last."""
-        order = np.arange(len(self.tokens))
-        if widespread is not None:
-            bits = np.uint64(64 - (len(widespread) * 64).bit_length() + 1)
-            cell = (mix(self.tokens) >> bits).astype(np.int64)
-            late = (widespread[cell >> 6] >> (cell & 63).astype(np.uint64)) & np.uint64(1)
-            order = np.lexsort((self.tokens, late, self.texts))
-        rank = order.argsort() if widespread is not None else order
-        return np.flatnonzero(rank - self.cuts[self.texts] < length[self.texts])
+    def leading(self, length: np.ndarray, widespread: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Positions and places of each text's first ``length`` tokens, widespread ones last; and how many others each text has."""
+        shift = np.uint64(64 - (len(widespread) * 64).bit_length() + 1)
+        cell = (mix(self.tokens) >> shift).astype(np.int64)
+        late = (widespread[cell >> 6] >> (cell & 63).astype(np.uint64)) & np.uint64(1)
+        place = np.empty(len(late), dtype=np.int64)
+        place[np.lexsort((self.tokens, late, self.texts))] = np.arange(len(late))
+        place -= self.cuts[self.texts]
+        at = np.flatnonzero(place < length[self.texts])
+        return at, place[at], np.bincount(self.texts[late == 0], minlength=len(self.sizes))
 
 
 def _over_sets(docs: DataFrame, rows: Callable[[ShingleSets, pa.Array], dict], schema: str) -> DataFrame:
@@ -85,9 +90,13 @@ def _over_sets(docs: DataFrame, rows: Callable[[ShingleSets, pa.Array], dict], s
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, schema)
 
 
-def _first_part(n: np.ndarray, percent: int) -> np.ndarray:
-    """How many leading shingles of a set of ``n`` to compare: all but the overlap that a link needs, plus a twentieth."""
-    return n + n * -percent // 100 + n // 20
+def _first_part(n: np.ndarray, percent: int, smaller: bool = False) -> np.ndarray:
+    """How many leading shingles of a set of ``n`` to compare with those of a smaller set, or a larger one if ``smaller``.
+
+    All but the overlap that a link needs: ``percent`` of the larger set, and more of the smaller; plus as many as must be shared.
+    """
+    overlap = -(n * -2 * percent // (100 + percent)) if smaller else -(n * -percent // 100)
+    return n - overlap + n // _SHARED + 1
 
 
 class NgramJoin:
@@ -117,15 +126,28 @@ class NgramJoin:
         return self._store(sets.join(leaders, key, "left").select("doc_id", "n_shingles", "leader"), "classes")
 
     def widespread(self) -> np.ndarray:
-        """A bit table of the shingles that many documents have among their first ones."""
+        """A bit table of the shingles that many documents hold.
 
-        percent = self.percent
+        A task counts the shingles of all its documents and passes on those it met more than once, so
+        the many that stand in one document only are never shuffled.
+        """
 
-        def first(sets: ShingleSets, ids: pa.Array) -> dict:
-            at = sets.leading(_first_part(sets.sizes, percent) + _MARGIN)
-            return {"token": sets.tokens[at].view(np.int64)}
+        def repeated(held: list[np.ndarray]) -> pa.RecordBatch:
+            token, n = np.unique(np.concatenate(held), return_counts=True)
+            return pa.RecordBatch.from_pydict({"token": token[n > 1].view(np.int64), "n": n[n > 1]})
 
-        counts = _over_sets(self.docs, first, "token long").groupBy("token").agg(F.count(F.lit(1)).alias("n"))
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            hasher, held = SpanHasher(3, fold_case=True), []
+            for batch in batches:
+                for _, block in text_blocks(batch.column("text")):
+                    held.append(ShingleSets(block, hasher).tokens)
+                    if sum(map(len, held)) > _HELD:
+                        yield repeated(held)
+                        held = []
+            if held:
+                yield repeated(held)
+
+        counts = self.docs.select("text").mapInArrow(count, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
         many = self._store(counts.where(F.col("n") > WIDESPREAD).select("token"), "widespread")
         size = min(_MAX_BITS, max(1 << 12, 1 << (16 * many.count()).bit_length()))
         shift = 64 - size.bit_length() + 1
@@ -143,22 +165,32 @@ class NgramJoin:
         return table
 
     def postings(self, classes: DataFrame) -> DataFrame:
-        """(token, class, its set size) for the first tokens of each class that another one has there too."""
+        """The first tokens of each class that another class has there too.
+
+        ``doc`` speaks for the class, ``n`` is its set size, ``inner`` tells whether a match with a larger set counts,
+        and ``own`` is the share of its shingles, in thousandths, that aren't widespread.
+        """
         late = self.spark.sparkContext.broadcast(self.widespread())  # 8 MB at most
         percent = self.percent
 
         def first(sets: ShingleSets, ids: pa.Array) -> dict:
-            at = sets.leading(_first_part(sets.sizes, percent) + 1, late.value)
-            return {"token": sets.tokens[at].view(np.int64), "doc": ids.take(pa.array(sets.texts[at])), "n": sets.sizes[sets.texts[at]].astype(np.int32)}
-
-        tokens = _over_sets(self.docs, first, "token long, doc long, n int")
+            at, inner, own = sets.leading(_first_part(sets.sizes, percent), late.value)
+            return {
+                "token": sets.tokens[at].view(np.int64),
+                "doc": ids.take(pa.array(sets.texts[at])),
+                "n": sets.sizes[sets.texts[at]].astype(np.int32),
+                "inner": inner < _first_part(sets.sizes, percent, smaller=True)[sets.texts[at]],
+                "own": (1000 * own // np.maximum(sets.sizes, 1))[sets.texts[at]].astype(np.int32),
+            }
+
+        tokens = _over_sets(self.docs, first, "token long, doc long, n int, inner boolean, own int")
         shared = tokens.groupBy("token").agg(F.min("doc").alias("low"), F.max("doc").alias("high")).where("low < high").select("token")
         leaders = classes.where("leader = doc_id").select(F.col("leader").alias("doc")).distinct()
         return self._store(tokens.join(shared, "token", "left_semi").join(leaders, "doc", "left_semi").distinct(), "postings")
 
     def _enough(self, n: str) -> Column:
         """First tokens that a set of ``n`` shares with any set it links with, at least."""
-        return F.floor(F.ceil(F.col(n) * self.percent / 100) / 20) + 1
+        return F.floor(F.ceil(F.col(n) * self.percent / 100) / _SHARED) + 1
 
     def _alike(self, a: str, b: str) -> Column:
         """Whether two set sizes allow a link."""
@@ -195,9 +227,10 @@ class NgramJoin:
         """Per document ``n_shingles`` and ``component_id``, the smallest document reachable by links."""
         classes = self.classes()
         postings = self.postings(classes)
-        lowest = postings.groupBy("token").agg(F.min(F.struct("doc", "n")).alias("low"))
+        lowest = postings.groupBy("token").agg(F.min(F.struct("own", "doc", "n", "inner")).alias("low"))
         near = (
-            postings.join(lowest, "token").where((F.col("doc") > F.col("low.doc")) & self._alike("n", "low.n"))
+            postings.join(lowest, "token").where((F.col("doc") != F.col("low.doc")) & self._alike("n", "low.n"))
+            .where("(low.inner AND low.n <= n) OR (inner AND n <= low.n)")
             .groupBy(F.col("doc").alias("a"), F.col("low.doc").alias("b"), "n").agg(F.count(F.lit(1)).alias("shared"))
             .where(F.col("shared") >= self._enough("n")).select("a", "b")
         )
@@ -206,30 +239,33 @@ class NgramJoin:
 
         grouped = self._store(
             postings.join(groups, F.col("doc") == F.col("node"), "left")
-            .select("token", "doc", "n", F.coalesce("component", "doc").alias("group")),
+            .select("token", "doc", "n", "inner", F.coalesce("component", "doc").alias("group")),
             "grouped",
         )
-        matrix = grouped.select("token", "group").distinct()
+        matrix = grouped.groupBy("token", "group").agg(
+            F.min(F.when(F.col("inner"), F.col("n"))).alias("smallest"), F.max("n").alias("largest")
+        )
         several = matrix.groupBy("token").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("token")
         matrix = self._store(matrix.join(several, "token", "left_semi"), "matrix")
-        asking = grouped.select("token", "doc", "n", F.col("group").alias("own"))
+        asking = grouped.select("token", "doc", "n", "inner", F.col("group").alias("own"))
         open_groups = (
-            asking.join(matrix, "token").where("own <> group")
+            asking.join(matrix, (asking["token"] == matrix["token"]) & (F.col("own") != F.col("group")) & F.expr("smallest <= n OR (inner AND largest >= n)"))
             .groupBy("doc", "n", "group").agg(F.count(F.lit(1)).alias("shared"))
             .where(F.col("shared") >= self._enough("n")).select("doc", "group")
         )
         open_groups = self._store(open_groups, "open_groups")
-        members = grouped.select("token", F.col("doc").alias("member"), F.col("n").alias("member_n"), "group")
+        members = grouped.select("token", F.col("doc").alias("member"), F.col("n").alias("member_n"), F.col("inner").alias("member_inner"), "group")
         rest = (
             asking.join(open_groups, "doc").join(members, ["token", "group"])
             .where((F.col("doc") > F.col("member")) & self._alike("n", "member_n"))
+            .where("(member_inner AND member_n <= n) OR (inner AND n <= member_n)")
             .groupBy("doc", "n", "member").agg(F.count(F.lit(1)).alias("shared"))
             .where(F.col("shared") >= self._enough("n"))
             .select(F.col("doc").alias("a"), F.col("member").alias("b"))
         )
         equal = classes.where("leader < doc_id").select(F.col("doc_id").alias("a"), F.col("leader").alias("b"))
         groups = connected_components(
-            links.union(self.check(rest.join(links, ["a", "b"], "left_anti"), "rest")).union(equal), f"{self.root}/components"
+            links.union(self.check(rest, "rest")).union(equal), f"{self.root}/components"
         )
         return classes.join(groups, F.col("doc_id") == F.col("node"), "left").select(
             "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")
