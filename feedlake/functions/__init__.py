@@ -6,7 +6,7 @@ from feedlake.functions.casts import (
     round_half_away_to_int,
     widen_float,
 )
-from feedlake.functions.json_text import response_verdict, wrapped_variant
+from feedlake.functions.json_text import is_one_json_value, response_verdict
 from feedlake.functions.labels import (
     composite_key,
     recode,
@@ -39,5 +39,5 @@ __all__ = [
     "utc_asctime",
     "utc_day_text",
     "widen_float",
-    "wrapped_variant",
+    "is_one_json_value",
 ]

@@ -1,46 +1,47 @@
-"""JSON text checks and field extraction, done JVM-side with the Variant type.
+"""JSON text checks and field extraction, done JVM-side.
 
-A text is parsed once, wrapped as ``'[' || text || ']'``.  The wrapped parse
-succeeds with exactly one element only when the text is one complete JSON value
-(white space around it allowed): a cut-off body fails to parse, and trailing
-content either fails to parse or shows up as a second element.  Fields are then
-read from the parsed value without parsing the text again.
+Whether a text is one complete JSON value is asked of two wrapped forms: ``'[' || text || ']'``
+must be an array of one element, and ``'{"v":' || text || '}'`` an object with the one key
+``v``.  A cut-off text fails both, and whatever follows a complete value fails at least one.
+Neither check looks at what the value holds, so repeated keys and very long
+strings are no obstacle.
 
-Known limits: an object with a repeated key does not parse, and a JSON number
-read as text comes back in canonical form (``12.50`` gives ``'12.5'``).
+Known limit: a JSON number read as text comes back in canonical form (``12.50`` gives
+``'12.5'``).
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlake.functions.columns import as_col
 
+#: Reader options that lift the length limit on single strings.
+ANY_LENGTH = {"maxStringLen": str(2**31 - 1)}
+
 
-def wrapped_variant(text: Column | str) -> Column:
-    """The text parsed as the single element of a JSON array; NULL when it does not parse."""
-    return F.try_parse_json(F.concat(F.lit("["), as_col(text), F.lit("]")))
+def is_one_json_value(text: Column | str) -> Column:
+    """True when the text is one complete JSON value, with white space around it allowed; never NULL."""
+    text = as_col(text)
+    elements = F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
+    keys = F.json_object_keys(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    return F.coalesce((elements == 1) & (keys == F.array(F.lit("v"))), F.lit(False))
 
 
-def with_parsed_json(df: DataFrame, text: str, name: str = "_parsed") -> DataFrame:
-    """Add ``name``: the wrapped parse of column ``text``, computed exactly once per row.
+def with_json_shape(df: DataFrame, text: str, name: str = "_shape") -> DataFrame:
+    """Add ``name``: whether column ``text`` is one JSON value (``complete``) and its ``size`` if it is an array.
 
-    The parse is produced by a generator (``explode`` of a one-element array), so
+    The struct is produced by a generator (``explode`` of a one-element array), so
     Catalyst neither copies it into every expression that reads a field nor
     pushes a later filter beneath it, which would parse the text again for each
     reference.  Exactly one row comes out per row in.
     """
-    return df.select("*", F.explode(F.array(wrapped_variant(text))).alias(name))
-
-
-def is_one_json_value(wrapped: Column) -> Column:
-    """True when the wrapped parse holds exactly one element (the text is one JSON value)."""
-    return (
-        wrapped.isNotNull()
-        & F.try_variant_get(wrapped, "$[0]", "variant").isNotNull()
-        & F.try_variant_get(wrapped, "$[1]", "variant").isNull()
-    )
+    size = F.when(starts_with_char(text, "["), F.json_array_length(as_col(text)))
+    shape = F.struct(is_one_json_value(text).alias("complete"), size.alias("size"))
+    return df.select("*", F.explode(F.array(shape)).alias(name))
 
 
 def starts_with_char(text: Column | str, ch: str) -> Column:
@@ -48,52 +49,34 @@ def starts_with_char(text: Column | str, ch: str) -> Column:
     return as_col(text).rlike("^\\s*\\" + ch)
 
 
-def json_array_elements(wrapped: Column) -> Column:
-    """The elements of a one-value array as ``array<variant>``; NULL for other values."""
-    return F.try_variant_get(wrapped, "$[0]", "array<variant>")
+def json_array_elements(text: Column | str) -> Column:
+    """The elements of a JSON array, each as JSON text (a string element as its value)."""
+    return F.from_json(as_col(text), "array<string>", ANY_LENGTH)
 
 
-def json_array_size(wrapped: Column) -> Column:
-    return F.size(json_array_elements(wrapped))
-
-
-def field_text(element: Column, key: str) -> Column:
-    """A top-level field of a JSON object as text.
+def json_fields(element: Column | str, keys: Iterable[str]) -> Column:
+    """Top-level fields of a JSON object as a struct of texts.
 
     A string is returned unchanged (escapes decoded), a number or boolean as its
     JSON text, a nested value as its JSON text; a missing key or JSON null gives NULL.
     """
-    return F.try_variant_get(element, f"$.{_path_key(key)}", "string")
-
-
-def _path_key(key: str) -> str:
-    if key.replace("_", "").isalnum():
-        return key
-    escaped = key.replace("'", "\\'")
-    return f"['{escaped}']"
+    return F.from_json(as_col(element), ", ".join(f"`{key}` string" for key in keys), ANY_LENGTH)
 
 
-def response_verdict(
-    status: Column | str, body: Column | str, parsed: Column | None = None
-) -> tuple[Column, Column]:
-    """Verdict and record count of one HTTP response.
+def response_verdict(status: Column | str, body: Column | str, shape: Column | str) -> tuple[Column, Column]:
+    """Verdict and record count of one HTTP response, from the body's :func:`with_json_shape`.
 
     ``bad_status`` when the status is NULL or not 200 (tested first), ``not_json``
     when the body is NULL or not one complete JSON value, ``not_array`` when that
     value is not an array, ``empty`` for ``[]`` and ``ok`` otherwise.  The record
-    count is the array length for ``ok`` and ``empty``, else NULL.  ``parsed`` is
-    the body's wrapped parse when already computed (see ``with_parsed_json``).
+    count is the array length for ``ok`` and ``empty``, else NULL.
     """
-    status, body = as_col(status), as_col(body)
-    wrapped = wrapped_variant(body) if parsed is None else parsed
-    one_value = is_one_json_value(wrapped)
-    n = json_array_size(wrapped)
+    status, body, shape = as_col(status), as_col(body), as_col(shape)
     verdict = (
         F.when(status.isNull() | (status != 200), F.lit("bad_status"))
-        .when(body.isNull() | ~F.coalesce(one_value, F.lit(False)), F.lit("not_json"))
-        .when(~starts_with_char(body, "["), F.lit("not_array"))
-        .when(n == 0, F.lit("empty"))
+        .when(body.isNull() | ~shape["complete"], F.lit("not_json"))
+        .when(shape["size"].isNull(), F.lit("not_array"))
+        .when(shape["size"] == 0, F.lit("empty"))
         .otherwise(F.lit("ok"))
     )
-    n_records = F.when(verdict.isin("ok", "empty"), n.cast("int"))
-    return verdict, n_records
+    return verdict, F.when(verdict.isin("ok", "empty"), shape["size"].cast("int"))

@@ -167,7 +167,7 @@ n AS (SELECT date, category, CAST(value AS DOUBLE) AS national_value FROM up WHE
 SELECT r.date, r.category, r.country, CAST(r.value AS DOUBLE) AS value, n.national_value,
        CASE WHEN n.national_value <> 0 THEN CAST(r.value AS DOUBLE) / n.national_value END AS share
 FROM up r LEFT JOIN n ON n.date = r.date AND n.category = r.category
-WHERE r.country <> 'Total'
+WHERE lower(trim(r.country)) NOT IN ('total', 'whole country')
 """
 
 

@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from feedlake.functions.json_text import (
+    ANY_LENGTH,
     is_one_json_value,
     starts_with_char,
-    wrapped_variant,
 )
 from feedlake.functions.labels import composite_key
 from feedlake.functions.logtime import DEFAULT_INDEX_PREFIX, log_index, utc_asctime
@@ -64,6 +64,7 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": "_corrupt",
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
+    **ANY_LENGTH,
 }
 
 
@@ -77,8 +78,7 @@ def parse_envelopes(envelopes: DataFrame, keep_source: bool = False) -> DataFram
     ``source_offset`` and ``json_kind``.
 
     A line is one JSON object when the strict reader accepts it as an object and
-    the line wrapped in brackets is an array of exactly one element (so nothing
-    follows the object).  Both readings are produced by a generator column, so
+    it is one complete JSON value (so nothing follows the object).  Both readings are produced by a generator column, so
     each line is read once however many fields later expressions use.  The
     rarer questions (is an inner ``message`` present but null; is a non-object
     line valid JSON) are answered only for the lines that raise them.
@@ -92,14 +92,14 @@ def parse_envelopes(envelopes: DataFrame, keep_source: bool = False) -> DataFram
             F.array(
                 F.struct(
                     F.from_json(outer, _LINE_SCHEMA, _STRICT_JSON).alias("j"),
-                    F.json_array_length(F.concat(F.lit("["), outer, F.lit("]"))).alias("n"),
+                    is_one_json_value(outer).alias("complete"),
                 )
             )
         ).alias("_p"),
     )
     j = F.col("_p.j")
     obj = F.coalesce(
-        j.isNotNull() & j["_corrupt"].isNull() & (F.col("_p.n") == 1) & starts_with_char(outer, "{"),
+        j.isNotNull() & j["_corrupt"].isNull() & F.col("_p.complete") & starts_with_char(outer, "{"),
         F.lit(False),
     )
     flags = staged.select("*", obj.alias("_obj"))
@@ -119,7 +119,7 @@ def parse_envelopes(envelopes: DataFrame, keep_source: bool = False) -> DataFram
         *[F.when(is_obj, j[k]).alias(k) for k in EVENT_FIELDS],
     ]
     if keep_source:
-        other = F.coalesce(is_one_json_value(wrapped_variant(outer)), F.lit(False))
+        other = F.coalesce(is_one_json_value(outer), F.lit(False))
         cols += [
             outer.alias("source_message"),
             F.col("log.offset").alias("source_offset"),
@@ -373,7 +373,7 @@ def readback(events: DataFrame, bucket_width: int = 1 << 20) -> DataFrame:
     """
     order = [F.col("offset").asc(), F.col("message").asc_nulls_first(), F.col("levelname").asc_nulls_first()]
     rows = events.filter(F.col("log_id").isNotNull() & F.col("offset").isNotNull()).select(
-        "log_id", "offset", "levelname", "message", F.floor(F.col("offset") / bucket_width).alias("_bucket")
+        "log_id", "offset", "levelname", "message", F.coalesce(F.floor(F.col("offset") / bucket_width), F.lit(0)).alias("_bucket")
     )
     local = rows.withColumn(
         "_local", F.row_number().over(Window.partitionBy("log_id", "_bucket").orderBy(*order))

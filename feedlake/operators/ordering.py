@@ -1,16 +1,12 @@
 """Per-group ordering that stays balanced when one group holds a large share of the rows.
 
 A window partitioned by the group key sends each group to a single task, so a
-group holding a third of the data is processed by one task.  The two operators
-here split such groups:
+group holding a third of the data is processed by one task.  The operator
+here splits such groups:
 
 * ``top_k_per_group`` ranks within hash sub-buckets of each group first and then
   ranks only the survivors (at most k per sub-bucket) per group.  The global top
   k of a group is always among the per-bucket top k.
-* ``number_within_groups`` numbers the rows of each group 1, 2, 3... in a given
-  order.  Rows are numbered within ranges of the order key (buckets), which
-  splits a large group over many tasks; a small table of per-bucket counts
-  gives each bucket its starting number.
 """
 
 from __future__ import annotations
@@ -49,32 +45,3 @@ def top_k_per_group(
     )
     w = Window.partitionBy(*group).orderBy(*order)
     return first.withColumn(rank_col, F.row_number().over(w)).filter(F.col(rank_col) <= k)
-
-
-def number_within_groups(
-    df: DataFrame,
-    group: str,
-    order: Sequence[Column],
-    bucket: Column,
-    seq_col: str = "seq",
-) -> DataFrame:
-    """Add ``seq_col``: 1, 2, 3... within each ``group`` value following ``order``.
-
-    ``bucket`` must not decrease along ``order`` within a group (for example a
-    range of the first order key, such as ``floor(offset / 1 MiB)``).  Rows are
-    numbered within each (group, bucket), which bounds the rows any one window
-    sorts; a table with one row per (group, bucket) then gives each bucket the
-    number of rows of its group in earlier buckets.  Everything is a function of
-    the data, so a recomputed task numbers its rows the same way.
-    """
-    tagged = df.withColumn("_bucket", bucket)
-    local = tagged.withColumn(
-        "_local", F.row_number().over(Window.partitionBy(group, "_bucket").orderBy(*order))
-    )
-    sizes = tagged.groupBy(group, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    starts = sizes.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    numbered = local.join(starts, [group, "_bucket"]).withColumn(
-        seq_col, (F.col("_before") + F.col("_local")).cast("int")
-    )
-    return numbered.drop("_bucket", "_local", "_n", "_before")

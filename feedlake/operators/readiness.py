@@ -79,9 +79,9 @@ def status_board(expected: DataFrame, objects: DataFrame) -> DataFrame:
     )
 
 
-def require_empty(problems: DataFrame, what: str, limit: int = 20) -> None:
-    """Raise ``NotReadyError`` naming up to ``limit`` dataset-months if ``problems`` has rows."""
-    found = problems.select("run_month", "dataset").limit(limit).collect()
+def require_empty(problems: DataFrame, what: str) -> None:
+    """Raise ``NotReadyError`` naming every dataset-month of ``problems``, one row each, if there are any."""
+    found = problems.select("run_month", "dataset").orderBy("run_month", "dataset").collect()
     if found:
         listed = ", ".join(f"{r['dataset']}@{r['run_month']}" for r in found)
         raise NotReadyError(f"{what}: {listed}")

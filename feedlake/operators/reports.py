@@ -171,7 +171,8 @@ def regional_share(merged: DataFrame) -> DataFrame:
     national = merged.filter(F.col("country") == NATIONAL).select(
         "date", "category", F.col("value").cast("double").alias("national_value")
     )
-    regions = merged.filter(F.col("country") != NATIONAL).select(
+    everywhere = F.lower(F.trim("country")).isin("total", "whole country")  # other spellings of the national series
+    regions = merged.filter(~everywhere).select(
         "date", "category", "country", F.col("value").cast("double").alias("value")
     )
     nv = F.col("national_value")

@@ -10,15 +10,14 @@ is never published with series blocks missing.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlake.functions.json_text import (
-    field_text,
     json_array_elements,
+    json_fields,
     response_verdict,
-    with_parsed_json,
-    wrapped_variant,
+    with_json_shape,
 )
 from feedlake.schemas import RAW_FIELDS
 
@@ -31,8 +30,8 @@ def validate_responses(responses: DataFrame) -> DataFrame:
 
     Columns: response_id, run_month, dataset, attempt, status, verdict, n_records.
     """
-    staged = with_parsed_json(responses, "body", "_parsed")
-    verdict, n_records = response_verdict("status", "body", F.col("_parsed"))
+    staged = with_json_shape(responses, "body")
+    verdict, n_records = response_verdict("status", "body", "_shape")
     return staged.select(
         "response_id",
         "run_month",
@@ -48,10 +47,11 @@ def url_outcomes(responses: DataFrame) -> DataFrame:
     """Per (run_month, dataset, url): attempt counts by verdict, last fetch and the accepted attempt.
 
     Only the verdict is carried into the aggregation, never the body.
-    ``accepted`` is a struct (fetched_at, attempt, response_id) or NULL.
+    ``accepted`` (the latest) and ``first_accepted`` are structs (fetched_at, attempt,
+    response_id) or NULL.
     """
-    staged = with_parsed_json(responses, "body", "_parsed")
-    verdict, _ = response_verdict("status", "body", F.col("_parsed"))
+    staged = with_json_shape(responses, "body")
+    verdict, _ = response_verdict("status", "body", "_shape")
     v = staged.select(
         "run_month", "dataset", "url", "attempt", "fetched_at", "response_id",
         verdict.alias("verdict"),
@@ -69,6 +69,7 @@ def url_outcomes(responses: DataFrame) -> DataFrame:
         F.min("fetched_at").alias("first_fetched_at"),
         F.max("fetched_at").alias("last_fetched_at"),
         F.max(accepted).alias("accepted"),
+        F.min(accepted).alias("first_accepted"),
     )
 
 
@@ -94,20 +95,20 @@ def accepted_response_ids(outcomes: DataFrame, status: DataFrame) -> DataFrame:
 def explode_records(responses: DataFrame) -> DataFrame:
     """One row per array element of each body, with the raw fields as text.
 
-    The body is parsed once; a string field is kept exactly, a number becomes its
+    A string field is kept exactly, a number becomes its
     JSON text, and a missing key or JSON null gives NULL.  Other keys are dropped.
     """
     elements = responses.select(
         "run_month",
         "dataset",
         "response_id",
-        F.explode(json_array_elements(wrapped_variant("body"))).alias("el"),
-    )
+        F.explode(json_array_elements("body")).alias("el"),
+    ).withColumn("_fields", json_fields("el", RAW_FIELDS))
     return elements.select(
         "run_month",
         "dataset",
         "response_id",
-        *[field_text(F.col("el"), f).alias(f) for f in RAW_FIELDS],
+        *[F.col("_fields")[f].alias(f) for f in RAW_FIELDS],
     )
 
 
@@ -130,7 +131,7 @@ def redact_url(url: str = "url") -> Column:
 
 
 def retry_latency(responses: DataFrame) -> DataFrame:
-    """Per (run_month, dataset, url): attempts, first fetch, accepted fetch and the wait between.
+    """Per (run_month, dataset, url): attempts, first fetch, first accepted fetch and the wait between.
 
     The url is returned with its credential hidden.  ``wait_seconds`` is NULL when
     no attempt was accepted.
@@ -141,8 +142,27 @@ def retry_latency(responses: DataFrame) -> DataFrame:
         redact_url("url").alias("url"),
         "n_attempts",
         "first_fetched_at",
-        F.col("accepted.fetched_at").alias("accepted_at"),
-        F.col("accepted.attempt").alias("accepted_attempt"),
+        F.col("first_accepted.fetched_at").alias("accepted_at"),
+        F.col("first_accepted.attempt").alias("accepted_attempt"),
     )
     wait = (F.unix_micros("accepted_at") - F.unix_micros("first_fetched_at")) / 1e6
     return out.withColumn("wait_seconds", wait)
+
+
+def block_outcomes(responses: DataFrame) -> DataFrame:
+    """Per (run_month, dataset, block): whether it was ``served`` records, and whether it has ``stopped``.
+
+    A response's block is the first ``block`` parameter of its url, as written; urls without one
+    share the unnamed block ``''``.  A block has stopped when it only came back empty this month
+    but was served in an earlier one.
+    """
+    verdict, _ = response_verdict("status", "body", "_shape")
+    block = F.regexp_extract(F.coalesce("url", F.lit("")), r"^[^?#]*\?(?:[^#]*?&)?block=([^&#]*)", 1)
+    blocks = (
+        with_json_shape(responses, "body").select("run_month", "dataset", block.alias("block"), verdict.alias("verdict"))
+        .groupBy("run_month", "dataset", "block")
+        .agg(F.max(F.col("verdict") == "ok").alias("served"), F.max(F.col("verdict") == "empty").alias("came_empty"))
+    )
+    first_served = F.min(F.when(F.col("served"), F.col("run_month"))).over(Window.partitionBy("dataset", "block"))
+    stopped = ~F.col("served") & F.col("came_empty") & F.coalesce(F.col("first_served") < F.col("run_month"), F.lit(False))
+    return blocks.withColumn("first_served", first_served).select("run_month", "dataset", "block", "served", stopped.alias("stopped"))

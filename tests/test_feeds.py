@@ -143,3 +143,25 @@ def test_command_line_runs_a_job(spark, data_root, tmp_dir):
     )
     assert done.returncode == 0, done.stderr[-2000:]
     assert spark.read.parquet(out).count() > 0
+
+
+def test_only_complete_json_values_pass(spark):
+    # Made-up response bodies, some of them damaged on purpose.
+    bodies = {
+        '[{"DT":"1"}]] junk': "not_json",
+        '[{"DT":"1"}] x': "not_json",
+        '[{"DT":"1"}],[2]': "not_json",
+        '[{"DT":"1"}': "not_json",
+        '[{"DT":"1","DT":"2"}]': "ok",
+        ' [] ': "empty",
+        '{"err":"x"}': "not_array",
+        '[{"DT":"' + "7" * 21_000_000 + '"}]': "ok",
+    }
+    rows = [(i, "2024-01", "d", f"u{i}", 1, None, 200, body, None) for i, body in enumerate(bodies)]
+    schema = "response_id long, run_month string, dataset string, url string, attempt int, fetched_at timestamp, status int, body string, error string"
+    df = spark.createDataFrame(rows, schema)
+    from feedlake.operators import responses
+
+    got = {r.response_id: r.verdict for r in responses.validate_responses(df).collect()}
+    assert [got[i] for i in range(len(rows))] == list(bodies.values())
+    assert responses.explode_records(df.where("response_id = 7")).selectExpr("length(DT)").first()[0] == 21_000_000

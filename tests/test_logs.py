@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from feedlake.jobs import logs as log_jobs
 from feedlake.operators import logs
-from feedlake.operators.ordering import number_within_groups, top_k_per_group
+from feedlake.operators.ordering import top_k_per_group
 from feedlake.operators.sessions import activity_sessions
 from feedlake.schemas import LOG_ENVELOPE, LOG_RECORDS
 
@@ -132,39 +132,12 @@ def test_export_json_job_matches_records(spark, data_root, data_set):
 
 
 def test_readback_stops_at_end_mark(spark):
+    # Made-up log lines, out of order; the one after the end mark is dropped.
     msgs = [("100", "a"), ("20", "b"), ("3", "c"), ("400", "d"), ("300", "end_of_log")]
-    rows = [
-        (T0, json.dumps({"dag_id": "d", "task_id": "t", "execution_date": "e", "try_number": 1,
-                         "levelname": "INFO", "message": m}), o)
-        for o, m in msgs
-    ]
-    events = logs.parse_envelopes(_env(spark, rows))
-    marks = events.groupBy("log_id").agg(
-        F.min(F.when(F.col("message") == "end_of_log", F.col("offset"))).alias("_end")
-    )
-    kept = events.join(marks, "log_id").filter("_end IS NULL OR offset < _end")
-    out = number_within_groups(
-        kept, "log_id", [F.col("offset").asc(), F.col("message").asc()], F.floor(F.col("offset") / 64)
-    ).orderBy("seq")
-    assert [(r["seq"], r["offset"]) for r in out.collect()] == [(1, 3), (2, 20), (3, 100)]
-
-
-def test_numbering_with_a_hot_group_matches_brute_force(spark):
-    rng = random.Random(7)
-    rows = [("hot", rng.randint(0, 500), rng.choice(["x", "y", None])) for _ in range(3000)]
-    rows += [(f"g{i % 40}", rng.randint(0, 50), "z") for i in range(600)]
-    df = spark.createDataFrame(rows, "g string, o int, m string")
-    got = number_within_groups(
-        df, "g", [F.col("o").asc(), F.col("m").asc_nulls_first()], F.floor(F.col("o") / 37)
-    )
-    per_group = {}
-    for r in got.collect():
-        per_group.setdefault(r["g"], []).append((r["seq"], r["o"], r["m"]))
-    for g, items in per_group.items():
-        items.sort()
-        assert [s for s, _, _ in items] == list(range(1, len(items) + 1))
-        keys = [(o, (m is not None, m or "")) for _, o, m in items]
-        assert keys == sorted(keys)
+    fields = {"dag_id": "d", "task_id": "t", "execution_date": "e", "try_number": 1, "levelname": "INFO"}
+    rows = [(T0, json.dumps({**fields, "message": m}), o) for o, m in msgs]
+    out = logs.readback(logs.parse_envelopes(_env(spark, rows)), 64)
+    assert [r["message"] for r in out.orderBy("seq").collect()] == ["c", "b", "a"]
 
 
 def test_top_k_matches_brute_force(spark):

@@ -74,6 +74,7 @@ CASES = [
     (logs.processor_file_health, logs.PROCESSOR_FILE_HEALTH_SQL),
     (logs.log_export_text, logs.LOG_EXPORT_TEXT_SQL),
     (feeds.feed_retry_latency, feeds.FEED_RETRY_LATENCY_SQL),
+    (feeds.feed_block_coverage, feeds.FEED_BLOCK_COVERAGE_SQL),
     (statistics.raw_snapshot_drift, statistics.RAW_SNAPSHOT_DRIFT_SQL),
     (reports.population_regional_share, reports.POPULATION_REGIONAL_SHARE_SQL),
     (logs.late_index_arrivals, logs.LATE_INDEX_ARRIVALS_SQL),
