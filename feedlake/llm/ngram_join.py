@@ -6,8 +6,9 @@ Two documents link when the Jaccard similarity of their sets of five-word shingl
 1. Documents with equal sets are one *class*, spoken for by its smallest ``doc_id``.
 2. All shingles have one fixed order in which widespread ones come last.  If two sets are similar
    enough, the first fifth of each (and a little more) shares a known number of shingles,
-   so only those are compared: a passage that many documents quote brings no pairs.  Of the smaller set
-   of a pair even the first ninth will do.
+   so only those are compared: a passage that many documents quote brings no pairs.  Each of these shingles
+   carries its *reach*, which tells for any two set sizes whether a match on it can still lead to a link, so
+   copies that strayed too far from their original don't meet each other on what they kept of it.
 3. Of the classes that have a shingle in common there, the one with the fewest shingles of its own is the
    likeliest original.  Classes that share enough with it are checked exactly, and those that link
    form *groups* of similar documents.
@@ -90,13 +91,18 @@ def _over_sets(docs: DataFrame, rows: Callable[[ShingleSets, pa.Array], dict], s
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, schema)
 
 
-def _first_part(n: np.ndarray, percent: int, smaller: bool = False) -> np.ndarray:
-    """How many leading shingles of a set of ``n`` to compare with those of a smaller set, or a larger one if ``smaller``.
+def _first_part(n: np.ndarray, percent: int) -> np.ndarray:
+    """How many leading shingles of a set of ``n`` to compare: all but the smallest overlap of a link, plus as many as must be shared."""
+    return n + (n * -percent // 100) + n // _SHARED + 1
 
-    All but the overlap that a link needs: ``percent`` of the larger set, and more of the smaller; plus as many as must be shared.
+
+def _reach(place: np.ndarray, n: np.ndarray, percent: int) -> np.ndarray:
+    """What the shingle at ``place`` of a set of ``n`` allows: a match on it counts only with sets of ``reach / percent`` shingles at most.
+
+    Sets of ``n`` and ``m`` link if they share ``percent * (n + m) / (100 + percent)`` shingles.  A match at
+    ``place`` leaves ``n - place`` of them at most, besides the few matches before it.
     """
-    overlap = -(n * -2 * percent // (100 + percent)) if smaller else -(n * -percent // 100)
-    return n - overlap + n // _SHARED + 1
+    return (100 + percent) * (n - place + n // _SHARED) - percent * n
 
 
 class NgramJoin:
@@ -167,23 +173,24 @@ class NgramJoin:
     def postings(self, classes: DataFrame) -> DataFrame:
         """The first tokens of each class that another class has there too.
 
-        ``doc`` speaks for the class, ``n`` is its set size, ``inner`` tells whether a match with a larger set counts,
+        ``doc`` speaks for the class, ``n`` is its set size, ``reach`` bounds the sets with which a match counts,
         and ``own`` is the share of its shingles, in thousandths, that aren't widespread.
         """
         late = self.spark.sparkContext.broadcast(self.widespread())  # 8 MB at most
         percent = self.percent
 
         def first(sets: ShingleSets, ids: pa.Array) -> dict:
-            at, inner, own = sets.leading(_first_part(sets.sizes, percent), late.value)
+            at, place, own = sets.leading(_first_part(sets.sizes, percent), late.value)
+            n = sets.sizes[sets.texts[at]]
             return {
                 "token": sets.tokens[at].view(np.int64),
                 "doc": ids.take(pa.array(sets.texts[at])),
-                "n": sets.sizes[sets.texts[at]].astype(np.int32),
-                "inner": inner < _first_part(sets.sizes, percent, smaller=True)[sets.texts[at]],
+                "n": n.astype(np.int32),
+                "reach": _reach(place, n, percent),
                 "own": (1000 * own // np.maximum(sets.sizes, 1))[sets.texts[at]].astype(np.int32),
             }
 
-        tokens = _over_sets(self.docs, first, "token long, doc long, n int, inner boolean, own int")
+        tokens = _over_sets(self.docs, first, "token long, doc long, n int, reach long, own int")
         shared = tokens.groupBy("token").agg(F.min("doc").alias("low"), F.max("doc").alias("high")).where("low < high").select("token")
         leaders = classes.where("leader = doc_id").select(F.col("leader").alias("doc")).distinct()
         return self._store(tokens.join(shared, "token", "left_semi").join(leaders, "doc", "left_semi").distinct(), "postings")
@@ -196,6 +203,10 @@ class NgramJoin:
         """Whether two set sizes allow a link."""
         return F.least(a, b) * 100 >= F.greatest(a, b) * self.percent
 
+    def _meet(self, n: str, reach: str, other_n: str, other_reach: str) -> Column:
+        """Whether a match on a shared shingle can lead to a link, by the reach that it has in both sets."""
+        return (F.col(reach) >= F.col(other_n) * self.percent) & (F.col(other_reach) >= F.col(n) * self.percent)
+
     def check(self, pairs: DataFrame, name: str) -> DataFrame:
         """Those of the pairs (``a``, ``b``) that link, by their whole sets."""
         pairs = self._store(pairs, f"{name}_pairs")
@@ -227,10 +238,10 @@ class NgramJoin:
         """Per document ``n_shingles`` and ``component_id``, the smallest document reachable by links."""
         classes = self.classes()
         postings = self.postings(classes)
-        lowest = postings.groupBy("token").agg(F.min(F.struct("own", "doc", "n", "inner")).alias("low"))
+        lowest = postings.groupBy("token").agg(F.min(F.struct("own", "doc", "n", "reach")).alias("low"))
         near = (
             postings.join(lowest, "token").where((F.col("doc") != F.col("low.doc")) & self._alike("n", "low.n"))
-            .where("(low.inner AND low.n <= n) OR (inner AND n <= low.n)")
+            .where(self._meet("n", "reach", "low.n", "low.reach"))
             .groupBy(F.col("doc").alias("a"), F.col("low.doc").alias("b"), "n").agg(F.count(F.lit(1)).alias("shared"))
             .where(F.col("shared") >= self._enough("n")).select("a", "b")
         )
@@ -239,26 +250,26 @@ class NgramJoin:
 
         grouped = self._store(
             postings.join(groups, F.col("doc") == F.col("node"), "left")
-            .select("token", "doc", "n", "inner", F.coalesce("component", "doc").alias("group")),
+            .select("token", "doc", "n", "reach", F.coalesce("component", "doc").alias("group")),
             "grouped",
         )
         matrix = grouped.groupBy("token", "group").agg(
-            F.min(F.when(F.col("inner"), F.col("n"))).alias("smallest"), F.max("n").alias("largest")
+            F.min("n").alias("smallest"), F.max("reach").alias("widest")
         )
         several = matrix.groupBy("token").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("token")
         matrix = self._store(matrix.join(several, "token", "left_semi"), "matrix")
-        asking = grouped.select("token", "doc", "n", "inner", F.col("group").alias("own"))
+        asking = grouped.select("token", "doc", "n", "reach", F.col("group").alias("own"))
         open_groups = (
-            asking.join(matrix, (asking["token"] == matrix["token"]) & (F.col("own") != F.col("group")) & F.expr("smallest <= n OR (inner AND largest >= n)"))
+            asking.join(matrix, (asking["token"] == matrix["token"]) & (F.col("own") != F.col("group")) & self._meet("n", "reach", "smallest", "widest"))
             .groupBy("doc", "n", "group").agg(F.count(F.lit(1)).alias("shared"))
             .where(F.col("shared") >= self._enough("n")).select("doc", "group")
         )
         open_groups = self._store(open_groups, "open_groups")
-        members = grouped.select("token", F.col("doc").alias("member"), F.col("n").alias("member_n"), F.col("inner").alias("member_inner"), "group")
+        members = grouped.select("token", F.col("doc").alias("member"), F.col("n").alias("member_n"), F.col("reach").alias("member_reach"), "group")
         rest = (
             asking.join(open_groups, "doc").join(members, ["token", "group"])
             .where((F.col("doc") > F.col("member")) & self._alike("n", "member_n"))
-            .where("(member_inner AND member_n <= n) OR (inner AND n <= member_n)")
+            .where(self._meet("n", "reach", "member_n", "member_reach"))
             .groupBy("doc", "n", "member").agg(F.count(F.lit(1)).alias("shared"))
             .where(F.col("shared") >= self._enough("n"))
             .select(F.col("doc").alias("a"), F.col("member").alias("b"))
