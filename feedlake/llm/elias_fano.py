@@ -2,8 +2,8 @@
 
 ``n`` keys below ``u`` take about ``2 + log2(u / n)`` bits each: the low bits lie packed side by side,
 the high bits are a bit row with one zero per possible high part and one set bit per key in
-front of it.  A lookup finds its high part's place from sampled zeros and then compares a
-few low parts, so its cost doesn't depend on the number of keys.
+front of it.  A lookup finds the keys with its high part from counts of zeros and then halves their range by
+low parts, so a frequent context with very many successors costs little more than a rare one.
 
 A :class:`Level` is a row of such files, each for a range of keys, with columns of values.  Lookups
 take and return whole arrays.
@@ -19,7 +19,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow.fs as pafs
 
-_EVERY = 64
+#: Zeros are counted up to every so many words of the bit row.
+_EVERY = 8
 
 
 def filesystem(path: str) -> tuple[pafs.FileSystem, str]:
@@ -77,11 +78,12 @@ def encode_keys(keys: np.ndarray) -> dict[str, np.ndarray]:
     ones = high + np.arange(len(keys))
     row = np.zeros(-(-(len(keys) + n_high) // 64) * 64, dtype=np.uint8)
     row[ones] = 1
-    zeros = np.flatnonzero(row == 0)[::_EVERY]
+    row = np.packbits(row, bitorder="little").view("<u8")
+    zeros = np.cumsum(np.append(0, 64 - np.bitwise_count(row[:-1]).astype(np.int64)))[::_EVERY]
     return {
         "shape": np.array([int(first), width, n_high, len(keys)], dtype="<u8"),
         "low": packed,
-        "high": np.packbits(row, bitorder="little").view("<u8"),
+        "high": row,
         "zeros": zeros.astype("<i8"),
     }
 
@@ -98,51 +100,56 @@ def _zero_in(word: np.ndarray, k: np.ndarray) -> np.ndarray:
     return at
 
 
+def _zero_at(ef: dict[str, np.ndarray], k: np.ndarray) -> np.ndarray:
+    """Where the zero number ``k`` of the bit row stands."""
+    block = np.searchsorted(ef["zeros"], k, side="right") - 1
+    k, word = k - ef["zeros"][block], block * _EVERY
+    bits, going = ef["high"][word], np.arange(len(k))
+    while len(going):
+        count = 64 - np.bitwise_count(bits[going]).astype(np.int64)
+        beyond = k[going] >= count
+        going, count = going[beyond], count[beyond]
+        k[going] -= count
+        word[going] += 1
+        bits[going] = ef["high"][word[going]]
+    return (word << 6) + _zero_in(bits, k)
+
+
+def _low_part(ef: dict[str, np.ndarray], index: np.ndarray, width: int) -> np.ndarray:
+    """The low bits of the keys number ``index``."""
+    bit = index * width
+    shift = (bit & 63).astype(np.uint64)
+    value = ef["low"][bit >> 6] >> shift
+    over = np.flatnonzero(shift > np.uint64(64 - width))
+    value[over] |= ef["low"][(bit[over] >> 6) + 1] << (np.uint64(64) - shift[over])
+    return value & np.uint64((1 << width) - 1)
+
+
 def find_keys(ef: dict[str, np.ndarray], keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each key, how many stored ones are smaller, and whether it is stored."""
     first, width, n_high, n = (int(x) for x in ef["shape"])
-    width_ = np.uint64(width)
     keys = keys.astype(np.uint64)
     below = keys < np.uint64(first)
     keys = np.where(below, np.uint64(0), keys - np.uint64(first))
-    high = (keys >> width_).astype(np.int64)
+    high = (keys >> np.uint64(width)).astype(np.int64)
     above = high >= n_high - 1
-    # bit position behind the zero number ``high - 1``: where the keys with this high part begin
-    before = np.where(above, 0, high) - 1
-    asked = np.flatnonzero(before >= 0)
-    begin = np.zeros(len(keys), dtype=np.int64)
-    k = before[asked]
-    at = ef["zeros"][k // _EVERY].astype(np.int64)
-    k = k % _EVERY
-    word = at >> 6
-    bits = ef["high"][word] | ((np.uint64(1) << (at & 63).astype(np.uint64)) - np.uint64(1))
-    going = np.arange(len(asked))
-    while len(going):
-        count = 64 - np.bitwise_count(bits[going]).astype(np.int64)
-        going, count = going[k[going] >= count], count[k[going] >= count]
-        k[going] -= count
-        word[going] += 1
-        bits[going] = ef["high"][word[going]]
-    begin[asked] = (word << 6) + _zero_in(bits, k) + 1
-    index = begin - np.where(above, 0, high)
+    high[above] = 0
     low = keys & np.uint64((1 << width) - 1)
-    found = np.zeros(len(keys), dtype=bool)
-    going = np.flatnonzero(~above & ~below)
-    place = begin
+    # the keys with this high part stand between the zeros number ``high - 1`` and ``high``
+    index, end = np.zeros(len(keys), dtype=np.int64), _zero_at(ef, high) - high
+    later = np.flatnonzero(high)
+    index[later] = _zero_at(ef, high[later] - 1) + 1 - high[later]
+    stop = end.copy()
+    going = np.flatnonzero(~above & ~below & (index < stop))
     while len(going):
-        here = place[going]
-        more = (ef["high"][here >> 6] >> (here & 63).astype(np.uint64)) & np.uint64(1) == 1
-        going = going[more]
-        bit = index[going] * width
-        shift = (bit & 63).astype(np.uint64)
-        value = ef["low"][bit >> 6] >> shift
-        over = shift > np.uint64(64 - width)
-        value = np.where(over, value | (ef["low"][(bit >> 6) + 1] << ((np.uint64(64) - shift) & np.uint64(63))), value)
-        value &= np.uint64((1 << width) - 1)
-        found[going] = value == low[going]
-        going = going[value < low[going]]
-        index[going] += 1
-        place[going] += 1
+        middle = (index[going] + stop[going]) >> 1
+        less = _low_part(ef, middle, width) < low[going]
+        index[going[less]] = middle[less] + 1
+        stop[going[~less]] = middle[~less]
+        going = going[index[going] < stop[going]]
+    found = np.zeros(len(keys), dtype=bool)
+    at = np.flatnonzero(~above & ~below & (index < end))
+    found[at] = _low_part(ef, index[at], width) == low[at]
     return np.where(above, n, np.where(below, 0, index)), found
 
 
@@ -159,8 +166,9 @@ class Level:
         return int(self.base[-1])
 
     def _by_file(self, which: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        for k in np.unique(which).tolist():
-            yield k, np.flatnonzero(which == k)
+        order = np.argsort(which, kind="stable")
+        files, starts = np.unique(which[order], return_index=True)
+        yield from zip(files.tolist(), np.split(order, starts[1:]))
 
     def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The rank of each key over all files, and whether it is stored."""
