@@ -172,12 +172,13 @@ class Level:
 
     def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The rank of each key over all files, and whether it is stored."""
+        keys, back = np.unique(keys, return_inverse=True)  # a text repeats many keys, and neighbours lie close in memory
         index, found = np.zeros(len(keys), dtype=np.int64), np.zeros(len(keys), dtype=bool)
         if self.files:
             for k, rows in self._by_file(np.maximum(np.searchsorted(self.first, keys.astype(np.uint64), side="right") - 1, 0)):
                 at, found[rows] = find_keys(self.files[k], keys[rows])
                 index[rows] = at + self.base[k]
-        return index, found
+        return index[back], found[back]
 
     def value(self, name: str, index: np.ndarray) -> np.ndarray:
         """A value column at some ranks."""

@@ -209,9 +209,10 @@ def test_components_of_a_long_path(spark):
 
 def test_elias_fano_finds_every_key():
     rng = np.random.default_rng(2)
-    for top, n in ((50, 20), (10**6, 5000), (2**63, 5000), (1, 1)):
-        keys = np.unique(rng.integers(0, top, n, dtype=np.uint64))
-        asked = np.concatenate([keys, rng.integers(0, top, 2000, dtype=np.uint64), keys + np.uint64(1)])
+    spread = [rng.integers(0, top, n, dtype=np.uint64) for top, n in ((50, 20), (10**6, 5000), (2**63, 5000), (1, 1))]
+    crowded = np.concatenate([np.arange(20_000, dtype=np.uint64) + np.uint64(7 * 10**9), rng.integers(0, 10**11, 5000, dtype=np.uint64)])
+    for keys in map(np.unique, [*spread, crowded]):
+        asked = np.concatenate([keys, rng.integers(0, 2**63, 2000, dtype=np.uint64), keys + np.uint64(1)])
         rank, found = find_keys(encode_keys(keys), asked)
         assert (found == np.isin(asked, keys)).all() and (rank == np.searchsorted(keys, asked)).all()
 
