@@ -20,6 +20,7 @@ document when references are counted, and each of them is cleaned by its own lin
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -35,6 +36,8 @@ from feedlake.workspace import new_run_dir
 
 #: Repeated keys to a filter shard, about: 0.5 to 1 MB a filter.
 KEYS_PER_SHARD = 250_000
+#: Distinct lines that are looked up in a copy of a shard's filters at a time, about.
+KEYS_PER_LOOKUP = 50_000
 
 _LINES_SCHEMA = "doc_id long, text_key long, line int, key_hi long, key_lo long"
 
@@ -175,10 +178,23 @@ class LineIndex:
         """One row per shard: its cuckoo filters (more than one once the first is full)."""
         return self.spark.read.schema("shard int, filter array<binary>").parquet(self._filters)
 
+    def _lookups(self, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Stored distinct keys in pieces of a shard, and a copy of the shard's filters for each piece.
+
+        A piece stays the same size however many lines are asked for.
+        """
+        pieces = max(1, -(-keys.count() // (KEYS_PER_LOOKUP * self._shards)))
+        return (
+            self._sharded(keys).withColumn("piece", F.pmod(F.xxhash64("key_lo"), F.lit(pieces))),
+            self.filters().withColumn("piece", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(pieces - 1).cast("long")))),
+        )
+
     def drops(self, docs: DataFrame) -> DataFrame:
         """The line numbers that each of ``docs`` loses: repeated keys outside their largest document."""
         lines = keyed_lines(docs, self.min_chars)
-        keys = self._sharded(lines.select("key_hi", "key_lo").distinct())
+        path = f"{self.root}/asked/{uuid.uuid4().hex}"
+        lines.select("key_hi", "key_lo").distinct().write.parquet(path)
+        keys, filters = self._lookups(self.spark.read.schema("key_hi long, key_lo long").parquet(path))
 
         def probe(asked: pd.DataFrame, filters: pd.DataFrame) -> pd.DataFrame:
             hit = np.zeros(len(asked), dtype=bool)
@@ -187,7 +203,7 @@ class LineIndex:
             return asked.loc[hit, ["key_hi", "key_lo"]]
 
         hits = (
-            keys.groupBy("shard").cogroup(self.filters().groupBy("shard"))
+            keys.groupBy("shard", "piece").cogroup(filters.groupBy("shard", "piece"))
             .applyInPandas(probe, "key_hi long, key_lo long")
         )
         counts = self.repeated(self._all_references().join(hits, ["key_hi", "key_lo"], "left_semi"))

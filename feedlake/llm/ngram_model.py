@@ -1,7 +1,7 @@
 """Scoring texts with a trigram model kept as an Elias-Fano trie.
 
 Tokens are words (``[^\\x20\\x09-\\x0D]+``, A-Z in lower case) and one end sign per text.  Counts come from all training
-documents; n-grams of two and three tokens are kept if they occur at least ``MIN_COUNT`` times.
+documents, and every n-gram of two and three tokens that occurs in them is kept.
 
 The trie has a level per n-gram length, each in memory-mapped files (:mod:`feedlake.llm.elias_fano`):
 
@@ -35,7 +35,6 @@ from feedlake.llm.elias_fano import Level, encode_keys, filesystem, write_arrays
 from feedlake.llm.textblocks import SpanHasher, TextBlock, text_blocks
 from feedlake.workspace import new_run_dir
 
-MIN_COUNT = 2
 DISCOUNT = 0.75
 _END = np.uint64(1)
 #: N-grams that a task gathers before it passes on their counts.
@@ -92,7 +91,7 @@ class TrieModel:
         return np.where(known, rank, -1), count
 
     def pairs(self, word: np.ndarray, same: np.ndarray) -> np.ndarray:
-        """Rank of the pair that ends at each token, -1 if it isn't kept; ``same``: token and its forerunner share a text."""
+        """Rank of the pair that ends at each token, -1 if it never occurred; ``same``: token and its forerunner share a text."""
         rank = np.full(len(word), -1, dtype=np.int64)
         at = np.flatnonzero(same & (word[1:] >= 0) & (word[:-1] >= 0)) + 1
         got, known = self.level("pairs").find(word[at - 1] * self.n_words + word[at])
@@ -100,7 +99,7 @@ class TrieModel:
         return rank
 
     def triple_keys(self, word: np.ndarray, pair: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Tokens that end two kept pairs in a row, and their triples' keys."""
+        """Tokens that end two known pairs in a row, and their triples' keys."""
         at = np.flatnonzero((pair[1:] >= 0) & (pair[:-1] >= 0)) + 1
         contexts = self.level("contexts")
         context, _ = contexts.find(word[at - 1])
@@ -191,11 +190,11 @@ class TrieBuilder:
             return model
 
         def pair_keys(tokens: np.ndarray, text: np.ndarray) -> np.ndarray:
-            word, count = model.words(tokens)
-            at = np.flatnonzero((text[1:] == text[:-1]) & (count[1:] >= MIN_COUNT) & (count[:-1] >= MIN_COUNT)) + 1
+            word, _ = model.words(tokens)
+            at = np.flatnonzero(text[1:] == text[:-1]) + 1
             return word[at - 1] * model.n_words + word[at]
 
-        pairs = self._table(_count(self.docs, pair_keys).where(F.col("n") >= MIN_COUNT), "pairs")
+        pairs = self._table(_count(self.docs, pair_keys), "pairs")
         context_counts = lambda word: model.level("words").value("n", word)
         self._level(pairs, "pairs", lambda rows: {
             "share": to_byte((rows["n"] - DISCOUNT) / context_counts(rows["key"] // model.n_words)),
@@ -213,7 +212,7 @@ class TrieBuilder:
             word, _ = with_contexts.words(tokens)
             return with_contexts.triple_keys(word, with_contexts.pairs(word, text[1:] == text[:-1]))[1]
 
-        triples = self._table(_count(self.docs, triple_keys).where(F.col("n") >= MIN_COUNT), "triples")
+        triples = self._table(_count(self.docs, triple_keys), "triples")
         pair_counts = lambda pair: with_contexts.level("pairs").value("n", pair)
         self._level(triples, "triples", lambda rows: {
             "share": to_byte((rows["n"] - DISCOUNT) / pair_counts(rows["key"] // model.n_words)),

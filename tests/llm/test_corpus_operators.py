@@ -87,6 +87,18 @@ def test_line_dedup_matches_counting_lines(spark, docs, rows, empty):
     assert line_dedup.dedup_lines(spark, empty).count() == 0
 
 
+def test_line_lookups_stay_small_however_many_lines_are_asked(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "KEYS_PER_LOOKUP", 100)
+    shared = "a made-up line that all texts share"
+    docs = spark.createDataFrame([(i, f"a made-up line that stands alone: {i}\n{shared}") for i in range(2000)], "doc_id long, text string")
+    index = line_dedup.LineIndex(spark, new_run_dir(spark, "test_lines"))
+    index.insert(docs)
+    keys, filters = index._lookups(line_dedup.keyed_lines(docs, 20).select("key_hi", "key_lo").distinct())
+    sizes = [r["count"] for r in keys.groupBy("shard", "piece").count().collect()]
+    assert sum(sizes) == 2001 and max(sizes) < 200 and filters.count() == len(sizes)
+    assert {r.doc_id: r.line_dedup.n_dropped for r in index.clean(docs).collect()} == {i: int(i < 1999) for i in range(2000)}
+
+
 def test_deleting_documents_reverses_line_dedup(spark, docs):
     index = line_dedup.LineIndex(spark, new_run_dir(spark, "test_lines"))
     line = "a made-up line that returns when others leave"
