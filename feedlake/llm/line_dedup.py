@@ -94,11 +94,16 @@ class LineIndex:
         self._append(lines.select("key_hi", "key_lo", "doc_id").distinct().withColumn("change", F.lit(1)))
 
     def delete(self, ids: DataFrame) -> None:
-        """Take the documents in the column ``doc_id`` of ``ids`` out of all counts."""
+        """Take the documents in the column ``doc_id`` of ``ids`` out of all counts.
+
+        Which of several filters holds a key can't be told for sure, so once a shard has more than one, all
+        filters are built anew from the exact counts.
+        """
         gone = ids.select(F.col("doc_id").cast("long").alias("_gone")).distinct()
         held = self._held(self._all_references())
         self._append(
-            held.join(gone, held["doc_id"].eqNullSafe(gone["_gone"]), "left_semi").withColumn("change", F.lit(-1))
+            held.join(gone, held["doc_id"].eqNullSafe(gone["_gone"]), "left_semi").withColumn("change", F.lit(-1)),
+            rebuild=not self.filters().where(F.size("filter") > 1).isEmpty(),
         )
 
     def _all_references(self) -> DataFrame:
@@ -121,11 +126,11 @@ class LineIndex:
             .where(F.col("n_docs") >= self.min_docs)
         )
 
-    def _append(self, changes: DataFrame) -> None:
+    def _append(self, changes: DataFrame, rebuild: bool = False) -> None:
         path = f"{self.root}/references/{len(self._references):06d}"
         changes.write.parquet(path)
         before, self._references = self._references, [*self._references, path]
-        if before:
+        if before and not rebuild:
             self._update_filters(path, before)
         else:
             self._build_filters()
@@ -265,15 +270,13 @@ def _stacked(stack: list[bytes], keys: np.ndarray) -> list[bytes]:
 
 
 def _without(stack: list[bytes], keys: np.ndarray) -> list[bytes]:
-    """Delete keys, each from the first filter of the stack that holds it."""
-    out = []
-    for data in stack:
-        one = CuckooFilter.from_bytes(data)
-        held = one.contains(keys) if len(keys) else np.zeros(0, dtype=bool)
-        one.delete(keys[held])
-        keys = keys[~held]
-        out.append(one.to_bytes())
-    return out
+    """Delete keys from the only filter of a stack; without keys, a stack of any size stays as it is."""
+    if not len(keys):
+        return stack
+    (data,) = stack
+    one = CuckooFilter.from_bytes(data)
+    one.delete(keys)
+    return [one.to_bytes()]
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, min_docs: int = 3, min_chars: int = 20) -> DataFrame:

@@ -111,6 +111,19 @@ def test_deleting_documents_reverses_line_dedup(spark, docs):
     assert index.drops(more).count() == 0
 
 
+def test_deleting_from_stacked_filters_loses_no_other_line(spark):
+    numbered = lambda ids, lines: spark.createDataFrame(
+        [(i, "\n".join(f"a made-up line with the number {n}" for n in lines)) for i in ids], "doc_id long, text string"
+    )
+    index = line_dedup.LineIndex(spark, new_run_dir(spark, "test_lines"))
+    index.insert(numbered(range(3), range(100)))
+    index.insert(numbered(range(10, 13), range(100, 600)))
+    assert index.filters().where("size(filter) > 1").count() == 1
+    index.delete(spark.range(10, 13).toDF("doc_id"))
+    assert index.filters().where("size(filter) > 1").isEmpty()
+    assert index.drops(numbered([1], range(600))).selectExpr("size(lines)").first()[0] == 100
+
+
 def test_histogram_sort_balances_bytes_and_numbers_slots(spark, docs, rows, empty):
     hot = spark.createDataFrame([(1000 + i, "a made-up text that a third of all rows share") for i in range(3000)], "doc_id long, text string")
     varied = spark.createDataFrame([(5000 + i, f"text {i} " * (i % 7)) for i in range(6000)], "doc_id long, text string")
