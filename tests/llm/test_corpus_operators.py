@@ -253,6 +253,23 @@ def test_trigram_scores(spark, docs, rows, empty):
         base = sum(np.log10((counts[w] + 0.5) / (total + 0.5 * (len(counts) + 1))) for w in ws)
         assert (got[i].n_tokens, got[i].n_known) == (len(ws), len(ws)) and got[i].base_score == pytest.approx(base)
     assert sum(s.score for s in got.values()) > sum(s.base_score for s in got.values())
+    pairs, triples = (collections.Counter(run for ws in tokens.values() for run in zip(*([None, *ws][k:] for k in range(n)))) for n in (2, 3))
+    follow = {n: collections.defaultdict(list) for n in (1, 2)}
+    for n, runs in ((1, pairs), (2, triples)):
+        for run, count in runs.items():
+            follow[n][run[:-1]].append(count - ngram_model.DISCOUNT)
+    share = lambda x: ngram_model._SHARES[ngram_model.to_byte(np.array([x]))[0]]
+    for i, ws in tokens.items():
+        score, ws = 0, [None, *ws]
+        for k in range(1, len(ws)):
+            chance = (counts[ws[k]] + 0.5) / (total + 0.5 * (len(counts) + 1))
+            for n, runs, before in ((1, pairs, counts), (2, triples, pairs)):
+                if k >= n:
+                    context = tuple(ws[k - n : k])
+                    held = before[context if n > 1 else context[0]]
+                    chance = chance * share(1 - sum(follow[n][context]) / held) + share((runs[(*context, ws[k])] - ngram_model.DISCOUNT) / held)
+            score += np.log10(chance)
+        assert got[i].score == pytest.approx(score, rel=1e-3)
     nothing = ngram_model.TrieBuilder(empty, new_run_dir(spark, "test_trie")).build()
     assert docs.select(ngram_model.ngram_scores(nothing)["n_known"].alias("n")).agg(F.sum("n")).first()[0] == 0
 
