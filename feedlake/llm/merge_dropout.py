@@ -1,14 +1,13 @@
 """Varied but reproducible segmentation with a BPE SentencePiece model, decoded without loss.
 
 BPE builds a word's pieces by merging neighbours, best-scored merge first.  Here every word
-has an agenda of possible merges, and a keyed hash of (seed, word, variant, place, merged piece)
-strikes out a share ``dropout`` of them for good.  The same seed gives the same pieces on
-every run and cluster; another seed, or another of the ``variants`` that a word's
-occurrences are spread over, gives other ones.  With ``dropout`` 0 the pieces are the model's
-own.
+has an agenda of possible merges, and a keyed hash of (seed, text, the word's number in it, word, place,
+merged piece) strikes out a share ``dropout`` of them for good.  So every occurrence of a word draws
+its own merges, while the same seed gives the same text the same pieces on every run and
+cluster.  With ``dropout`` 0 the pieces are the model's own, and equal words are worked on once.
 
-All distinct words of a block are worked on at once with numpy: each turn takes the best
-remaining merge of every word.
+All words of a block are worked on at once with numpy: each turn takes the best remaining
+merge of every word.
 
 Characters that the model lacks become byte pieces, and so does a literal ``▁`` (the model's
 sign for a space), so :meth:`PieceModel.decode` restores every text exactly.  Defined results: a
@@ -119,7 +118,7 @@ class PieceModel:
         order = np.argsort(word, kind="stable")
         return ids[order], word[order]
 
-    def encode(self, block: TextBlock, seed: int, dropout: float, variants: int) -> list[np.ndarray]:
+    def encode(self, block: TextBlock, seed: int, dropout: float) -> list[np.ndarray]:
         """The piece ids of each text."""
         filled = np.flatnonzero(np.diff(block.offsets))
         if not len(filled):
@@ -134,10 +133,11 @@ class PieceModel:
         ends = np.append(starts[1:], len(data))
         words = self.hash(data, starts, ends)
         keys = words
-        if dropout and variants > 1:
+        if dropout:
             text = np.searchsorted(offsets, starts, side="right") - 1
             within = np.arange(len(starts)) - np.searchsorted(text, text)
-            keys = mix(words + mix(within.astype(np.uint64)) % np.uint64(variants))
+            texts = self.hash(data, offsets[:-1], offsets[1:])
+            keys = mix(words + mix(texts[text] + within.astype(np.uint64)))
         keys = mix(keys + np.uint64(seed))
         keys, first, which = np.unique(keys, return_index=True, return_inverse=True)
         sizes = (ends - starts)[first]
@@ -179,7 +179,7 @@ def piece_model(path: str) -> PieceModel:
     return _models[path]
 
 
-def encode_pieces(model_path: str, seed: int = 0, dropout: float = 0.1, variants: int = 4, text: str = "text") -> Column:
+def encode_pieces(model_path: str, seed: int = 0, dropout: float = 0.1, text: str = "text") -> Column:
     """A struct of a text's ``pieces`` and whether they decode to the very same text (``lossless``).
 
     ``model_path`` must be readable on every executor.
@@ -191,7 +191,7 @@ def encode_pieces(model_path: str, seed: int = 0, dropout: float = 0.1, variants
         pieces: list[np.ndarray] = []
         same: list[bool] = []
         for _, block in text_blocks(texts):
-            got = model.encode(block, seed, dropout, variants)
+            got = model.encode(block, seed, dropout)
             raw = block.data.tobytes()
             same += [
                 model.decode(ids) == raw[a:b]

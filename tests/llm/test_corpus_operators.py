@@ -174,7 +174,7 @@ def test_merge_dropout_is_lossless_varied_and_exact_without_dropout(spark, docs,
     model = merge_dropout.piece_model(path)
     texts = [t for _, t, *_ in rows if t and len(t) < 5000] + ["aaaa  aaa", " 日本 é\x00\n😀"]
     for first, block in text_blocks(pa.array(texts)):
-        for i, ids in enumerate(model.encode(block, 0, 0.0, 1), first):
+        for i, ids in enumerate(model.encode(block, 0, 0.0), first):
             assert ids.tolist() == plain.encode(texts[i])
     one, again, other = (
         {r.doc_id: r.e for r in docs.select("doc_id", merge_dropout.encode_pieces(path, seed, 0.2).alias("e")).collect()} for seed in (1, 1, 2)
@@ -184,6 +184,17 @@ def test_merge_dropout_is_lossless_varied_and_exact_without_dropout(spark, docs,
     assert empty.select(merge_dropout.encode_pieces(path)).count() == 0
 
 
+def test_every_occurrence_of_a_word_draws_its_own_merges():
+    model = merge_dropout.piece_model(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    texts = [f"{' '.join(['international'] * 300)} {i}" for i in range(2)]
+    ((_, block),) = text_blocks(pa.array(texts))
+    drawn = []
+    for ids in model.encode(block, 0, 0.2):
+        begins = np.flatnonzero(model.piece_bytes[model.piece_starts[ids]] == 32)
+        drawn.append([tuple(word.tolist()) for word in np.split(ids, begins[1:])][:300])
+    assert drawn[0] != drawn[1] and all(len(set(words)) > 20 for words in drawn)
+
+
 def test_contamination_matches_scanning_every_window(spark, docs, rows, empty):
     words = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (t or "").translate(FOLD))
     long = max((t for _, t, *_ in rows[:40]), key=len)
