@@ -16,6 +16,9 @@ Two documents link when the Jaccard similarity of their sets of five-word shingl
    are one row.  A class's overlap with another group's union bounds its overlap with every member;
    only groups that reach the bound are opened, and their members checked exactly.
 
+Members of one group are connected already and aren't compared with each other, so the result tells which
+documents belong together, but not how many links each of them has.
+
 Words are runs of ``[^\\x20\\x09-\\x0D]`` with A-Z in lower case.  A text with fewer than five is one
 shingle.  Defined results: NULL, empty and wordless texts have no shingles and no links; rows
 that share a ``doc_id`` are one document, linked with all that any of its texts links with; a NULL
