@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -30,15 +31,24 @@ _WIDE_SPACE = re.compile(rb"\xc2[\x85\xa0]|\xe1\x9a\x80|\xe2\x80|\xe2\x81\x9f|\x
 
 
 class CachedEncoder:
-    """A tokenizer file with a cache of encoded parts."""
+    """A tokenizer file with a cache of encoded parts.
 
-    def __init__(self, path: str):
+    A special token's string inside a text (``<|endoftext|>``) becomes that token, as the
+    tokenizers library does by default; with ``plain_specials`` it is ordinary text.
+    """
+
+    def __init__(self, path: str, plain_specials: bool = False):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-        self.vocab_size = self.tokenizer.get_vocab_size()
+        self.tokenizer.encode_special_tokens = plain_specials
+        whole = [t.content for t in self.tokenizer.get_added_tokens_decoder().values() if not (plain_specials and t.special)]
+        self.whole = re.compile(b"|".join(re.escape(t.encode()) for t in whole)) if whole else None
+        self._start_cache(self.tokenizer.get_vocab_size())
+
+    def _start_cache(self, vocab_size: int) -> None:
+        self.vocab_size = vocab_size
         self.cache: dict[bytes, bytes] = {}
         self.hash = SpanHasher(5)
 
@@ -62,11 +72,22 @@ class CachedEncoder:
         start[block.offsets] = True
         return np.flatnonzero(start[:-1])
 
+    def _keep_whole(self, block: TextBlock, starts: np.ndarray) -> np.ndarray:
+        """Without the part starts inside texts that hold an added token, which no cut may split."""
+        found = [m.start() for m in self.whole.finditer(block.data.tobytes())] if self.whole else []
+        if not found:
+            return starts
+        held = np.isin(block.text_of(starts), block.text_of(np.array(found)))
+        return starts[~held | np.isin(starts, block.offsets)]
+
+    def _encode_parts(self, parts: list[str]) -> Iterator[list[int]]:
+        return (got.ids for got in self.tokenizer.encode_batch_fast(parts, add_special_tokens=False))
+
     def encode(self, block: TextBlock) -> list[np.ndarray]:
         """The ids of each text."""
         if not len(block.data):
             return [np.zeros(0, dtype="<u4")] * block.n_texts
-        starts = self.part_starts(block)
+        starts = self._keep_whole(block, self.part_starts(block))
         ends = np.append(starts[1:], len(block.data))
         _, first, which = np.unique(self.hash(block.data, starts, ends), return_index=True, return_inverse=True)
         raw = block.data.tobytes()
@@ -75,8 +96,8 @@ class CachedEncoder:
             self.cache.clear()
         known = {part: self.cache[part] for part in parts if part in self.cache}
         new = [part for part in parts if part not in known]
-        for part, got in zip(new, self.tokenizer.encode_batch_fast([p.decode() for p in new], add_special_tokens=False)):
-            known[part] = ids = np.array(got.ids, dtype="<u4").tobytes()
+        for part, got in zip(new, self._encode_parts([p.decode() for p in new])):
+            known[part] = ids = np.array(got, dtype="<u4").tobytes()
             if len(part) <= _LONGEST_CACHED:
                 self.cache[part] = ids
         table = [known[part] for part in parts]
@@ -94,11 +115,12 @@ class CachedEncoder:
             yield from enumerate(self.encode(block), first)
 
 
-_encoders: dict[str, CachedEncoder] = {}
+_encoders: dict[tuple[str, bool], CachedEncoder] = {}
 
 
-def encoder(path: str) -> CachedEncoder:
+def encoder(path: str, plain_specials: bool = False) -> CachedEncoder:
     """This process's encoder for a tokenizer file; its cache lasts from task to task."""
-    if path not in _encoders:
-        _encoders[path] = CachedEncoder(path)
-    return _encoders[path]
+    key = path, plain_specials
+    if key not in _encoders:
+        _encoders[key] = CachedEncoder(path, plain_specials)
+    return _encoders[key]

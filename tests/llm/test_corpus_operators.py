@@ -150,7 +150,6 @@ def test_token_files_hold_the_tokenizers_ids(spark, docs, rows, empty):
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     plain = Tokenizer.from_file(path)
-    plain.encode_special_tokens = True
     extra = spark.createDataFrame([(500, "don't  stop  now <|endoftext|> I'll\r\n 　x 12ab ×"), (None, "no id")], "doc_id long, text string")
     root = new_run_dir(spark, "test_ids")
     token_files.write_packed(docs.select("doc_id", "text").union(extra), root, path, end_id=0)
