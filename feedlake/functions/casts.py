@@ -45,8 +45,14 @@ def decimal_float(c: Column | str) -> Column:
 
 
 def widen_float(c: Column | str) -> Column:
-    """32-bit float to double through its decimal text, so 33.97f gives 33.97, not 33.970001."""
-    return as_col(c).cast("string").try_cast("double")
+    """32-bit float to double through its shortest decimal text, so 33.97f gives 33.97 and 53481328f gives 53481330.
+
+    The text has the fewest digits that cast back to the same float, whatever the Java version writes.
+    """
+    c = as_col(c)
+    texts = [F.format_string(f"%.{digits - 1}e", c.cast("double")) for digits in (6, 7, 8)]  # 6 always survive, 9 always do
+    shortest = F.coalesce(*[F.when(text.try_cast("float") == c, text) for text in texts], c.cast("string"))
+    return F.when(c.isNotNull(), shortest.try_cast("double"))
 
 
 def round_half_away_to_int(c: Column | str) -> Column:

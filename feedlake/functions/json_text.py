@@ -1,13 +1,13 @@
 """JSON text checks and field extraction, done JVM-side.
 
 Whether a text is one complete JSON value is asked of two wrapped forms: ``'[' || text || ']'``
-must be an array of one element, and ``'{"v":' || text || '}'`` an object with the one key
-``v``.  A cut-off text fails both, and whatever follows a complete value fails at least one.
-Neither check looks at what the value holds, so repeated keys and very long
+must be an array of one element to a strict reader, and ``'{"v":' || text || '}'`` an object with
+the one key ``v``.  A cut-off text fails both, and whatever follows a complete value fails at
+least one.  Neither check looks at what the value holds, so repeated keys and very long
 strings are no obstacle.
 
-Known limit: a JSON number read as text comes back in canonical form (``12.50`` gives
-``'12.5'``).
+Spark's JSON reader turns a number into its canonical text (``12.50`` into ``12.5``).  Where the exact
+text counts, :func:`quote_numbers` makes strings of all bare numbers first.
 """
 
 from __future__ import annotations
@@ -21,16 +21,29 @@ from feedlake.functions.columns import as_col
 
 #: Reader options that lift the length limit on single strings.
 ANY_LENGTH = {"maxStringLen": str(2**31 - 1)}
+#: Reader options for JSON without extensions such as single quotes and NaN.
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", **ANY_LENGTH}
+
+# From the end of the last match: anything but strings and numbers, and whole strings; then a number.
+_NEXT_NUMBER = r'\G((?:[^"0-9-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(-?[0-9][0-9.eE+-]*+)'
 
 
 def is_one_json_value(text: Column | str) -> Column:
     """True when the text is one complete JSON value, with white space around it allowed; never NULL."""
     text = as_col(text)
-    elements = F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
+    elements = F.size(F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", STRICT))
     keys = F.json_object_keys(F.concat(F.lit('{"v":'), text, F.lit("}")))
     return F.coalesce((elements == 1) & (keys == F.array(F.lit("v"))), F.lit(False))
 
 
+def quote_numbers(text: Column | str) -> Column:
+    """JSON text with every bare number made a string of the same characters; strings are left alone.
+
+    Only for text that is known to be JSON: ``007`` would become valid.
+    """
+    return F.regexp_replace(as_col(text), _NEXT_NUMBER, '$1"$2"')
+
+
 def with_json_shape(df: DataFrame, text: str, name: str = "_shape") -> DataFrame:
     """Add ``name``: whether column ``text`` is one JSON value (``complete``) and its ``size`` if it is an array.
 
@@ -49,18 +62,16 @@ def starts_with_char(text: Column | str, ch: str) -> Column:
     return as_col(text).rlike("^\\s*\\" + ch)
 
 
-def json_array_elements(text: Column | str) -> Column:
-    """The elements of a JSON array, each as JSON text (a string element as its value)."""
-    return F.from_json(as_col(text), "array<string>", ANY_LENGTH)
-
-
-def json_fields(element: Column | str, keys: Iterable[str]) -> Column:
-    """Top-level fields of a JSON object as a struct of texts.
+def json_records(text: Column | str, keys: Iterable[str]) -> Column:
+    """The objects of a JSON array as structs of the texts of their fields ``keys``.
 
-    A string is returned unchanged (escapes decoded), a number or boolean as its
-    JSON text, a nested value as its JSON text; a missing key or JSON null gives NULL.
+    A string is returned unchanged (escapes decoded) and a number or boolean as it is written; a
+    missing key or JSON null gives NULL, as does every field of an element that is no object.
+    A nested value comes back as JSON text with its numbers quoted.
     """
-    return F.from_json(as_col(element), ", ".join(f"`{key}` string" for key in keys), ANY_LENGTH)
+    schema = ", ".join(f"`{key}` string" for key in keys)
+    elements = F.from_json(quote_numbers(text), "array<string>", ANY_LENGTH)
+    return F.transform(elements, lambda element: F.from_json(element, schema, ANY_LENGTH))
 
 
 def response_verdict(status: Column | str, body: Column | str, shape: Column | str) -> tuple[Column, Column]:

@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from feedlake.functions.json_text import (
-    ANY_LENGTH,
+    STRICT,
     is_one_json_value,
+    quote_numbers,
     starts_with_char,
 )
 from feedlake.functions.labels import composite_key
@@ -59,13 +60,13 @@ def _offset_long(text: Column) -> Column:
 _LINE_SCHEMA = (
     "struct<" + ",".join(f"{k}:string" for k in (*EVENT_FIELDS, "message")) + ",_corrupt:string>"
 )
-_STRICT_JSON = {
-    "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": "_corrupt",
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    **ANY_LENGTH,
-}
+_STRICT_JSON = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt", **STRICT}
+
+
+def _field(line: Column, parsed: Column, name: str) -> Column:
+    """A field as text, numbers as written; a nested value is read again, from the line as it came."""
+    nested = parsed[name].startswith("{") | parsed[name].startswith("[")
+    return F.when(nested, F.from_json(line, _LINE_SCHEMA, _STRICT_JSON)[name]).otherwise(parsed[name])
 
 
 def parse_envelopes(envelopes: DataFrame, keep_source: bool = False) -> DataFrame:
@@ -91,20 +92,20 @@ def parse_envelopes(envelopes: DataFrame, keep_source: bool = False) -> DataFram
         F.explode(
             F.array(
                 F.struct(
-                    F.from_json(outer, _LINE_SCHEMA, _STRICT_JSON).alias("j"),
-                    is_one_json_value(outer).alias("complete"),
+                    F.from_json(quote_numbers(outer), _LINE_SCHEMA, _STRICT_JSON).alias("j"),
+                    F.when(starts_with_char(outer, "{"), is_one_json_value(outer)).alias("complete"),
                 )
             )
         ).alias("_p"),
     )
     j = F.col("_p.j")
     obj = F.coalesce(
-        j.isNotNull() & j["_corrupt"].isNull() & F.col("_p.complete") & starts_with_char(outer, "{"),
+        j.isNotNull() & j["_corrupt"].isNull() & F.col("_p.complete"),
         F.lit(False),
     )
     flags = staged.select("*", obj.alias("_obj"))
     is_obj = F.col("_obj")
-    inner = j["message"]
+    inner = _field(outer, j, "message")
     message = (
         F.when(is_obj & inner.isNotNull(), inner)
         .when(is_obj & F.array_contains(F.json_object_keys(outer), "message"), F.lit(None).cast("string"))
@@ -116,7 +117,7 @@ def parse_envelopes(envelopes: DataFrame, keep_source: bool = False) -> DataFram
         _offset_long(F.col("log.offset")).alias("offset"),
         (~is_obj).alias("parse_failed"),
         message.alias("message"),
-        *[F.when(is_obj, j[k]).alias(k) for k in EVENT_FIELDS],
+        *[F.when(is_obj, _field(outer, j, k)).alias(k) for k in EVENT_FIELDS],
     ]
     if keep_source:
         other = F.coalesce(is_one_json_value(outer), F.lit(False))

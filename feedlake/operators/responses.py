@@ -14,8 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlake.functions.json_text import (
-    json_array_elements,
-    json_fields,
+    json_records,
     response_verdict,
     with_json_shape,
 )
@@ -95,15 +94,15 @@ def accepted_response_ids(outcomes: DataFrame, status: DataFrame) -> DataFrame:
 def explode_records(responses: DataFrame) -> DataFrame:
     """One row per array element of each body, with the raw fields as text.
 
-    A string field is kept exactly, a number becomes its
-    JSON text, and a missing key or JSON null gives NULL.  Other keys are dropped.
+    A string field is kept exactly, a number as it is written, and a missing key or
+    JSON null gives NULL.  Other keys are dropped.
     """
     elements = responses.select(
         "run_month",
         "dataset",
         "response_id",
-        F.explode(json_array_elements("body")).alias("el"),
-    ).withColumn("_fields", json_fields("el", RAW_FIELDS))
+        F.explode(json_records("body", RAW_FIELDS)).alias("_fields"),
+    )
     return elements.select(
         "run_month",
         "dataset",

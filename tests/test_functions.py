@@ -1,10 +1,15 @@
 """Cast, recode, key and JSON-verdict rules on hand-worked cases."""
 
+import json
+
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from feedlake.functions.casts import widen_float
+from feedlake.functions.json_text import json_records, with_json_shape
 from feedlake.functions import (
     composite_key,
     decimal_float,
@@ -142,6 +147,11 @@ VERDICT_CASES = [
     (200, "", "not_json", None),
     (200, None, "not_json", None),
     (200, "null", "not_array", None),
+    (200, "['a']", "not_json", None),
+    (200, "[{'DT':'7'}]", "not_json", None),
+    (200, "[NaN]", "not_json", None),
+    (200, "[007]", "not_json", None),
+    (200, '[{"DT":1.50e3,"DT":"it\'s"}]', "ok", 1),
     (204, "[]", "bad_status", None),
     (404, "[]", "bad_status", None),
     (500, '[{"DT":"1"}]', "bad_status", None),
@@ -153,12 +163,36 @@ def test_response_verdicts(spark):
     df = spark.createDataFrame(
         [(i, s, b) for i, (s, b, _, _) in enumerate(VERDICT_CASES)], "i int, status int, body string"
     )
-    verdict, n = response_verdict("status", "body")
-    got = {r["i"]: (r["v"], r["n"]) for r in df.select("i", verdict.alias("v"), n.alias("n")).collect()}
+    verdict, n = response_verdict("status", "body", "_shape")
+    got = {r["i"]: (r["v"], r["n"]) for r in with_json_shape(df, "body").select("i", verdict.alias("v"), n.alias("n")).collect()}
     for i, (_, body, want_v, want_n) in enumerate(VERDICT_CASES):
         assert got[i] == (want_v, want_n), body
 
 
+def test_floats_widen_at_their_shortest_text(spark):
+    rng = np.random.default_rng(6)
+    values = [53481328.0, 2.5, 0.72, -0.0, 1e-3, 3.4e38, 1.17549435e-38, 16777216.0, *(10 ** rng.uniform(-30, 30, 500))]
+    floats = [np.float32(v) for v in values]
+    df = spark.createDataFrame([(i, float(v)) for i, v in enumerate(floats)], "i int, v double")
+    got = {r.i: r.w for r in df.select("i", widen_float(F.col("v").cast("float")).alias("w")).collect()}
+    assert [got[i] for i in range(len(floats))] == [float(str(v)) for v in floats]
+    assert df.select(round_half_away_to_int(F.col("v").cast("float"))).first()[0] == 53481330
+
+
+NUMBERS = ["12.50", "1e3", "-0.0", "1234567890123456789012345678901", "7"]
+
+
+def test_numbers_keep_their_text(spark):
+    long_text = 'a "1" \\\\ 2, ' * 20_000
+    rows = [{"DT": f"<{n}>", "UNIT_NM": long_text, "C1_NM": "3"} for n in NUMBERS]
+    body = json.dumps(rows, ensure_ascii=False)
+    for n in NUMBERS:
+        body = body.replace(f'"<{n}>"', n)
+    df = spark.createDataFrame([(body + " ",)], "body string")
+    got = df.select(F.explode(json_records("body", ["DT", "UNIT_NM", "C1_NM", "TBL_NM"])).alias("r")).select("r.*").collect()
+    assert [tuple(r) for r in got] == [(n, long_text, "3", None) for n in NUMBERS]
+
+
 def test_period_arithmetic_does_not_overflow(spark):
     from feedlake.operators.merge import series_period_gaps
     from feedlake.operators.reports import linear_forecast, marriage_age_by_sex, year_over_year
