@@ -50,7 +50,7 @@ def widen_float(c: Column | str) -> Column:
     The text has the fewest digits that cast back to the same float, whatever the Java version writes.
     """
     c = as_col(c)
-    texts = [F.format_string(f"%.{digits - 1}e", c.cast("double")) for digits in (6, 7, 8)]  # 6 always survive, 9 always do
+    texts = [F.format_string(f"%.{digits - 1}e", c.cast("double")) for digits in (6, 7, 8)]  # 9 always survive
     shortest = F.coalesce(*[F.when(text.try_cast("float") == c, text) for text in texts], c.cast("string"))
     return F.when(c.isNotNull(), shortest.try_cast("double"))
 

@@ -13,7 +13,11 @@ from feedlake.jobs.sql_fragments import (
     CURATED_MARRIAGE_CTE,
     CURATED_POPULATION_CTE,
 )
-from feedlake.plans import loads, refresh, transform
+from feedlake.functions.periods import default_run_months
+from feedlake.jobs.feeds import FEED_HEALTH_REPORT_SQL, LAND_RAW_SNAPSHOTS_SQL
+from feedlake.operators.datasets import SPECS
+from feedlake.plans import history, loads, refresh, transform
+from feedlake.plans.bucket import transform_bucket as transform_objects
 from feedlake.sources.tables import read_table
 from feedlake.workspace import new_run_dir
 
@@ -51,6 +55,18 @@ def monthly_refresh(spark: SparkSession, data_dir: str, run_month: str = "2024-1
     )
 
 
+def refresh_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every run month in order from fetched responses into lasting keyed tables."""
+    responses = read_table(spark, data_dir, "feed_responses")
+    return history.refresh_history(spark, responses, new_run_dir(spark, "refresh_history"))
+
+
+def transform_bucket(spark: SparkSession, bucket: str, dataset: str | None = None, run_month: str | None = None) -> DataFrame:
+    """Curate the raw snapshots of an existing bucket where they lie: all, or those of one dataset or run month."""
+    datasets = [dataset] if dataset else list(SPECS)
+    return transform_objects(spark, bucket, datasets, [run_month] if run_month else default_run_months())
+
+
 # --- reference SQL ------------------------------------------------------------
 
 _KEYED_CTE = f"""
@@ -93,3 +109,21 @@ SELECT b.dataset, b.run_month, b.rows,
        coalesce(b.verdict, 'appended') AS verdict
 FROM b LEFT JOIN n USING (dataset, run_month)
 """
+
+REFRESH_HISTORY_SQL = f"""
+WITH raw_observations AS (SELECT * FROM ({LAND_RAW_SNAPSHOTS_SQL})), {_KEYED_CTE.strip()},
+arrivals AS (SELECT *, date IS NULL OR gender IS NULL OR row_key IS NULL OR conv AS faulty FROM keyed),
+firsts AS (
+  SELECT dataset, run_month, count(*) AS n FROM (
+    SELECT dataset, row_key, min(run_month) AS run_month FROM arrivals WHERE NOT faulty GROUP BY dataset, row_key
+  ) GROUP BY dataset, run_month
+), landed AS (
+  SELECT dataset, run_month, count(*) AS n, count(*) FILTER (WHERE faulty) AS faulty FROM arrivals GROUP BY dataset, run_month
+), months AS (
+  SELECT h.run_month, h.dataset, CASE WHEN h.landed THEN 'loaded' ELSE 'not_landed' END AS outcome,
+         coalesce(l.n, 0) AS landed_rows, coalesce(f.n, 0) AS appended,
+         coalesce(l.n - l.faulty, 0) - coalesce(f.n, 0) AS skipped, coalesce(l.faulty, 0) AS quarantined
+  FROM ({FEED_HEALTH_REPORT_SQL}) h LEFT JOIN landed l USING (run_month, dataset) LEFT JOIN firsts f USING (run_month, dataset)
+)
+SELECT *, CAST(sum(appended) OVER (PARTITION BY dataset ORDER BY run_month) AS BIGINT) AS table_rows FROM months
+"""

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from feedlake.operators import logs, sessions
 from feedlake.operators.ordering import top_k_per_group
 from feedlake.schemas import LOG_EVENT_COLUMNS
+from feedlake.sources.line_files import write_line_files
 from feedlake.sources.tables import read_table, table_path
 from feedlake.streaming import log_stream
 from feedlake.workspace import new_run_dir
@@ -108,6 +109,11 @@ def approx_distinct_attempts_daily(spark: SparkSession, data_dir: str) -> DataFr
     return logs.distinct_attempts_daily(_indexed(spark, data_dir))
 
 
+def log_file_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches of each task log file that no shipped line accounts for."""
+    return logs.file_gaps(_envelopes(spark, data_dir))
+
+
 # --- attempts ---------------------------------------------------------------
 
 
@@ -121,6 +127,11 @@ def log_missing_end_marks(spark: SparkSession, data_dir: str) -> DataFrame:
     return logs.missing_end_marks(_events(spark, data_dir))
 
 
+def dag_run_board(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each DAG run, whether all its tasks finished, its attempts and how long it lasted."""
+    return logs.dag_runs(_events(spark, data_dir))
+
+
 def task_retry_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many tries each task instance needed."""
     return logs.retry_counts(_events(spark, data_dir))
@@ -181,49 +192,17 @@ def log_dedup_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- in-process records -------------------------------------------------------
 
 
-def write_routed(routed: DataFrame, root: str, layout: str = "table") -> None:
-    """Write routed records so that each destination file's lines can be read back.
-
-    ``layout='table'`` (the default) writes Parquet partitioned by route with rows
-    sorted by destination and time: reading one destination file is a pruned
-    scan, and the number of output files does not grow with the number of task
-    attempts.  ``layout='files'`` writes one text folder per destination, as a
-    per-process logger would; it suits small volumes, since every destination
-    becomes its own folder.  The rebalance hint clusters rows by destination
-    while adaptive execution splits any destination with a large share of rows.
-    """
-    lines = routed.select(
-        "route", "destination", "asctime", logs.render_text().alias("line")
-    )
-    if layout == "files":
-        (
-            lines.select(F.col("line").alias("value"), "destination")
-            .hint("rebalance", "destination")
-            .write.mode("overwrite")
-            .partitionBy("destination")
-            .text(root)
-        )
-        return
-    (
-        lines.hint("rebalance", "route", "destination")
-        .sortWithinPartitions("destination", "asctime")
-        .write.mode("overwrite")
-        .partitionBy("route")
-        .parquet(root)
-    )
-
-
 def log_route_task(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy each task record to every per-level task log file whose threshold it meets."""
     routed = logs.route_task_records(_records(spark, data_dir))
-    write_routed(routed, new_run_dir(spark, "log_route_task"))
+    write_line_files(routed.select("destination", "asctime", logs.render_text().alias("line")), new_run_dir(spark, "log_route_task"))
     return routed.drop("filename", "lineno")
 
 
 def log_route_processor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy each file-processor record to every per-level processor log file whose threshold it meets."""
     routed = logs.route_processor_records(_records(spark, data_dir))
-    write_routed(routed, new_run_dir(spark, "log_route_processor"))
+    write_line_files(routed.select("destination", "asctime", logs.render_text().alias("line")), new_run_dir(spark, "log_route_processor"))
     return routed.drop("filename", "lineno")
 
 
@@ -287,6 +266,37 @@ _EVENT_COLUMNS_SQL = (
     "execution_date, try_number, levelname, log_id"
 )
 
+LOG_FILE_GAPS_SQL = r"""
+WITH lines AS (
+  SELECT struct_extract(log, 'file_path') AS file_path,
+         CASE WHEN regexp_matches(struct_extract(log, 'offset'), '^\s*[+-]?[0-9]+\s*$')
+              THEN TRY_CAST(trim(struct_extract(log, 'offset')) AS BIGINT) END AS gap_end,
+         strlen(message) + 1 AS size
+  FROM log_envelopes
+), covered AS (
+  SELECT file_path, gap_end, coalesce(max(gap_end + size) OVER (PARTITION BY file_path ORDER BY gap_end, size
+    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS gap_start
+  FROM lines WHERE file_path IS NOT NULL AND gap_end >= 0
+)
+SELECT file_path, gap_start, gap_end, gap_end - gap_start AS n_bytes FROM covered WHERE gap_end > gap_start
+"""
+
+DAG_RUN_BOARD_SQL = f"""
+WITH {_PARSED_CTE}, attempts AS (
+  SELECT dag_id, execution_date, task_id, CAST(try_number AS HUGEINT) AS n_try,
+         coalesce(bool_or(message = 'end_of_log'), false) AS ended,
+         min(try_strptime(asctime, '%Y-%m-%d %H:%M:%S,%g')) AS first, max(try_strptime(asctime, '%Y-%m-%d %H:%M:%S,%g')) AS last
+  FROM events WHERE log_id IS NOT NULL AND regexp_full_match(try_number, '[0-9]+') GROUP BY ALL
+), tasks AS (
+  SELECT dag_id, execution_date, task_id, count(*) AS n, arg_max(ended, n_try) AS ended, min(first) AS first, max(last) AS last
+  FROM attempts GROUP BY ALL
+)
+SELECT dag_id, execution_date, count(*) AS n_tasks, CAST(sum(n) AS BIGINT) AS n_attempts,
+       count(*) FILTER (WHERE NOT ended) AS n_unfinished, bool_and(ended) AS finished,
+       min(first) AS started_at, max(last) AS ended_at
+FROM tasks GROUP BY ALL
+"""
+
 LOG_PARSE_JSON_SQL = f"WITH {_PARSED_CTE} SELECT {_EVENT_COLUMNS_SQL} FROM events"
 
 LOG_STREAM_INDEX_SQL = f"WITH {_PARSED_CTE} SELECT {_EVENT_COLUMNS_SQL}, log_index FROM events"

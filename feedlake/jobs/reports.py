@@ -63,6 +63,30 @@ def population_trend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.linear_forecast(report_population_trend(spark, data_dir))
 
 
+def gender_trends_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Births, marriages, divorces, age at first marriage and pay by sex per year and region."""
+    merged = (merged_rows(spark, data_dir, spec) for spec in (POPULATION_TREND, AVERAGE_FIRST_MARRIAGE_AGE, GENDER_INCOME))
+    return reports.gender_trends_panel(*merged)
+
+
+GENDER_TRENDS_PANEL_SQL = f"""
+WITH up AS ({UPSERT_POPULATION_TREND_SQL}), um AS ({UPSERT_MARRIAGE_AGE_SQL}), ui AS ({UPSERT_GENDER_INCOME_SQL}),
+births AS (SELECT date, country, CAST(value AS DOUBLE) AS births FROM up WHERE category = '출생아수'),
+marriages AS (SELECT date, country, CAST(value AS DOUBLE) AS marriages FROM up WHERE category = '혼인건수'),
+divorces AS (SELECT date, country, CAST(value AS DOUBLE) AS divorces FROM up WHERE category = '이혼건수'),
+age_m AS (SELECT date, country, age AS age_m FROM um WHERE gender = 'M'),
+age_f AS (SELECT date, country, age AS age_f FROM um WHERE gender = 'F'),
+wage AS (SELECT date, 'Total' AS country, gender, CAST(value AS DOUBLE) AS v FROM ui
+         WHERE category = 'Monthly_wage' AND unit = '천원' AND employment_type = '전체'),
+wage_m AS (SELECT date, country, v AS wage_m FROM wage WHERE gender = 'M'),
+wage_f AS (SELECT date, country, v AS wage_f FROM wage WHERE gender = 'F')
+SELECT date, country, births, marriages, divorces, age_m, age_f, wage_m, wage_f,
+       CASE WHEN wage_m <> 0 THEN wage_f / wage_m END AS wage_ratio
+FROM births FULL JOIN marriages USING (date, country) FULL JOIN divorces USING (date, country)
+FULL JOIN age_m USING (date, country) FULL JOIN age_f USING (date, country)
+FULL JOIN wage_m USING (date, country) FULL JOIN wage_f USING (date, country)
+"""
+
 _TREND_CTE = f"""
 up AS ({UPSERT_POPULATION_TREND_SQL}),
 trend AS (

@@ -475,3 +475,66 @@ def shipping_backlog(events: DataFrame) -> DataFrame:
         F.min(written).alias("oldest_line_time"),
         F.max(lag).alias("max_lag_seconds"),
     )
+
+
+def file_gaps(envelopes: DataFrame, range_width: int = 1 << 20) -> DataFrame:
+    """The stretches of each log file before its last line that no shipped line covers.
+
+    A line covers the bytes of its outer text and the line break, from its offset on.  Lines are
+    merged within ranges of ``range_width`` offsets; how far the earlier ranges reach is carried into
+    each range from a table with one row per file and range, so a very long file is read by many
+    tasks.  Columns: file_path, gap_start, gap_end (exclusive), n_bytes.
+    """
+    offset, path = _offset_long(F.col("log.offset")), F.col("log.file_path")
+    reach = F.coalesce(F.try_add("offset", F.col("size") + 1), F.lit(2**63 - 1))
+    lines = (
+        envelopes.select(path.alias("file_path"), offset.alias("offset"), F.octet_length("message").cast("long").alias("size"))
+        .filter(F.col("file_path").isNotNull() & (F.col("offset") >= 0))
+        .groupBy("file_path", "offset").agg(F.max("size").alias("size"))  # repeated deliveries
+        .select("file_path", "offset", reach.alias("end"), F.floor(F.col("offset") / range_width).alias("_range"))
+    )
+    before = Window.partitionBy("file_path", "_range").orderBy("offset").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy("file_path").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    carried = lines.groupBy("file_path", "_range").agg(F.max("end").alias("_end")).select(
+        "file_path", "_range", F.max("_end").over(earlier).alias("_carried")
+    )
+    covered = F.coalesce(F.greatest("_carried", "_before"), F.lit(0))
+    return (
+        lines.withColumn("_before", F.max("end").over(before))
+        .join(carried, ["file_path", "_range"])
+        .select("file_path", covered.cast("long").alias("gap_start"), F.col("offset").alias("gap_end"))
+        .filter("gap_end > gap_start")
+        .withColumn("n_bytes", F.col("gap_end") - F.col("gap_start"))
+    )
+
+
+def dag_runs(events: DataFrame) -> DataFrame:
+    """Per DAG run: tasks, attempts, tasks whose latest attempt has no end mark, and first and last line time.
+
+    Attempts are summarised first, so one with a large share of all lines is reduced on many tasks.
+    Only try numbers of digits count, and they compare as integers.  Columns: dag_id,
+    execution_date, n_tasks, n_attempts, n_unfinished, finished, started_at, ended_at.
+    """
+    from feedlake.functions.logtime import parse_utc_asctime
+
+    run = ["dag_id", "execution_date"]
+    tries = F.when(F.col("try_number").rlike("^[0-9]+$"), F.lpad(F.regexp_replace("try_number", "^0+(?=.)", ""), 64, "0"))
+    written = parse_utc_asctime("asctime")
+    attempts = events.filter(F.col("log_id").isNotNull()).withColumn("_try", tries).filter(F.col("_try").isNotNull()).groupBy(
+        *run, "task_id", "_try"
+    ).agg(
+        F.max(F.coalesce(F.col("message") == END_OF_LOG, F.lit(False))).alias("ended"),
+        F.min(written).alias("first"),
+        F.max(written).alias("last"),
+    )
+    tasks = attempts.groupBy(*run, "task_id").agg(
+        F.count("*").alias("n"), F.max_by("ended", "_try").alias("ended"), F.min("first").alias("first"), F.max("last").alias("last")
+    )
+    return tasks.groupBy(*run).agg(
+        F.count("*").alias("n_tasks"),
+        F.sum("n").alias("n_attempts"),
+        F.count(F.when(~F.col("ended"), 1)).alias("n_unfinished"),
+        F.bool_and("ended").alias("finished"),
+        F.min("first").alias("started_at"),
+        F.max("last").alias("ended_at"),
+    )

@@ -215,3 +215,44 @@ def ratio_trend(gap: DataFrame, periods: int = 5) -> DataFrame:
         "last_ratio",
         F.when(F.col("n_points") >= 2, F.col("_b")).alias("slope"),
     )
+
+
+#: Population categories of the panel's columns.
+PANEL_CATEGORIES = {"births": "출생아수", "marriages": "혼인건수", "divorces": "이혼건수"}
+#: The income series of the panel: item, unit and employment type.
+PANEL_WAGE = {"category": "Monthly_wage", "unit": "천원", "employment_type": "전체"}
+
+
+def gender_trends_panel(
+    population: DataFrame,
+    ages: DataFrame,
+    income: DataFrame,
+    categories: dict[str, str] = PANEL_CATEGORIES,
+    wage: dict[str, str] = PANEL_WAGE,
+) -> DataFrame:
+    """Births, marriages, divorces, age at first marriage and pay by sex, side by side per year and region.
+
+    Takes the three merged tables.  Each becomes rows of (date, country, figure, value); one grouping of their
+    union lines them up, so a year and region that only one table has keeps its row.  Income
+    is national and belongs to 'Total'.
+    """
+    figure = F.lit(None).cast("string")
+    for name, category in categories.items():
+        figure = F.when(F.col("category") == category, name).otherwise(figure)
+    sex = F.when(F.col("gender").isin("M", "F"), F.lower("gender"))
+    of_wage = F.lit(True)
+    for column, label in wage.items():
+        of_wage &= F.col(column) == label
+    long = [
+        population.select("date", "country", figure.alias("figure"), F.col("value").cast("double").alias("value")),
+        ages.select("date", "country", F.concat(F.lit("age_"), sex).alias("figure"), F.col("age").cast("double").alias("value")),
+        income.filter(of_wage).select(
+            "date", F.lit(NATIONAL).alias("country"), F.concat(F.lit("wage_"), sex).alias("figure"), F.col("value").cast("double").alias("value")
+        ),
+    ]
+    rows = long[0].unionByName(long[1]).unionByName(long[2]).filter(F.col("figure").isNotNull())
+    kinds = {**dict.fromkeys(categories, "double"), "age_m": "int", "age_f": "int", "wage_m": "double", "wage_f": "double"}
+    panel = rows.groupBy("date", "country").agg(
+        *(F.max(F.when(F.col("figure") == name, F.col("value"))).cast(kind).alias(name) for name, kind in kinds.items())
+    )
+    return panel.withColumn("wage_ratio", F.when(F.col("wage_m") != 0, F.col("wage_f") / F.col("wage_m")))

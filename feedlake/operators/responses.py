@@ -165,3 +165,27 @@ def block_outcomes(responses: DataFrame) -> DataFrame:
     first_served = F.min(F.when(F.col("served"), F.col("run_month"))).over(Window.partitionBy("dataset", "block"))
     stopped = ~F.col("served") & F.col("came_empty") & F.coalesce(F.col("first_served") < F.col("run_month"), F.lit(False))
     return blocks.withColumn("first_served", first_served).select("run_month", "dataset", "block", "served", stopped.alias("stopped"))
+
+
+def standing_tries(responses: DataFrame, max_tries: int = 4) -> DataFrame:
+    """The last try of every url of every run month, when tries stop at the first success or at ``max_tries``.
+
+    Tries follow each other by attempt, fetch time and response id.  One succeeds when it brings status 200 and a
+    complete JSON value, whatever that says.  Only the verdicts are numbered; the bodies are
+    fetched for the tries that stand.  Columns: response_id, run_month, dataset, tries, fetched, status, body.
+    """
+    request = Window.partitionBy("run_month", "dataset", "url").orderBy("attempt", "fetched_at", "response_id")
+    verdict, _ = response_verdict("status", "body", "_shape")
+    tries = (
+        with_json_shape(responses, "body")
+        .select("run_month", "dataset", "url", "attempt", "fetched_at", "response_id", (~verdict.isin("bad_status", "not_json")).alias("ok"))
+        .withColumn("n", F.row_number().over(request))
+        .filter(F.col("n") <= max_tries)
+    )
+    last = F.coalesce(F.min(F.when(F.col("ok"), F.struct("n", "response_id", "ok"))), F.max(F.struct("n", "response_id", "ok")))
+    stand = tries.groupBy("run_month", "dataset", "url").agg(last.alias("last")).select(
+        F.col("last.response_id").alias("response_id"), F.col("last.n").alias("tries"), F.col("last.ok").alias("fetched")
+    )
+    return responses.select("response_id", "run_month", "dataset", "status", "body").join(stand, "response_id").select(
+        "response_id", "run_month", "dataset", "tries", "fetched", "status", F.when(F.col("fetched"), F.col("body")).alias("body")
+    )

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from feedlake.operators.datasets import SPECS, UnknownDatasetError, curate, curate_dataset, spec_for
 from feedlake.plans.concurrency import run_concurrently
 from feedlake.sources import csv_snapshot
-from feedlake.sources.raw_zone import scan_raw
+from feedlake.sources.raw_zone import landed_snapshots, scan_raw
 
 
 def check_datasets(raw: DataFrame) -> list[str]:
@@ -48,9 +48,16 @@ def transform_all(raw: DataFrame, root: str) -> list[str]:
     return names
 
 
+class MissingSnapshotError(ValueError):
+    """Raised for a dataset-month that never landed, as opposed to one that landed without rows."""
+
+
 def transform_one(spark: SparkSession, raw_root: str, dataset: str, run_month: str, root: str) -> str:
     """Curate one dataset-month from the raw zone and replace its snapshot, even with no rows."""
     spec = spec_for(dataset)
+    landed = landed_snapshots(spark, raw_root).filter((F.col("dataset") == dataset) & (F.col("run_month") == run_month))
+    if landed.isEmpty():
+        raise MissingSnapshotError(f"no raw snapshot of {dataset} for {run_month}")
     raw = scan_raw(spark, raw_root, dataset=dataset, run_month=run_month)
     path = snapshot_dir(root, dataset, run_month)
     csv_snapshot.write_snapshot(curate(raw, spec), path)

@@ -54,23 +54,36 @@ def _trigger(writer, available_now: bool):
     return writer.trigger(availableNow=True) if available_now else writer
 
 
+def _write_days(out_path: str):
+    """Write a batch's events clustered by day; a replayed batch replaces its own folder."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        (
+            batch.hint("rebalance", "log_index")
+            .write.mode("overwrite")
+            .partitionBy("log_index")
+            .parquet(f"{out_path}/batch_id={batch_id}")
+        )
+
+    return write
+
+
 def start_index(
     envelopes: DataFrame, out_path: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Parse and index every event under its UTC day; returns the running query."""
+    """Parse and index every event under its UTC day; returns the running query.
+
+    Each batch gathers a day's events into few files, and adaptive execution splits a very
+    large day over several tasks.
+    """
     indexed = with_log_index(parse_envelopes(envelopes))
-    writer = (
-        indexed.writeStream.format("parquet")
-        .outputMode("append")
-        .partitionBy("log_index")
-        .option("checkpointLocation", checkpoint)
-    )
-    return _trigger(writer, available_now).start(out_path)
+    writer = indexed.writeStream.foreachBatch(_write_days(out_path)).option("checkpointLocation", checkpoint)
+    return _trigger(writer, available_now).start()
 
 
 def read_index(spark: SparkSession, out_path: str) -> DataFrame:
-    """The committed content of a streamed index (the sink's log lists committed files only)."""
-    return spark.read.parquet(out_path)
+    """All indexed events with ``log_index``; a filter on it reads only those days' folders."""
+    return spark.read.parquet(out_path).drop("batch_id")
 
 
 def _write_batch(out_path: str):

@@ -106,7 +106,7 @@ def test_month_scan_prunes_partitions(spark, data_root, tmp_dir, capsys):
     root = f"{tmp_dir}/raw"
     land_raw(raw.withColumn("response_id", F.lit(0).cast("long")), root)
     scan = scan_raw(spark, root, dataset="gender_income", run_month="2024-12")
-    scan.explain()
+    scan.explain("formatted")
     plan = capsys.readouterr().out
     line = next(ln for ln in plan.splitlines() if "PartitionFilters:" in ln)
     assert "= gender_income)" in line and "(run_month#" in line

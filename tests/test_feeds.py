@@ -1,6 +1,7 @@
 """Landing, readiness and listing classification on small made-up inputs."""
 
 import datetime as dt
+import json
 import os
 
 import pytest
@@ -116,15 +117,38 @@ def test_transform_fails_on_unknown_dataset(spark, tmp_dir):
         transform.transform_all(raw, tmp_dir)
 
 
-def test_plain_snapshot_document_reads_one_row_per_element(spark, tmp_dir):
-    from feedlake.sources.raw_zone import scan_plain_snapshot
+def test_json_array_objects_read_one_row_per_element(spark, tmp_dir):
+    from feedlake.sources.json_objects import scan_json_arrays
 
-    path = os.path.join(tmp_dir, "gender_income.json")
-    # A made-up snapshot in the one-array-per-object layout, pretty-printed.
-    with open(path, "w", encoding="utf-8") as f:
-        f.write('[\n  {"PRD_DE": "2023", "DT": " 1 ", "X": 5},\n  {"C1_NM": "\\uc804\\uccb4"}\n]\n')
-    rows = scan_plain_snapshot(spark, path).collect()
-    assert [(r["PRD_DE"], r["DT"], r["C1_NM"]) for r in rows] == [("2023", " 1 ", None), (None, None, "전체")]
+    # Made-up snapshots in the one-array-per-object layout: pretty-printed, with braces and quotes inside strings, empty.
+    awkward = ["{", "}", '"{', "a {}, {b", '\\', '\\"{"', "x" * 300, '[{"DT":"1"}]']
+    bodies = {
+        "pretty": '[\n  {"PRD_DE": "2023", "DT": 1.50, "X": 5},\n  {"C1_NM": "\\uc804\\uccb4"}\n]\n',
+        "awkward": json.dumps([{"PRD_DE": str(i), "DT": awkward[i % len(awkward)] * (i % 3)} for i in range(200)]),
+        "empty": " [ ]\n",
+    }
+    for name, body in bodies.items():
+        with open(os.path.join(tmp_dir, f"{name}.json"), "w", encoding="utf-8") as f:
+            f.write(body)
+
+    def read(name):
+        rows = scan_json_arrays(spark, [os.path.join(tmp_dir, f"{name}.json")]).collect()
+        return sorted((int(r.PRD_DE or 0), r.DT, r.C1_NM) for r in rows)
+
+    assert read("pretty") == [(0, None, "전체"), (2023, "1.50", None)] and read("empty") == []
+    expected = [(i, awkward[i % len(awkward)] * (i % 3), None) for i in range(200)]
+    assert read("awkward") == expected
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "97")
+    spark.conf.set("spark.sql.files.openCostInBytes", "0")
+    try:
+        assert read("awkward") == expected
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+    with open(os.path.join(tmp_dir, "object.json"), "w", encoding="utf-8") as f:
+        f.write('{"err": "20"}')
+    with pytest.raises(Exception, match="JSON array"):
+        read("object")
 
 
 def test_command_line_runs_a_job(spark, data_root, tmp_dir):

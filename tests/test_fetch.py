@@ -29,7 +29,7 @@ def test_file_urls_are_fetched_and_validated(spark, tmp_dir):
         [("2024-12", "gender_income", f"file://{path}"), ("2024-12", "population_trend", f"file://{path}.missing")],
         "run_month string, dataset string, url string",
     )
-    out = fetch_to_table(spark, requests, os.path.join(tmp_dir, "responses"), max_attempts=2)
+    out = fetch_to_table(spark, requests, os.path.join(tmp_dir, "responses"), max_attempts=2, pause=0.01)
     verdicts = {r["dataset"]: r["verdict"] for r in validate_responses(out).collect()}
     assert verdicts["gender_income"] == "ok"
     assert verdicts["population_trend"] == "bad_status"
@@ -41,7 +41,7 @@ def test_retries_stop_at_max_attempts_and_hide_keys(spark):
         [("2024-12", "a", "https://flaky.example.invalid/?key=s3cret"), ("2024-12", "b", SECRET_URL)],
         "run_month string, dataset string, url string",
     )
-    rows = fetch_responses(requests, transport=_flaky_transport(), max_attempts=3).collect()
+    rows = fetch_responses(requests, transport=_flaky_transport(), max_attempts=3, pause=0.01).collect()
     by = {}
     for r in rows:
         by.setdefault(r["dataset"], []).append(r)
@@ -51,3 +51,28 @@ def test_retries_stop_at_max_attempts_and_hide_keys(spark):
     assert redact("GET " + SECRET_URL + " failed") == (
         "GET https://stats.example.invalid/api?table=x&key=***&format=json failed"
     )
+
+
+def test_pauses_double_and_follow_the_server(spark, monkeypatch):
+    import pandas as pd
+
+    from feedlake.sources import fetch
+
+    pauses = []
+    monkeypatch.setattr(fetch.time, "sleep", pauses.append)
+    answers = iter([(503, None, "busy"), (200, '[{"DT"', None), (429, None, "wait", 7.0), (429, None, "wait", 1e9), (200, "[]", None)])
+    batch = pd.DataFrame({"run_month": ["2024-12"], "dataset": ["d"], "url": ["u"]})
+    rows = list(fetch._fetcher(lambda url, timeout: next(answers), 1.0, 9, 0.5)(iter([batch])))
+    assert len(rows) == 5 and pauses == [0.5, 1.0, 7.0, fetch.LONGEST_PAUSE]
+    assert fetch._retry_after("12") == 12 and fetch._retry_after("soon") is None
+    assert fetch._retry_after("Wed, 21 Oct 2015 07:28:00 GMT") == 0
+
+
+def test_undecodable_bytes_are_no_body(tmp_dir):
+    from feedlake.sources.fetch import urllib_transport
+
+    path = os.path.join(tmp_dir, "latin.json")
+    with open(path, "wb") as f:
+        f.write('["é"]'.encode("latin-1"))
+    status, body, error, _ = urllib_transport(f"file://{path}", 1.0)
+    assert (status, body) == (200, None) and "UTF-8" in error

@@ -261,26 +261,61 @@ def test_task_duration_percentiles_within_rank_error(spark, data_root):
             assert ranks and min(abs(r - math.ceil(q * n)) for r in ranks) <= 0.01 * n
 
 
-@pytest.mark.parametrize("layout", ["files", "table"])
-def test_routed_records_land_in_their_destination(spark, tmp_dir, layout):
-    from feedlake.jobs.logs import write_routed
+def test_each_destination_is_one_complete_file(spark, tmp_dir):
+    from feedlake.sources.line_files import write_line_files
 
     recs = _records(spark, [_record("airflow.task", "WARNING", msg="w"), _record("airflow.task", "DEBUG", msg="d")])
-    routed = logs.route_task_records(recs)
-    root = os.path.join(tmp_dir, layout)
-    write_routed(routed, root, layout=layout)
-    dest = "d/t/2024-01-02T00:00:00+00:00/1_info.log"
-    if layout == "files":
-        lines = spark.read.text(root).filter(F.col("destination") == dest).collect()
-        got = sorted(r["value"] for r in lines)
-    else:
-        got = sorted(
-            r["line"] for r in spark.read.parquet(root).filter(F.col("destination") == dest).collect()
-        )
-    assert len(got) == 1 and got[0].endswith("WARNING - w")
-    debug_dest = "d/t/2024-01-02T00:00:00+00:00/1_debug.log"
-    reader = spark.read.text(root) if layout == "files" else spark.read.parquet(root)
-    assert reader.filter(F.col("destination") == debug_dest).count() == 2
+    routed = logs.route_task_records(recs).select("destination", "asctime", logs.render_text().alias("line"))
+    # made-up destinations that would leave the folder, and one with many lines
+    odd = spark.range(3000).selectExpr("'../../x//y.log' destination", "timestamp_millis(id) asctime", "lpad(id, 4, '0') line")
+    none = odd.limit(5).withColumn("destination", F.lit(None).cast("string"))
+    written = {r.destination: r.n_lines for r in write_line_files(routed.unionByName(odd).unionByName(none), tmp_dir).collect()}
+    folder = "d/t/2024-01-02T00:00:00+00:00/1_"
+    assert written == {f"{folder}debug.log": 2, f"{folder}info.log": 1, f"{folder}warning.log": 1, "../../x//y.log": 3000}
+    with open(f"{tmp_dir}/files/{folder}info.log", encoding="utf-8") as f:
+        assert f.read().endswith("WARNING - w\n")
+    with open(f"{tmp_dir}/files/%2E%2E/%2E%2E/x/%00/y.log", encoding="utf-8") as f:
+        assert f.read().split() == [f"{i:04d}" for i in range(3000)]
+    assert os.listdir(f"{tmp_dir}/files-unfinished") == []
+
+
+def test_file_gaps_match_marking_every_byte(spark):
+    rng = random.Random(12)
+    rows = [(T0, "é" * rng.randint(0, 9) + "x", rng.choice([str(rng.randint(0, 900)), f" +{rng.randint(0, 900)} ", "-3", "n/a", None])) for _ in range(150)]
+    rows += [(T0, "last", "9223372036854775806")]
+    held = [(int(o), len(m.encode()) + 1) for _, m, o in rows[:-1] if o and o.strip().lstrip("+").isdigit()]
+    covered = {i for o, n in held for i in range(o, o + n)}
+    free = [i for i in range(max(o for o, _ in held)) if i not in covered]
+    starts = [i for i in free if i - 1 not in free]
+    ends = [next(j for j in range(i, 1000) if j in covered) for i in starts]
+    end = max(o + n for o, n in held)
+    want = [*zip(starts, ends), (end, 9223372036854775806)]
+    for width in (7, 64, 1 << 20):
+        got = logs.file_gaps(_env(spark, rows + rows[:20]), width).collect()
+        assert sorted((r.gap_start, r.gap_end) for r in got) == want
+        assert all(r.n_bytes == r.gap_end - r.gap_start for r in got)
+
+
+def test_dag_runs_count_the_latest_attempt_by_number(spark):
+    def line(task, number, message, minute, late=0):
+        body = {"dag_id": "d", "task_id": task, "execution_date": "e", "try_number": number, "message": message,
+                "asctime": f"2024-01-02 00:{minute:02d}:00,500"}
+        return (T0 if not late else T0.replace(year=2025), json.dumps(body), "1")
+
+    rows = [line("a", 2, "end_of_log", 1), line("a", 10, "x", 9), line("b", "01", "x", 3), line("b", 1, "end_of_log", 2, late=1)]
+    rows += [rows[0], line("c", "1.5", "x", 0), (T0, "plain", "1")]
+    run = logs.dag_runs(logs.parse_envelopes(_env(spark, rows))).first()
+    assert tuple(run)[:6] == ("d", "e", 2, 3, 1, False)
+    assert (run.ended_at - run.started_at).total_seconds() == 8 * 60
+    more = logs.dag_runs(logs.parse_envelopes(_env(spark, [*rows, line("a", "10", "end_of_log", 9, late=1)]))).first()
+    assert more.finished and more.n_attempts == 3
+
+
+def test_field_numbers_keep_their_text(spark):
+    line = '{"dag_id": 12.50, "task_id": "t 1.0", "execution_date": 1e3, "try_number": -0, "message": {"n": 1.50}}'
+    event = logs.parse_envelopes(_env(spark, [(T0, line, "1"), (T0, "{'dag_id': 'd'}", "2")])).orderBy("offset").collect()
+    assert event[0].log_id == "12.50-t 1.0-1e3--0" and event[0].message in ('{"n":1.50}', '{"n":1.5}')
+    assert event[1].parse_failed
 
 
 def test_readback_across_many_ranges_matches_brute_force(spark):

@@ -44,6 +44,11 @@ CASES = [
     (feeds.raw_readiness, feeds.RAW_READINESS_SQL),
     (feeds.csv_readiness, feeds.CSV_READINESS_SQL),
     (feeds.snapshot_status_board, feeds.SNAPSHOT_STATUS_BOARD_SQL),
+    (feeds.fetch_feeds, feeds.FETCH_FEEDS_SQL),
+    (loading.refresh_history, loading.REFRESH_HISTORY_SQL),
+    (reports.gender_trends_panel, reports.GENDER_TRENDS_PANEL_SQL),
+    (logs.log_file_gaps, logs.LOG_FILE_GAPS_SQL),
+    (logs.dag_run_board, logs.DAG_RUN_BOARD_SQL),
     (loading.transform_snapshot, loading.TRANSFORM_SNAPSHOT_SQL),
     (loading.append_table_skip_existing, loading.APPEND_TABLE_SKIP_EXISTING_SQL),
     (reports.report_population_trend, reports.REPORT_POPULATION_TREND_SQL),
