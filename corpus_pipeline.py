@@ -3,13 +3,16 @@
 ``run(spark, data_dir)`` takes the ``documents`` table of a data folder through every stage.  Each stage
 reads what the one before it wrote, so a failure repeats one stage at most.  All but the last
 return the columns of ``documents``; ``n_chars`` follows the text.
+
+Further columns keep their values, whatever their names.  Rows that share a ``doc_id`` are one document to
+the operators: they stay or go together, and of equal ones among them one row stays.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlake.llm.decontamination import find_contamination
@@ -20,6 +23,14 @@ from feedlake.llm.toxicity import toxicity_score, train_toxicity
 from feedlake.workspace import new_run_dir
 
 
+def _make_room(docs: DataFrame, *names: str) -> tuple[DataFrame, list[Column]]:
+    """Rename columns of ``docs`` whose ``names`` an operator needs; also returns all columns under their own names."""
+    taken = {name: f"own {name}" for name in names if name in docs.columns}
+    while set(taken.values()) & set(docs.columns):
+        taken = {name: f"own {other}" for name, other in taken.items()}
+    return docs.withColumnsRenamed(taken), [F.col(f"`{taken.get(c, c)}`").alias(c) for c in docs.columns]
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents with a toxicity score below one half."""
     model = train_toxicity(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
@@ -28,27 +39,32 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All documents, without lines that three or more of them hold; the last one keeps them."""
-    columns = [F.length("text").cast(kind).alias(c) if c == "n_chars" else F.col(f"`{c}`") for c, kind in docs.dtypes]
-    return dedup_lines(spark, docs).select(*columns)
+    kinds = dict(docs.dtypes)
+    room, columns = _make_room(docs, "line_dedup")
+    out = dedup_lines(spark, room).select(*columns)
+    return out.withColumn("n_chars", F.length("text").cast(kinds["n_chars"])) if "n_chars" in kinds else out
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The smallest ``doc_id`` of each group of similar documents; rows without one stay, once per text."""
     gone = similar_documents(spark, docs).where("component_id < doc_id").select("doc_id").distinct()
-    once = F.coalesce(F.col("doc_id").cast("string"), F.concat(F.lit("text "), F.xxhash64("text")))
-    return docs.join(gone, "doc_id", "left_anti").withColumn("_once", once).dropDuplicates(["_once"]).select(*docs.columns)
+    kept = docs.join(gone, "doc_id", "left_anti")
+    row = F.struct(F.col("doc_id"), F.md5("text"))
+    once = next(name for name in ("row", *(f"row {i}" for i in range(len(docs.columns)))) if name not in docs.columns)
+    return kept.withColumn(once, row).dropDuplicates([once]).select(*(F.col(f"`{c}`") for c in docs.columns))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that quote no ten words in a row of any benchmark item."""
-    found = find_contamination(spark, docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
-    return found.where("contamination.n_hit = 0").select(*docs.columns)
+    room, columns = _make_room(docs, "contamination")
+    found = find_contamination(spark, room, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+    return found.where("contamination.n_hit = 0").select(*columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The documents with their SentencePiece ids as ``pieces``."""
+    """The documents with their SentencePiece ids as ``pieces``; a column of that name is kept as ``own pieces``."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    return docs.withColumn("pieces", encode_pieces(model)["pieces"])
+    return _make_room(docs, "pieces")[0].withColumn("pieces", encode_pieces(model)["pieces"])
 
 
 STAGES = [

@@ -14,7 +14,8 @@ Two documents link when the Jaccard similarity of their sets of five-word shingl
    form *groups* of similar documents.
 4. The *matrix* holds each group's token union as (token, group) rows, so thousands of near copies
    are one row.  A class's overlap with another group's union bounds its overlap with every member;
-   only groups that reach the bound are opened, and their members checked exactly.
+   only groups that reach the bound are opened, and their members checked exactly.  A document without a group
+   is its own union, whose overlap is counted already and needs no opening.
 
 Members of one group are connected already and aren't compared with each other, so the result tells which
 documents belong together, but not how many links each of them has.
@@ -253,21 +254,25 @@ class NgramJoin:
 
         grouped = self._store(
             postings.join(groups, F.col("doc") == F.col("node"), "left")
-            .select("token", "doc", "n", "reach", F.coalesce("component", "doc").alias("group")),
+            .select("token", "doc", "n", "reach", F.coalesce("component", "doc").alias("group"), F.col("component").isNull().alias("single")),
             "grouped",
         )
         matrix = grouped.groupBy("token", "group").agg(
-            F.min("n").alias("smallest"), F.max("reach").alias("widest")
+            F.min("n").alias("smallest"), F.max("reach").alias("widest"), F.bool_and("single").alias("single")
         )
         several = matrix.groupBy("token").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("token")
         matrix = self._store(matrix.join(several, "token", "left_semi"), "matrix")
         asking = grouped.select("token", "doc", "n", "reach", F.col("group").alias("own"))
         open_groups = (
             asking.join(matrix, (asking["token"] == matrix["token"]) & (F.col("own") != F.col("group")) & self._meet("n", "reach", "smallest", "widest"))
-            .groupBy("doc", "n", "group").agg(F.count(F.lit(1)).alias("shared"))
-            .where(F.col("shared") >= self._enough("n")).select("doc", "group")
+            .groupBy("doc", "n", "group").agg(F.count(F.lit(1)).alias("shared"), F.min("smallest").alias("smallest"), F.bool_and("single").alias("single"))
+            .where(F.col("shared") >= self._enough("n")).select("doc", "n", "group", "smallest", "single")
         )
         open_groups = self._store(open_groups, "open_groups")
+        singles = open_groups.where(F.col("single") & (F.col("doc") > F.col("group")) & self._alike("n", "smallest")).select(
+            F.col("doc").alias("a"), F.col("group").alias("b")
+        )
+        open_groups = open_groups.where(~F.col("single")).select("doc", "group")
         members = grouped.select("token", F.col("doc").alias("member"), F.col("n").alias("member_n"), F.col("reach").alias("member_reach"), "group")
         rest = (
             asking.join(open_groups, "doc").join(members, ["token", "group"])
@@ -279,7 +284,7 @@ class NgramJoin:
         )
         equal = classes.where("leader < doc_id").select(F.col("doc_id").alias("a"), F.col("leader").alias("b"))
         groups = connected_components(
-            links.union(self.check(rest, "rest")).union(equal), f"{self.root}/components"
+            links.union(self.check(rest.union(singles), "rest")).union(equal), f"{self.root}/components"
         )
         return classes.join(groups, F.col("doc_id") == F.col("node"), "left").select(
             "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")
