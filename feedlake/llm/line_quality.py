@@ -6,8 +6,10 @@ document is kept if at least half of its words stand in content lines and it pas
 two base rules: 50 words or more, and at most half of its words in repeated three-word
 runs.
 
-The field is trained on a bounded sample of documents with a ``quality`` label, whose lines all
-take that label; rows whose ``crc32(doc_id) mod 5`` is 0 are never used, so they can serve
+The field is trained on a bounded sample of documents with a ``quality`` label.  Lines carry no labels
+of their own, so the lines of a document take its label, and runs of lines from documents of one
+label are spliced into documents of the other: from these the field learns what a single line
+says and how often labels change.  Rows whose ``crc32(doc_id) mod 5`` is 0 are never used, so they can serve
 as a test.  Words are runs of ``[^\\x20\\x09-\\x0D]``.
 
 Defined results: a NULL or empty text has no words and fails; without labels of both kinds
@@ -31,6 +33,8 @@ from feedlake.llm.textblocks import LEADING, SPACE, SpanHasher, TextBlock, mix,
 SAMPLE_DOCS = 3_000
 SAMPLE_CHARS = 20_000
 _CHUNK_LINES = 40
+#: The longest run of lines put into a document of the other label for training.
+_SPLICED_LINES = 8
 
 MIN_WORDS = 50
 MIN_CONTENT_SHARE = 0.5
@@ -156,6 +160,21 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int, m
     )
 
 
+def splice_runs(sequences: list[tuple[np.ndarray, np.ndarray]], longest: int = _SPLICED_LINES) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Each sequence of lines with a run from one of the other label put in at some place; the same on every call."""
+    rng = np.random.default_rng(0)
+    of_label = [[lines for lines, labels in sequences if labels[0] == label] for label in (0, 1)]
+    spliced = []
+    for lines, labels in sequences:
+        others = of_label[1 - labels[0]]
+        if others:
+            guest = others[rng.integers(len(others))]
+            start, n, at = rng.integers(len(guest)), rng.integers(1, longest + 1), rng.integers(len(lines) + 1)
+            run = guest[start : start + n]
+            spliced.append((np.insert(lines, at, run, axis=0), np.insert(labels, at, np.full(len(run), 1 - labels[0]))))
+    return spliced
+
+
 def train_line_model(docs: DataFrame, labels: DataFrame) -> ChainModel:
     """Fit the random field to documents with a ``quality`` label (1: content)."""
 
@@ -179,7 +198,7 @@ def train_line_model(docs: DataFrame, labels: DataFrame) -> ChainModel:
         for at in range(0, len(features), _CHUNK_LINES):
             part = features[at : at + _CHUNK_LINES]
             sequences.append((part, np.full(len(part), label)))
-    return fit_chain(sequences, N_FEATURES)
+    return fit_chain(sequences + splice_runs(sequences), N_FEATURES)
 
 
 def judge_documents(spark: SparkSession, data_dir: str) -> DataFrame:
