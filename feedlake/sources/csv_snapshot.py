@@ -5,7 +5,8 @@ with a backslash, and a reader cannot tell NULL from empty text.  Both sides her
 use the same options instead: RFC 4180 quote doubling, outer spaces kept, NULL
 written as ``\\N`` and empty text as ``""``, and multi-line records on read, so
 text with commas, quotes, line breaks or outer spaces comes back byte for byte.
-The one text that cannot round-trip is a value equal to the NULL marker itself.
+A text that reads ``\\N`` itself is written with one more backslash, and so is one that
+looks like that already.
 
 Snapshots are read back from every part file, never only the first.
 """
@@ -13,6 +14,7 @@ Snapshots are read back from every part file, never only the first.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 NULL_MARKER = "\\N"
@@ -43,9 +45,23 @@ READ_OPTIONS = {
 }
 
 
+def _for_texts(df: DataFrame, change) -> DataFrame:
+    """Apply ``change`` to every text column."""
+    return df.select(*(change(F.col(f"`{c}`")).alias(c) if kind == "string" else F.col(f"`{c}`") for c, kind in df.dtypes))
+
+
+def _mark_texts(df: DataFrame) -> DataFrame:
+    """Put a backslash before texts that would read as the NULL marker."""
+    return _for_texts(df, lambda c: F.when(c.rlike(r"\A\\+N\z"), F.concat(F.lit("\\"), c)).otherwise(c))
+
+
+def _unmark_texts(df: DataFrame) -> DataFrame:
+    return _for_texts(df, lambda c: F.when(c.rlike(r"\A\\\\+N\z"), c.substr(F.lit(2), F.length(c))).otherwise(c))
+
+
 def write_snapshot(df: DataFrame, path: str) -> None:
     """Replace the snapshot at ``path`` with ``df``, also when ``df`` has no rows."""
-    df.write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
+    _mark_texts(df).write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
 
 
 def write_partitioned_snapshots(
@@ -59,7 +75,7 @@ def write_partitioned_snapshots(
     tasks (and files) instead of funnelling it through one.
     """
     (
-        df.hint("rebalance", *partition_cols)
+        _mark_texts(df).hint("rebalance", *partition_cols)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .options(**WRITE_OPTIONS)
@@ -82,5 +98,5 @@ def read_snapshot(
     full = T.StructType(
         [*schema.fields, *[T.StructField(c, T.StringType(), True) for c in partition_cols]]
     )
-    df = spark.read.schema(full).options(**READ_OPTIONS).csv(path)
+    df = _unmark_texts(spark.read.schema(full).options(**READ_OPTIONS).csv(path))
     return df.select(*partition_cols, *[f.name for f in schema.fields])

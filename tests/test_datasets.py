@@ -111,3 +111,13 @@ def test_month_scan_prunes_partitions(spark, data_root, tmp_dir, capsys):
     line = next(ln for ln in plan.splitlines() if "PartitionFilters:" in ln)
     assert "= gender_income)" in line and "(run_month#" in line
     assert scan.count() == raw.filter("dataset = 'gender_income' AND run_month = '2024-12'").count()
+
+
+def test_texts_like_the_null_marker_survive_csv(spark, tmp_dir):
+    from feedlake.sources import csv_snapshot
+
+    texts = ["\\N", "\\\\N", "\\\\\\N", "\\n", "N", "\\N\n", "", None, " \\N"]
+    df = spark.createDataFrame(list(enumerate(texts)), "i int, v string")
+    csv_snapshot.write_snapshot(df, f"{tmp_dir}/csv")
+    got = csv_snapshot.read_snapshot(spark, f"{tmp_dir}/csv", df.schema)
+    assert [r.v for r in got.orderBy("i").collect()] == texts
