@@ -229,7 +229,7 @@ def log_export_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- reference SQL ------------------------------------------------------------
 
-_PARSED_CTE = r"""
+PARSED_EVENTS_CTE = r"""
 src AS (
   SELECT read_at, message AS outer_msg, struct_extract(log, 'offset') AS off_text,
          struct_extract(log, 'file_path') AS file_path,
@@ -282,7 +282,7 @@ SELECT file_path, gap_start, gap_end, gap_end - gap_start AS n_bytes FROM covere
 """
 
 DAG_RUN_BOARD_SQL = f"""
-WITH {_PARSED_CTE}, attempts AS (
+WITH {PARSED_EVENTS_CTE}, attempts AS (
   SELECT dag_id, execution_date, task_id, CAST(try_number AS HUGEINT) AS n_try,
          coalesce(bool_or(message = 'end_of_log'), false) AS ended,
          min(try_strptime(asctime, '%Y-%m-%d %H:%M:%S,%g')) AS first, max(try_strptime(asctime, '%Y-%m-%d %H:%M:%S,%g')) AS last
@@ -297,12 +297,12 @@ SELECT dag_id, execution_date, count(*) AS n_tasks, CAST(sum(n) AS BIGINT) AS n_
 FROM tasks GROUP BY ALL
 """
 
-LOG_PARSE_JSON_SQL = f"WITH {_PARSED_CTE} SELECT {_EVENT_COLUMNS_SQL} FROM events"
+LOG_PARSE_JSON_SQL = f"WITH {PARSED_EVENTS_CTE} SELECT {_EVENT_COLUMNS_SQL} FROM events"
 
-LOG_STREAM_INDEX_SQL = f"WITH {_PARSED_CTE} SELECT {_EVENT_COLUMNS_SQL}, log_index FROM events"
+LOG_STREAM_INDEX_SQL = f"WITH {PARSED_EVENTS_CTE} SELECT {_EVENT_COLUMNS_SQL}, log_index FROM events"
 
 LOG_PARSE_QUARANTINE_SQL = f"""
-WITH {_PARSED_CTE}
+WITH {PARSED_EVENTS_CTE}
 SELECT event_time, file_path, off_text AS "offset", outer_msg AS message,
        CASE WHEN NOT valid THEN 'not_json' WHEN NOT is_obj THEN 'not_object'
             ELSE 'missing_field' END AS reason
@@ -310,19 +310,19 @@ FROM events WHERE log_id IS NULL
 """
 
 LOG_BACKFILL_INDEX_SQL = f"""
-WITH {_PARSED_CTE}
+WITH {PARSED_EVENTS_CTE}
 SELECT log_index, count(*) AS n_events, count(*) FILTER (WHERE parse_failed) AS n_parse_failed,
        count(log_id) AS n_with_log_id, min(event_time) AS first_event, max(event_time) AS last_event
 FROM events GROUP BY log_index
 """
 
 LOG_LEVEL_COUNTS_DAILY_SQL = f"""
-WITH {_PARSED_CTE}
+WITH {PARSED_EVENTS_CTE}
 SELECT log_index, dag_id, levelname, count(*) AS n_events FROM events GROUP BY ALL
 """
 
 TASK_ATTEMPT_SUMMARY_SQL = f"""
-WITH {_PARSED_CTE}
+WITH {PARSED_EVENTS_CTE}
 SELECT log_id, count(*) AS n_lines,
        count(*) FILTER (WHERE levelname IN ('ERROR', 'CRITICAL')) AS n_errors,
        min(event_time) AS first_seen, max(event_time) AS last_seen, max("offset") AS max_offset,
@@ -331,14 +331,14 @@ FROM events WHERE log_id IS NOT NULL GROUP BY log_id
 """
 
 LOG_MISSING_END_MARKS_SQL = f"""
-WITH {_PARSED_CTE}
+WITH {PARSED_EVENTS_CTE}
 SELECT log_id, count(*) AS n_lines, max(event_time) AS last_seen, max("offset") AS max_offset
 FROM events WHERE log_id IS NOT NULL GROUP BY log_id
 HAVING NOT coalesce(bool_or(message = 'end_of_log'), false)
 """
 
 TASK_RETRY_COUNTS_SQL = f"""
-WITH {_PARSED_CTE}
+WITH {PARSED_EVENTS_CTE}
 SELECT dag_id, task_id, execution_date, count(DISTINCT try_number) AS n_tries,
        max(CASE WHEN regexp_matches(try_number, '^[0-9]+$') THEN TRY_CAST(try_number AS INTEGER) END)
          AS max_try
@@ -349,7 +349,7 @@ GROUP BY ALL
 """
 
 LOG_READBACK_SQL = f"""
-WITH {_PARSED_CTE},
+WITH {PARSED_EVENTS_CTE},
 r AS (SELECT * FROM events WHERE log_id IS NOT NULL AND "offset" IS NOT NULL),
 m AS (SELECT log_id, min("offset") FILTER (WHERE message = 'end_of_log') AS end_mark
       FROM r GROUP BY log_id)
@@ -361,7 +361,7 @@ WHERE end_mark IS NULL OR "offset" < end_mark
 """
 
 LOG_TOP_ERROR_MESSAGES_SQL = f"""
-WITH {_PARSED_CTE},
+WITH {PARSED_EVENTS_CTE},
 c AS (SELECT dag_id, message, count(*) AS n FROM events
       WHERE dag_id IS NOT NULL AND levelname IN ('ERROR', 'CRITICAL') GROUP BY ALL),
 r AS (SELECT dag_id, CAST(row_number() OVER (PARTITION BY dag_id
@@ -377,7 +377,7 @@ FROM log_envelopes GROUP BY ALL
 """
 
 LOG_ERROR_RATE_WINDOWS_SQL = f"""
-WITH {_PARSED_CTE}
+WITH {PARSED_EVENTS_CTE}
 SELECT time_bucket(INTERVAL 1 HOUR, timezone('UTC', event_time)) AS window_start,
        time_bucket(INTERVAL 1 HOUR, timezone('UTC', event_time)) + INTERVAL 1 HOUR AS window_end,
        dag_id, count(*) AS n_events,
@@ -386,7 +386,7 @@ FROM events GROUP BY ALL
 """
 
 LOG_ACTIVITY_SESSIONS_SQL = f"""
-WITH {_PARSED_CTE},
+WITH {PARSED_EVENTS_CTE},
 e AS (SELECT log_id, event_time FROM events WHERE log_id IS NOT NULL),
 g AS (SELECT log_id, event_time,
              CASE WHEN event_time - lag(event_time) OVER (PARTITION BY log_id ORDER BY event_time)
@@ -451,7 +451,7 @@ def late_index_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 LATE_INDEX_ARRIVALS_SQL = f"""
-WITH {_PARSED_CTE},
+WITH {PARSED_EVENTS_CTE},
 t AS (
   SELECT log_index, event_time,
          CASE WHEN regexp_matches(asctime, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}},[0-9]{{3}}$')
@@ -480,7 +480,7 @@ def log_shipping_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 LOG_SHIPPING_BACKLOG_SQL = f"""
-WITH {_PARSED_CTE},
+WITH {PARSED_EVENTS_CTE},
 t AS (
   SELECT event_time,
          CASE WHEN regexp_matches(asctime, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}},[0-9]{{3}}$')

@@ -87,6 +87,29 @@ FULL JOIN age_m USING (date, country) FULL JOIN age_f USING (date, country)
 FULL JOIN wage_m USING (date, country) FULL JOIN wage_f USING (date, country)
 """
 
+
+def gender_trend_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How closely births, marriages and divorces move with age at first marriage and pay by sex, per region."""
+    return reports.gender_trend_links(gender_trends_panel(spark, data_dir))
+
+
+GENDER_TREND_LINKS_SQL = f"""
+WITH panel AS ({GENDER_TRENDS_PANEL_SQL}),
+outcomes AS (UNPIVOT (SELECT date, country, births, marriages, divorces FROM panel)
+             ON births, marriages, divorces INTO NAME outcome VALUE x),
+factors AS (UNPIVOT (SELECT date, country, CAST(age_m AS DOUBLE) AS age_m, CAST(age_f AS DOUBLE) AS age_f, wage_m, wage_f, wage_ratio FROM panel)
+            ON age_m, age_f, wage_m, wage_f, wage_ratio INTO NAME factor VALUE y),
+pairs AS (SELECT country, outcome, factor, date, x, y FROM outcomes JOIN factors USING (country, date)),
+changes AS (
+  SELECT a.*, a.x - b.x AS dx, a.y - b.y AS dy
+  FROM pairs a LEFT JOIN pairs b ON a.country IS NOT DISTINCT FROM b.country AND a.outcome = b.outcome AND a.factor = b.factor AND b.date = a.date - 1
+)
+SELECT country, outcome, factor, count(*) AS n_years,
+       CASE WHEN count(*) >= 3 AND min(x) < max(x) AND min(y) < max(y) THEN corr(x, y) END AS corr, count(dx) AS n_changes,
+       CASE WHEN count(dx) >= 3 AND min(dx) < max(dx) AND min(dy) < max(dy) THEN corr(dx, dy) END AS corr_changes
+FROM changes GROUP BY ALL
+"""
+
 _TREND_CTE = f"""
 up AS ({UPSERT_POPULATION_TREND_SQL}),
 trend AS (

@@ -51,7 +51,8 @@ PROCESSOR_ROUTES = ("info", "warning", "error")
 DEFAULT_JSON_FIELDS = ("asctime", "filename", "lineno", "levelname", "message")
 
 
-def _offset_long(text: Column) -> Column:
+def offset_long(text: Column) -> Column:
+    """A shipped offset as a number: digits with an optional sign, white space around them ignored; else NULL."""
     return F.when(text.rlike(r"^\s*[+-]?[0-9]+\s*$"), F.trim(text).try_cast("long"))
 
 
@@ -114,7 +115,7 @@ def parse_envelopes(envelopes: DataFrame, keep_source: bool = False) -> DataFram
     cols = [
         F.col("read_at").alias("event_time"),
         F.col("log.file_path").alias("file_path"),
-        _offset_long(F.col("log.offset")).alias("offset"),
+        offset_long(F.col("log.offset")).alias("offset"),
         (~is_obj).alias("parse_failed"),
         message.alias("message"),
         *[F.when(is_obj, _field(outer, j, k)).alias(k) for k in EVENT_FIELDS],
@@ -293,11 +294,11 @@ def _routes(records: DataFrame, routes: Sequence[str]) -> DataFrame:
     return records.withColumn("_r", F.explode(chosen)).withColumn("route", F.col("_r.route")).drop("_r")
 
 
-def route_task_records(records: DataFrame) -> DataFrame:
+def route_task_records(records: DataFrame, keep: Sequence[str] = ("filename", "lineno")) -> DataFrame:
     """Copy each task record to every per-level task file whose threshold it meets.
 
     The routing rules are a fixed literal list expanded per row, so no join runs.
-    Destination: '{dag_id}/{task_id}/{ts}/{try_number}_{route}.log', NULL if a part is.
+    The columns ``keep`` are passed on.  Destination: '{dag_id}/{task_id}/{ts}/{try_number}_{route}.log', NULL if a part is.
     """
     task = records.filter(logger_family(F.col("name"), TASK_LOGGER))
     routed = _routes(task, TASK_ROUTES)
@@ -307,7 +308,7 @@ def route_task_records(records: DataFrame) -> DataFrame:
     )
     return routed.select(
         "asctime", "process", "name", "levelname", "message", "route", dest.alias("destination"),
-        *[c for c in ("filename", "lineno") if c in records.columns],
+        *[c for c in keep if c in records.columns],
     )
 
 
@@ -359,49 +360,53 @@ def render_json(fields: Sequence[str] = DEFAULT_JSON_FIELDS) -> Column:
     return F.to_json(F.struct(*parts), {"ignoreNullFields": "false"})
 
 
-def readback(events: DataFrame, bucket_width: int = 1 << 20) -> DataFrame:
-    """Each task attempt's lines in file order up to its end-of-log mark, numbered from 1.
+def numbered_lines(lines: DataFrame, by: str, order: Sequence[Column], mark: Column, bucket_width: int = 1 << 20) -> DataFrame:
+    """The lines of each ``by`` in file order, numbered from 1 as ``seq``, up to the first offset with a ``mark``.
 
-    The end mark of an attempt is the smallest offset of its ``end_of_log``
-    lines; lines at or after it are dropped, or none when there is no mark.
-    Lines are ordered by offset, then message and level, and numbered within
-    ranges of ``bucket_width`` offsets, so a very long log is numbered by many
-    tasks.  A table with one row per (attempt, range) holds each range's count
-    and end mark: the lines kept form a prefix of every range in this order, so
+    Lines at or after the smallest offset whose line meets ``mark`` are dropped, or none when there is none.
+    Lines are ordered by offset, then ``order``, and numbered within ranges of ``bucket_width`` offsets, so a very
+    long log is numbered by many tasks.  A table with one row per (``by``, range) holds each range's count
+    and mark: the lines kept form a prefix of every range in this order, so
     earlier ranges' counts give each range its first number.  One scan and one
     shuffle of the lines, reused by both branches; everything else works on the
     per-range table.
     """
-    order = [F.col("offset").asc(), F.col("message").asc_nulls_first(), F.col("levelname").asc_nulls_first()]
-    rows = events.filter(F.col("log_id").isNotNull() & F.col("offset").isNotNull()).select(
-        "log_id", "offset", "levelname", "message", F.coalesce(F.floor(F.col("offset") / bucket_width), F.lit(0)).alias("_bucket")
-    )
+    rows = lines.withColumn("_bucket", F.coalesce(F.floor(F.col("offset") / bucket_width), F.lit(0)))
     local = rows.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("log_id", "_bucket").orderBy(*order))
+        "_local", F.row_number().over(Window.partitionBy(by, "_bucket").orderBy(F.col("offset").asc(), *order))
     )
     # The range's size is its largest local number, so the counts come from the
     # numbered rows themselves and both branches share one shuffle of the lines.
-    per_range = local.groupBy("log_id", "_bucket").agg(
+    per_range = local.groupBy(by, "_bucket").agg(
         F.max("_local").alias("_n"),
-        F.min(F.when(F.col("message") == END_OF_LOG, F.col("offset"))).alias("_mark"),
+        F.min(F.when(mark, F.col("offset"))).alias("_mark"),
     )
-    earlier = Window.partitionBy("log_id").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(by).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     starts = per_range.select(
-        "log_id",
+        by,
         "_bucket",
         F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"),
-        F.min("_mark").over(Window.partitionBy("log_id")).alias("_end"),
+        F.min("_mark").over(Window.partitionBy(by)).alias("_end"),
     )
     return (
-        local.join(starts, ["log_id", "_bucket"])
+        local.join(starts, [by, "_bucket"])
         .filter(F.col("_end").isNull() | (F.col("offset") < F.col("_end")))
-        .select(
-            "log_id",
-            (F.col("_before") + F.col("_local")).cast("int").alias("seq"),
-            "offset",
-            "levelname",
-            "message",
-        )
+        .withColumn("seq", F.col("_before") + F.col("_local"))
+        .select(*lines.columns, "seq")
+    )
+
+
+def readback(events: DataFrame, bucket_width: int = 1 << 20) -> DataFrame:
+    """Each task attempt's lines in file order up to its end-of-log mark, numbered from 1.
+
+    Ties at one offset are ordered by message, then level.
+    """
+    rows = events.filter(F.col("log_id").isNotNull() & F.col("offset").isNotNull()).select(
+        "log_id", "offset", "levelname", "message"
+    )
+    order = [F.col("message").asc_nulls_first(), F.col("levelname").asc_nulls_first()]
+    return numbered_lines(rows, "log_id", order, F.col("message") == END_OF_LOG, bucket_width).select(
+        "log_id", F.col("seq").cast("int").alias("seq"), "offset", "levelname", "message"
     )
 
 
@@ -485,7 +490,7 @@ def file_gaps(envelopes: DataFrame, range_width: int = 1 << 20) -> DataFrame:
     each range from a table with one row per file and range, so a very long file is read by many
     tasks.  Columns: file_path, gap_start, gap_end (exclusive), n_bytes.
     """
-    offset, path = _offset_long(F.col("log.offset")), F.col("log.file_path")
+    offset, path = offset_long(F.col("log.offset")), F.col("log.file_path")
     reach = F.coalesce(F.try_add("offset", F.col("size") + 1), F.lit(2**63 - 1))
     lines = (
         envelopes.select(path.alias("file_path"), offset.alias("offset"), F.octet_length("message").cast("long").alias("size"))

@@ -256,3 +256,49 @@ def gender_trends_panel(
         *(F.max(F.when(F.col("figure") == name, F.col("value"))).cast(kind).alias(name) for name, kind in kinds.items())
     )
     return panel.withColumn("wage_ratio", F.when(F.col("wage_m") != 0, F.col("wage_f") / F.col("wage_m")))
+
+
+#: Figures of the panel that are compared with each other.
+PANEL_OUTCOMES = ("births", "marriages", "divorces")
+PANEL_FACTORS = ("age_m", "age_f", "wage_m", "wage_f", "wage_ratio")
+
+
+def _correlation(x: str, y: str) -> Column:
+    """Pearson correlation; NULL with fewer than three pairs or when one side never varies."""
+    both = F.col(x).isNotNull() & F.col(y).isNotNull()
+    x_of, y_of = F.when(both, F.col(x)), F.when(both, F.col(y))
+    varies = (F.min(x_of) < F.max(x_of)) & (F.min(y_of) < F.max(y_of))
+    return F.when((F.count(F.when(both, 1)) >= 3) & varies, F.corr(x_of, y_of))
+
+
+def gender_trend_links(panel: DataFrame) -> DataFrame:
+    """How closely births, marriages and divorces move with age at first marriage and pay by sex, per region.
+
+    Takes the rows of :func:`gender_trends_panel`.  ``corr`` compares the figures themselves, which may just share a
+    long trend; ``corr_changes`` compares their changes from one year to the next.  A year without the year before has
+    no change.  Columns: country, outcome, factor, n_years, corr, n_changes, corr_changes.
+    """
+    years = Window.partitionBy("country").orderBy("date")
+    figures = [F.col(name).cast("double").alias(name) for name in (*PANEL_OUTCOMES, *PANEL_FACTORS)]
+    follows = F.lag("date").over(years) == F.col("date") - 1
+    changes = [F.when(follows, F.col(name) - F.lag(name).over(years)).alias(f"d_{name}") for name in (*PANEL_OUTCOMES, *PANEL_FACTORS)]
+    pairs = F.array(*(
+        F.struct(
+            F.lit(outcome).alias("outcome"), F.lit(factor).alias("factor"), F.col(outcome).alias("x"), F.col(factor).alias("y"),
+            F.col(f"d_{outcome}").alias("dx"), F.col(f"d_{factor}").alias("dy"),
+        )
+        for outcome in PANEL_OUTCOMES for factor in PANEL_FACTORS
+    ))
+    return (
+        panel.select("country", "date", *figures)
+        .select("*", *changes)
+        .select("country", F.inline(pairs))
+        .filter("x IS NOT NULL AND y IS NOT NULL")
+        .groupBy("country", "outcome", "factor")
+        .agg(
+            F.count("*").alias("n_years"),
+            _correlation("x", "y").alias("corr"),
+            F.count(F.when(F.col("dx").isNotNull() & F.col("dy").isNotNull(), 1)).alias("n_changes"),
+            _correlation("dx", "dy").alias("corr_changes"),
+        )
+    )

@@ -11,7 +11,7 @@ import os
 import duckdb
 import pytest
 
-from feedlake.jobs import feeds, loading, logs, reports, statistics
+from feedlake.jobs import feeds, loading, log_files, logs, reports, statistics
 from tests.conftest import as_multiset
 
 CASES = [
@@ -47,6 +47,7 @@ CASES = [
     (feeds.fetch_feeds, feeds.FETCH_FEEDS_SQL),
     (loading.refresh_history, loading.REFRESH_HISTORY_SQL),
     (reports.gender_trends_panel, reports.GENDER_TRENDS_PANEL_SQL),
+    (reports.gender_trend_links, reports.GENDER_TREND_LINKS_SQL),
     (logs.log_file_gaps, logs.LOG_FILE_GAPS_SQL),
     (logs.dag_run_board, logs.DAG_RUN_BOARD_SQL),
     (loading.transform_snapshot, loading.TRANSFORM_SNAPSHOT_SQL),
@@ -85,6 +86,10 @@ CASES = [
     (logs.late_index_arrivals, logs.LATE_INDEX_ARRIVALS_SQL),
     (reports.income_ratio_trend, reports.INCOME_RATIO_TREND_SQL),
     (logs.log_shipping_backlog, logs.LOG_SHIPPING_BACKLOG_SQL),
+    (log_files.collect_task_logs, log_files.COLLECT_TASK_LOGS_SQL),
+    (log_files.restore_log_files, log_files.RESTORE_LOG_FILES_SQL),
+    (log_files.retry_causes, log_files.RETRY_CAUSES_SQL),
+    (log_files.worker_load, log_files.WORKER_LOAD_SQL),
 ]
 
 DATA_SETS = ["sf0.01", "odd"]
