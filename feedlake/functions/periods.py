@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -33,3 +35,8 @@ def default_run_months() -> list[str]:
     """The scheduled run months: monthly from 2022-01 to 2024-12; February has no run day."""
     return month_range("2022-01", "2024-12", skip_months=(2,))
 
+
+def due_run_months(first: date, last: date, day: int = 30) -> list[str]:
+    """The run months of the runs due on ``day`` of each month from ``first`` to ``last``; a month without that day has none."""
+    months = month_range(f"{first:%Y-%m}", f"{last:%Y-%m}", skip_months=(2,) if day > 28 else ())
+    return [month for month in months if f"{first}" <= f"{month}-{day:02d}" <= f"{last}"]

@@ -6,6 +6,8 @@ checkpoint location and returns a summary DataFrame.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from feedlake.jobs.sql_fragments import (
@@ -13,10 +15,11 @@ from feedlake.jobs.sql_fragments import (
     CURATED_MARRIAGE_CTE,
     CURATED_POPULATION_CTE,
 )
-from feedlake.functions.periods import default_run_months
-from feedlake.jobs.feeds import FEED_HEALTH_REPORT_SQL, LAND_RAW_SNAPSHOTS_SQL
+from feedlake.functions.periods import default_run_months, due_run_months
+from feedlake.jobs.feeds import FEED_HEALTH_REPORT_SQL, LAND_RAW_SNAPSHOTS_SQL, SNAPSHOT_STATUS_BOARD_SQL
 from feedlake.operators.datasets import SPECS
-from feedlake.plans import history, loads, refresh, transform
+from feedlake.operators.readiness import expected_pairs
+from feedlake.plans import catch_up, history, loads, refresh, transform
 from feedlake.plans.bucket import transform_bucket as transform_objects
 from feedlake.sources.tables import read_table
 from feedlake.workspace import new_run_dir
@@ -61,6 +64,13 @@ def refresh_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.refresh_history(spark, responses, new_run_dir(spark, "refresh_history"))
 
 
+def catch_up_refresh(spark: SparkSession, data_dir: str, first: date = date(2022, 1, 1), last: date = date(2024, 12, 31)) -> DataFrame:
+    """Every dataset-month due between two days brought up to date by the stages that the bucket still lacks."""
+    expected = expected_pairs(read_table(spark, data_dir, "feed_catalog"), due_run_months(first, last))
+    tables = (read_table(spark, data_dir, name) for name in ("bucket_objects", "raw_observations", "feed_responses"))
+    return catch_up.catch_up(spark, expected, *tables, new_run_dir(spark, "catch_up_refresh"))
+
+
 def transform_bucket(spark: SparkSession, bucket: str, dataset: str | None = None, run_month: str | None = None) -> DataFrame:
     """Curate the raw snapshots of an existing bucket where they lie: all, or those of one dataset or run month."""
     datasets = [dataset] if dataset else list(SPECS)
@@ -127,3 +137,22 @@ firsts AS (
 )
 SELECT *, CAST(sum(appended) OVER (PARTITION BY dataset ORDER BY run_month) AS BIGINT) AS table_rows FROM months
 """
+
+CATCH_UP_REFRESH_SQL = f"""
+WITH actions AS (
+  SELECT DISTINCT run_month, dataset,
+         CASE WHEN n_csv > 0 THEN 'none' WHEN raw_state = 'present' THEN 'transform' ELSE 'fetch' END AS action
+  FROM ({SNAPSHOT_STATUS_BOARD_SQL})
+), landing AS (SELECT run_month, dataset, landed FROM ({FEED_HEALTH_REPORT_SQL})),
+raw_observations AS (
+  SELECT r.* FROM main.raw_observations r JOIN actions USING (run_month, dataset) WHERE action = 'transform'
+  UNION ALL BY NAME
+  SELECT r.* EXCLUDE (response_id) FROM ({LAND_RAW_SNAPSHOTS_SQL}) r JOIN actions USING (run_month, dataset) WHERE action = 'fetch'
+), {_KEYED_CTE.strip()},
+counts AS (SELECT run_month, dataset, count(*) AS rows_out, count(DISTINCT row_key) AS distinct_keys FROM keyed GROUP BY ALL),
+outcomes AS (SELECT a.*, action <> 'fetch' OR coalesce(landed, false) AS done FROM actions a LEFT JOIN landing USING (run_month, dataset))
+SELECT run_month, dataset, action, done,
+       CASE WHEN done AND action <> 'none' THEN coalesce(rows_out, 0) END AS rows_out,
+       CASE WHEN done AND action <> 'none' THEN coalesce(distinct_keys, 0) END AS distinct_keys
+FROM outcomes LEFT JOIN counts USING (run_month, dataset)
+"""

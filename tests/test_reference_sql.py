@@ -45,6 +45,7 @@ CASES = [
     (feeds.csv_readiness, feeds.CSV_READINESS_SQL),
     (feeds.snapshot_status_board, feeds.SNAPSHOT_STATUS_BOARD_SQL),
     (feeds.fetch_feeds, feeds.FETCH_FEEDS_SQL),
+    (loading.catch_up_refresh, loading.CATCH_UP_REFRESH_SQL),
     (loading.refresh_history, loading.REFRESH_HISTORY_SQL),
     (reports.gender_trends_panel, reports.GENDER_TRENDS_PANEL_SQL),
     (reports.gender_trend_links, reports.GENDER_TREND_LINKS_SQL),
