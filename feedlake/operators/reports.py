@@ -264,11 +264,15 @@ PANEL_FACTORS = ("age_m", "age_f", "wage_m", "wage_f", "wage_ratio")
 
 
 def _correlation(x: str, y: str) -> Column:
-    """Pearson correlation; NULL with fewer than three pairs or when one side never varies."""
+    """Pearson correlation; NULL with fewer than three pairs or when one side never varies.
+
+    ``corr`` would fail under ANSI arithmetic for a group with a side that never varies, whatever is made of its result.
+    """
     both = F.col(x).isNotNull() & F.col(y).isNotNull()
     x_of, y_of = F.when(both, F.col(x)), F.when(both, F.col(y))
     varies = (F.min(x_of) < F.max(x_of)) & (F.min(y_of) < F.max(y_of))
-    return F.when((F.count(F.when(both, 1)) >= 3) & varies, F.corr(x_of, y_of))
+    spread = F.stddev_pop(x_of) * F.stddev_pop(y_of)
+    return F.when((F.count(F.when(both, 1)) >= 3) & varies, F.try_divide(F.covar_pop(x_of, y_of), spread))
 
 
 def gender_trend_links(panel: DataFrame) -> DataFrame:
