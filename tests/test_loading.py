@@ -43,6 +43,15 @@ def test_monthly_refresh_matches_independent_stages(spark, data_root, data_set,
     assert got == _expected_refresh(data_dir, run_month)
 
 
+def test_monthly_refresh_of_a_month_that_does_not_land(spark, data_root, tmp_dir):
+    from feedlake.plans.refresh import refresh_month
+
+    catalog, responses = (read_table(spark, os.path.join(data_root, "sf0.01"), t) for t in ("feed_catalog", "feed_responses"))
+    out = refresh_month(spark, catalog, responses.filter("status <> 200"), "2024-12", tmp_dir).collect()
+    names = ("average_first_marriage_age", "gender_income", "population_trend")
+    assert sorted(tuple(r) for r in out) == [("2024-12", name, 0, 0, 0, "not_landed") for name in names]
+
+
 def test_single_snapshot_is_replaced_even_when_empty(spark, data_root, tmp_dir):
     from feedlake.sources.raw_zone import land_raw, scan_raw
 
