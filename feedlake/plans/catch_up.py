@@ -28,6 +28,11 @@ def _pairs(table: DataFrame) -> set[tuple[str, str]]:
     return {(r.run_month, r.dataset) for r in table.select(*_KEYS).collect()}
 
 
+def of_pairs(rows: DataFrame, pairs: list[tuple[str, str]]) -> DataFrame:
+    """The rows of some dataset-months, picked where they lie: a month's responses or records are never gathered in one task."""
+    return rows.join(F.broadcast(rows.sparkSession.createDataFrame(pairs, _PAIR)), _KEYS, "left_semi")
+
+
 def catch_up(spark: SparkSession, expected: DataFrame, objects: DataFrame, raw: DataFrame, fetched: DataFrame, root: str) -> DataFrame:
     """Do the stages that each expected dataset-month lacks; returns one row per dataset-month.
 
@@ -49,7 +54,7 @@ def catch_up(spark: SparkSession, expected: DataFrame, objects: DataFrame, raw:
 
     to_fetch = [pair for pair, action in actions.items() if action == "fetch"]
     if to_fetch:
-        records, status = responses.landed_records(fetched.join(spark.createDataFrame(to_fetch, _PAIR), _KEYS, "left_semi"))
+        records, status = responses.landed_records(of_pairs(fetched, to_fetch))
         land_raw(records, f"{root}/raw", status.filter("landed"))
         zone = _pairs(landed_snapshots(spark, f"{root}/raw"))
 
@@ -57,7 +62,7 @@ def catch_up(spark: SparkSession, expected: DataFrame, objects: DataFrame, raw:
     counts = spark.createDataFrame([], f"{_PAIR}, rows_out long, distinct_keys long")
     if written:
         sources = (scan_raw(spark, f"{root}/raw"), [p for p in written if p in zone]), (raw, [p for p in written if p not in zone])
-        parts = [rows.select(*_KEYS, *RAW_FIELDS).join(spark.createDataFrame(pairs, _PAIR), _KEYS, "left_semi") for rows, pairs in sources]
+        parts = [of_pairs(rows.select(*_KEYS, *RAW_FIELDS), pairs) for rows, pairs in sources]
         snapshots = parts[0].unionByName(parts[1])
         names = transform.transform_all(snapshots, f"{root}/curated")
         counts = transform.snapshot_summary(spark, snapshots, f"{root}/curated", names).select(*_KEYS, "rows_out", "distinct_keys")

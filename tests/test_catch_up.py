@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from feedlake.functions.periods import default_run_months, due_run_months
 from feedlake.operators.datasets import UnknownDatasetError
-from feedlake.plans.catch_up import catch_up
+from feedlake.plans.catch_up import catch_up, of_pairs
 from feedlake.sources.tables import read_table
 
 
@@ -28,3 +28,11 @@ def test_a_second_run_finds_everything_done(spark, data_root, tmp_dir):
     assert all(again[m].action == ("none" if r.done else "fetch") for m, r in first.items())
     with pytest.raises(UnknownDatasetError):
         catch_up(spark, expected.withColumn("dataset", F.lit("nonesuch")), *tables, tmp_dir)
+
+
+def test_months_are_picked_without_gathering_their_rows(spark, data_root):
+    fetched = read_table(spark, os.path.join(data_root, "sf0.001"), "feed_responses")
+    pair = tuple(fetched.select("run_month", "dataset").first())
+    picked = of_pairs(fetched, [pair])
+    assert picked.count() == fetched.filter((F.col("run_month") == pair[0]) & (F.col("dataset") == pair[1])).count() > 0
+    assert "hashpartitioning" not in picked._jdf.queryExecution().executedPlan().toString()
