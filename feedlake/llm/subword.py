@@ -13,13 +13,14 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 
 from feedlake.llm.textblocks import SPACE, SpanHasher, TextBlock, text_blocks
 
-#: Parts kept in a worker's cache; it starts afresh when full.
+#: Parts kept in a worker's cache, at some 30 bytes each; it starts afresh when full.
 CACHE_ENTRIES = 800_000
 _LONGEST_CACHED = 64
 
@@ -49,8 +50,14 @@ class CachedEncoder:
 
     def _start_cache(self, vocab_size: int) -> None:
         self.vocab_size = vocab_size
-        self.cache: dict[bytes, bytes] = {}
         self.hash = SpanHasher(5)
+        self._forget()
+
+    def _forget(self) -> None:
+        """Empty the cache: ascending part hashes, and where in ``ids`` the ids of each stand."""
+        self.keys = np.zeros(0, dtype=np.uint64)
+        self.at, self.sizes = np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int32)
+        self.ids = np.zeros(0, dtype="<u4")
 
     @staticmethod
     def part_starts(block: TextBlock) -> np.ndarray:
@@ -83,26 +90,36 @@ class CachedEncoder:
     def _encode_parts(self, parts: list[str]) -> Iterator[list[int]]:
         return (got.ids for got in self.tokenizer.encode_batch_fast(parts, add_special_tokens=False))
 
+    def _remember(self, keys: np.ndarray, place: np.ndarray, sizes: np.ndarray, ids: np.ndarray, short: np.ndarray) -> None:
+        """Add the short ones of some new parts to the cache; ``place`` is where their keys belong."""
+        ids, sizes = ids[np.repeat(short, sizes)], sizes[short]
+        self.at = np.insert(self.at, place[short], len(self.ids) + np.cumsum(sizes) - sizes)
+        self.sizes = np.insert(self.sizes, place[short], sizes)
+        self.keys = np.insert(self.keys, place[short], keys[short])
+        self.ids = np.concatenate([self.ids, ids])
+
     def encode(self, block: TextBlock) -> list[np.ndarray]:
         """The ids of each text."""
         if not len(block.data):
             return [np.zeros(0, dtype="<u4")] * block.n_texts
         starts = self._keep_whole(block, self.part_starts(block))
         ends = np.append(starts[1:], len(block.data))
-        _, first, which = np.unique(self.hash(block.data, starts, ends), return_index=True, return_inverse=True)
+        keys, first, which = np.unique(self.hash(block.data, starts, ends), return_index=True, return_inverse=True)
+        if len(self.keys) > CACHE_ENTRIES:
+            self._forget()
+        place = np.searchsorted(self.keys, keys)
+        known = np.append(self.keys, np.uint64(0))[place] == keys
+        known &= place < len(self.keys)
+        new = np.flatnonzero(~known)
         raw = block.data.tobytes()
-        parts = [raw[a:b] for a, b in zip(starts[first].tolist(), ends[first].tolist())]
-        if len(self.cache) > CACHE_ENTRIES:
-            self.cache.clear()
-        known = {part: self.cache[part] for part in parts if part in self.cache}
-        new = [part for part in parts if part not in known]
-        for part, got in zip(new, self._encode_parts([p.decode() for p in new])):
-            known[part] = ids = np.array(got, dtype="<u4").tobytes()
-            if len(part) <= _LONGEST_CACHED:
-                self.cache[part] = ids
-        table = [known[part] for part in parts]
-        sizes = np.fromiter(map(len, table), dtype=np.int64, count=len(table)) // 4
-        ids, at = np.frombuffer(b"".join(table), dtype="<u4"), np.cumsum(sizes) - sizes
+        got = list(self._encode_parts([raw[a:b].decode() for a, b in zip(starts[first[new]].tolist(), ends[first[new]].tolist())]))
+        new_sizes = np.fromiter(map(len, got), dtype=np.int32, count=len(got))
+        new_ids = np.fromiter(chain.from_iterable(got), dtype="<u4", count=int(new_sizes.sum()))
+        sizes, at = np.zeros(len(keys), dtype=np.int32), np.zeros(len(keys), dtype=np.int64)
+        sizes[known], at[known] = self.sizes[place[known]], self.at[place[known]]
+        sizes[new], at[new] = new_sizes, len(self.ids) + np.cumsum(new_sizes) - new_sizes
+        ids = np.concatenate([self.ids, new_ids])
+        self._remember(keys[new], place[new], new_sizes, new_ids, (ends - starts)[first[new]] <= _LONGEST_CACHED)
         counts = sizes[which]
         bounds = np.concatenate([[0], np.cumsum(counts)])
         out = ids[np.repeat(at[which] - bounds[:-1], counts) + np.arange(bounds[-1])]

@@ -35,6 +35,8 @@ from feedlake.workspace import new_run_dir
 
 #: Room for the ids of B in a pair's key, and for a pair beside a document's number.
 _B_IDS, _PAIRS = 1 << 18, 1 << 36
+#: Stored blocks that a reader unpacks at once; each takes a few MB, and by itself Parquet would pass on hundreds.
+_AT_ONCE = 16
 
 
 class PieceEncoder(CachedEncoder):
@@ -253,7 +255,8 @@ def align_tokens(docs: DataFrame, byte_level_path: str, piece_path: str, root: s
                 yield pa.RecordBatch.from_arrays([_one_list(c) for c in columns], names=["docs", "pairs", "link_pair", "link_times"])
 
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    rows.mapInArrow(align, _BLOCK).withColumn("block", F.monotonically_increasing_id()).write.parquet(f"{root}/blocks")
+    aligned = rows.mapInArrow(align, _BLOCK).withColumn("block", F.monotonically_increasing_id())
+    aligned.write.option("parquet.block.row.count.limit", _AT_ONCE).parquet(f"{root}/blocks")
     blocks = spark.read.parquet(f"{root}/blocks")
 
     asked = blocks.select("block", F.inline("pairs"))

@@ -1,11 +1,18 @@
 """Token alignment on small invented texts, against a plain loop over both tokenizers' output."""
 
 import collections
+import glob
 import os
+import tracemalloc
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
-from feedlake.llm.token_alignment import align_tokens
+from feedlake.llm import subword
+from feedlake.llm.textblocks import text_blocks
+from feedlake.llm.token_alignment import PieceEncoder, align_tokens
 from feedlake.workspace import new_run_dir
 
 FOLDER = os.environ["TOKENIZER_DIR"]
@@ -89,3 +96,35 @@ def test_repeated_rows_and_an_empty_table(spark):
     got = align_tokens(twice, BYTE_LEVEL, PIECES, new_run_dir(spark, "test_alignment"), digest=True).collect()
     assert sorted((r.doc_id or 0, r.count_sum) for r in got)[1:] == [(7, 5), (7, 5)]
     assert align_tokens(twice.limit(0), BYTE_LEVEL, PIECES, new_run_dir(spark, "test_alignment")).count() == 0
+
+
+def test_stored_blocks_are_unpacked_a_few_at_a_time(spark):
+    root = new_run_dir(spark, "test_alignment")
+    docs = spark.range(40).selectExpr("id as doc_id", "concat('made-up text ', id) as text").coalesce(1)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 1)  # a block for each text
+    try:
+        assert align_tokens(docs, BYTE_LEVEL, PIECES, root).count() == 40
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    (stored,) = (pq.ParquetFile(path).metadata for path in glob.glob(f"{root}/blocks/*.parquet"))
+    assert stored.num_rows == 40 and max(stored.row_group(i).num_rows for i in range(stored.num_row_groups)) <= 16
+
+
+def made_up_words(first, n):
+    return next(text_blocks(pa.array([" ".join(f"w{i:x}q" for i in range(first, first + n))])))[1]
+
+
+@pytest.mark.parametrize("make", [lambda: subword.CachedEncoder(BYTE_LEVEL), lambda: PieceEncoder(PIECES)])
+def test_the_cache_stays_small_and_changes_no_ids(make, monkeypatch):
+    encoder = make()
+    encoder.encode(made_up_words(0, 10))
+    tracemalloc.start()
+    for first in range(0, 60_000, 10_000):
+        encoder.encode(made_up_words(first, 10_000))
+    held = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert held < 60_000 * 80  # bytes a word
+    block = made_up_words(55_000, 10_000)
+    cached = encoder.encode(block)[0]
+    monkeypatch.setattr(subword, "CACHE_ENTRIES", 0)
+    assert np.array_equal(cached, encoder.encode(block)[0]) and np.array_equal(cached, make().encode(block)[0])
