@@ -182,7 +182,7 @@ class Level:
 
     def value(self, name: str, index: np.ndarray) -> np.ndarray:
         """A value column at some ranks."""
-        out = np.zeros(len(index), dtype=self.files[0][name].dtype if self.files else np.int64)
+        out = np.zeros(len(index), dtype=np.result_type(*(f[name] for f in self.files)) if self.files else np.int64)
         for k, rows in self._by_file(np.searchsorted(self.base, index, side="right") - 1):
             out[rows] = self.files[k][name][index[rows] - self.base[k]]
         return out

@@ -39,6 +39,10 @@ DISCOUNT = 0.75
 _END = np.uint64(1)
 #: N-grams that a task gathers before it passes on their counts.
 _HELD = 4_000_000
+#: Tokens to a file of pairs or triples, about.
+PER_FILE = 3_000_000
+
+_FILES = "level string, first long, n long, path string, context array<long>, kept array<double>"
 
 _RESULT = StructType([
     StructField("n_tokens", LongType()), StructField("n_known", LongType()),
@@ -129,12 +133,8 @@ class TrieModel:
 _open: dict[str, tuple] = {}
 
 
-def _count(docs: DataFrame, keys: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
-    """Count what ``keys`` makes of each block's tokens and text indexes; counts are summed in each task first."""
-
-    def summed(held: list[np.ndarray]) -> pa.RecordBatch:
-        key, n = np.unique(np.concatenate(held), return_counts=True)
-        return pa.RecordBatch.from_pydict({"key": key.astype(np.int64), "n": n})
+def _gathered(docs: DataFrame, keys: Callable[[np.ndarray, np.ndarray], np.ndarray], passed_on: Callable[..., pa.RecordBatch], schema: str) -> DataFrame:
+    """What ``passed_on`` makes of ascending keys and their counts; ``keys`` are made of each block's tokens and text indexes."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher, held = SpanHasher(9, fold_case=True), []
@@ -142,12 +142,64 @@ def _count(docs: DataFrame, keys: Callable[[np.ndarray, np.ndarray], np.ndarray]
             for _, block in text_blocks(batch.column("text")):
                 held.append(keys(*_sequence(block, hasher)))
                 if sum(map(len, held)) > _HELD:
-                    yield summed(held)
+                    yield passed_on(*np.unique(np.concatenate(held), return_counts=True))
                     held = []
         if held:
-            yield summed(held)
+            yield passed_on(*np.unique(np.concatenate(held), return_counts=True))
+
+    return docs.select("text").mapInArrow(run, schema)
+
+
+def pack(values: np.ndarray) -> bytes:
+    """Unsigned integers in as many bytes each as the largest needs; all lowest bytes come first, which compresses well."""
+    width = max(1, -(-int(values.max()).bit_length() // 8))
+    return values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
+
+
+def unpack(packed: bytes, n: int) -> np.ndarray:
+    """The ``n`` integers of :func:`pack`."""
+    out = np.zeros((n, 8), dtype=np.uint8)
+    out[:, : len(packed) // n] = np.frombuffer(packed, dtype=np.uint8).reshape(-1, n).T
+    return out.reshape(-1).view("<i8")
+
+
+_RUN = "part int, size int, first long, steps binary, counts binary"
+
 
-    return docs.select("text").mapInArrow(run, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+def runs(key: np.ndarray, n: np.ndarray, bounds: np.ndarray) -> pa.RecordBatch:
+    """Ascending keys and their counts, packed by part; part ``i`` begins with the key ``bounds[i]``."""
+    cuts = np.append(np.searchsorted(key, bounds), len(key))
+    parts = np.flatnonzero(np.diff(cuts))
+    spans = [slice(cuts[i], cuts[i + 1]) for i in parts]
+    return pa.RecordBatch.from_arrays([
+        pa.array(parts, pa.int32()),
+        pa.array(np.diff(cuts)[parts], pa.int32()),
+        pa.array(key[cuts[parts]], pa.int64()),
+        pa.array([pack(np.diff(key[s], prepend=key[s.start])) for s in spans], pa.binary()),
+        pa.array([pack(n[s]) for s in spans], pa.binary()),
+    ], names=["part", "size", "first", "steps", "counts"])
+
+
+def merge_runs(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys of all runs in ascending order, and the sum of each one's counts."""
+
+    def merged(held: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+        key, n = (np.concatenate(x) for x in zip(*held))
+        order = np.argsort(key, kind="stable")
+        key, n = key[order], n[order]
+        starts = np.flatnonzero(np.diff(key, prepend=-1))
+        return key[starts], np.add.reduceat(n, starts)
+
+    held, size, limit = [], 0, _HELD
+    for n, first, steps, counts in zip(*(table.column(c) for c in ("size", "first", "steps", "counts"))):
+        n = n.as_py()
+        held.append((first.as_py() + np.cumsum(unpack(steps.as_py(), n)), unpack(counts.as_py(), n)))
+        size += n
+        if size > limit:  # frequent n-grams stand in very many runs
+            held = [merged(held)]
+            size = len(held[0][0])
+            limit = max(_HELD, 2 * size)
+    return merged(held)
 
 
 class TrieBuilder:
@@ -181,45 +233,106 @@ class TrieBuilder:
         files = self.spark.read.parquet(f"{self.root}/{name}_files").collect()  # one row a file
         self.model.levels = {**self.model.levels, name: sorted((f["first"], f["n"], f["path"]) for f in files)}
 
+    def _grams(self, keys: Callable[[np.ndarray, np.ndarray], np.ndarray], bounds: np.ndarray, names: list[str], arrays: Callable[..., list]) -> DataFrame:
+        """Count n-grams and write them as files of the levels ``names``, one file each for every part of ``bounds``.
+
+        ``arrays`` makes each level's keys and values of a part's keys and counts.  The counts reach the task that writes
+        them as packed runs and are kept nowhere else.  Returns the files; those of a single level come with what is kept of
+        the counts in each context, as a context may go on in the next file.
+        """
+        folders = [f"{self.root}/{name}" for name in names]
+        n_words = self.model.n_words
+        for folder in folders:
+            fs, at = filesystem(folder)
+            fs.create_dir(at, recursive=True)
+
+        def write(table: pa.Table) -> pa.Table:
+            key, n = merge_runs(table)
+            starts = np.flatnonzero(np.diff(key // n_words, prepend=-1))
+            context, kept = key[starts] // n_words, np.add.reduceat(n - DISCOUNT, starts)
+            levels = arrays(key, n, context, kept)
+            paths = [f"{folder}/{uuid.uuid4().hex}" for folder in folders]
+            for path, (rows, values) in zip(paths, levels):
+                write_arrays(path, {**encode_keys(rows), **values})
+            passed_on = len(context) if len(names) == 1 else 0
+            return pa.Table.from_pydict({
+                "level": names, "first": [int(rows[0]) for rows, _ in levels], "n": [len(rows) for rows, _ in levels], "path": paths,
+                "context": [context[:passed_on]] * len(names), "kept": [kept[:passed_on]] * len(names),
+            })
+
+        counted = _gathered(self.docs, keys, lambda key, n: runs(key, n, bounds), _RUN)
+        written = counted.groupBy("part").applyInArrow(write, _FILES)
+        written.write.parquet(f"{self.root}/{names[0]}_files")
+        written = self.spark.read.schema(written.schema).parquet(f"{self.root}/{names[0]}_files")
+        files = written.select("level", "first", "n", "path").collect()  # one row a file
+        self.model.levels = self.model.levels | {
+            name: sorted((f["first"], f["n"], f["path"]) for f in files if f["level"] == name) for name in names
+        }
+        return written
+
+    def _pair_bounds(self, words: DataFrame) -> np.ndarray:
+        """The pair keys with which files begin, so that each stands for about ``PER_FILE`` tokens.
+
+        Words are ranked by hash, so equal ranges of them hold about equally many tokens.  The successors of a word that is
+        more frequent than that are split up.
+        """
+        model = self.model
+        n_files = -(-model.n_tokens // PER_FILE)
+
+        def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield pa.RecordBatch.from_pydict({"word": model.words(batch.column("key").to_numpy())[0], "n": batch.column("n")})
+
+        frequent = words.where(F.col("n") > PER_FILE).mapInArrow(rank, "word long, n long").collect()  # fewer rows than files
+        begins = [i * model.n_words // n_files * model.n_words for i in range(n_files)]
+        for word, n in frequent:
+            pieces = -(-n // PER_FILE)
+            begins += [word * model.n_words + i * model.n_words // pieces for i in range(pieces + 1)]
+        return np.unique(np.array(begins, dtype=np.int64))
+
     def build(self) -> TrieModel:
-        words = self._table(_count(self.docs, lambda tokens, text: tokens[1:][text[1:] == text[:-1]]), "words")
+        counted = _gathered(
+            self.docs, lambda tokens, text: tokens[1:][text[1:] == text[:-1]].astype(np.int64),
+            lambda key, n: pa.RecordBatch.from_pydict({"key": key, "n": n}), "key long, n long",
+        )
+        words = self._table(counted.groupBy("key").agg(F.sum("n").alias("n")), "words")
         self._level(words, "words", lambda rows: {"n": rows["n"]})
         total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
         model = self.model = TrieModel(self.model.levels, total, distinct)
         if not total:
             return model
 
+        with_words = TrieModel(model.levels, total, distinct)
+        context_counts = lambda word: with_words.level("words").value("n", word)
+
         def pair_keys(tokens: np.ndarray, text: np.ndarray) -> np.ndarray:
-            word, _ = model.words(tokens)
+            word, _ = with_words.words(tokens)
             at = np.flatnonzero(text[1:] == text[:-1]) + 1
-            return word[at - 1] * model.n_words + word[at]
+            return word[at - 1] * distinct + word[at]
 
-        pairs = self._table(_count(self.docs, pair_keys), "pairs")
-        context_counts = lambda word: model.level("words").value("n", word)
-        self._level(pairs, "pairs", lambda rows: {
-            "share": to_byte((rows["n"] - DISCOUNT) / context_counts(rows["key"] // model.n_words)),
-            "n": rows["n"],
-        })
-        with_pairs = self.model
-        contexts = pairs.groupBy(F.expr(f"key div {distinct}").alias("key")).agg(F.sum(F.col("n") - DISCOUNT).alias("kept"))
+        files = self._grams(pair_keys, self._pair_bounds(words), ["pairs"], lambda key, n, context, kept: [
+            (key, {"share": to_byte((n - DISCOUNT) / context_counts(key // distinct)), "n": n.astype(np.min_scalar_type(n.max()))}),
+        ])
+        with_pairs = TrieModel(model.levels, total, distinct)
+        contexts = files.select(F.inline(F.arrays_zip("context", "kept"))).groupBy(F.col("context").alias("key")).agg(F.sum("kept").alias("kept"))
         self._level(contexts, "contexts", lambda rows: {
             "left": to_byte(1 - rows["kept"] / context_counts(rows["key"])),
-            "begin": with_pairs.level("pairs").find(rows["key"] * model.n_words)[0],
+            "begin": with_pairs.level("pairs").find(rows["key"] * distinct)[0],
         })
-        with_contexts = TrieModel(self.model.levels, total, distinct)
+        with_contexts = TrieModel(model.levels, total, distinct)
+        pair_counts = lambda pair: with_contexts.level("pairs").value("n", pair)
 
         def triple_keys(tokens: np.ndarray, text: np.ndarray) -> np.ndarray:
             word, _ = with_contexts.words(tokens)
             return with_contexts.triple_keys(word, with_contexts.pairs(word, text[1:] == text[:-1]))[1]
 
-        triples = self._table(_count(self.docs, triple_keys), "triples")
-        pair_counts = lambda pair: with_contexts.level("pairs").value("n", pair)
-        self._level(triples, "triples", lambda rows: {
-            "share": to_byte((rows["n"] - DISCOUNT) / pair_counts(rows["key"] // model.n_words)),
-        })
-        contexts = triples.groupBy(F.expr(f"key div {distinct}").alias("key")).agg(F.sum(F.col("n") - DISCOUNT).alias("kept"))
-        self._level(contexts, "pair_contexts", lambda rows: {"left": to_byte(1 - rows["kept"] / pair_counts(rows["key"]))})
-        return self.model
+        # the triples that go on from one file's pairs make up a file
+        pairs_before = np.cumsum([0, *(n for _, n, _ in model.levels["pairs"])])[:-1]
+        self._grams(triple_keys, pairs_before * distinct, ["triples", "pair_contexts"], lambda key, n, context, kept: [
+            (key, {"share": to_byte((n - DISCOUNT) / pair_counts(key // distinct))}),
+            (context, {"left": to_byte(1 - kept / pair_counts(context))}),
+        ])
+        return model
 
 
 def ngram_scores(model: TrieModel, text: str = "text") -> Column:

@@ -9,6 +9,7 @@ import zlib
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
@@ -284,6 +285,33 @@ def test_trigram_scores(spark, docs, rows, empty):
     assert docs.select(ngram_model.ngram_scores(nothing)["n_known"].alias("n")).agg(F.sum("n")).first()[0] == 0
 
 
+def test_packed_runs_restore_all_counts():
+    rng = np.random.default_rng(4)
+    chunks = [rng.integers(0, top, 3000) for top in (40, 10**6, 2**50, 2**62)]
+    bounds = np.array([0, 17, 900_000, 2**49, 2**61])
+    packed = pa.Table.from_batches([ngram_model.runs(*np.unique(c, return_counts=True), bounds) for c in chunks])
+    keys, counts = np.unique(np.concatenate(chunks), return_counts=True)
+    for part, (low, high) in enumerate(zip(bounds, [*bounds[1:], 2**62])):
+        got = ngram_model.merge_runs(packed.filter(pc.equal(packed["part"], part)))
+        inside = (keys >= low) & (keys < high)
+        assert (got[0] == keys[inside]).all() and (got[1] == counts[inside]).all()
+
+
+def test_trigram_files_are_many_and_take_little_room(spark, tmp_path):
+    rng = np.random.default_rng(5)
+    texts = [(i, " ".join(f"w{k}" for k in rng.zipf(1.3, 400) % 5000)) for i in range(300)]  # made-up words
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    scores = lambda model: [r.s for r in docs.orderBy("doc_id").select(ngram_model.ngram_scores(model)["score"].alias("s")).collect()]
+    whole = ngram_model.TrieBuilder(docs, str(tmp_path / "whole")).build()
+    size = sum(f.stat().st_size for f in (tmp_path / "whole").rglob("*") if f.is_file())
+    assert size < 12 * whole.n_tokens
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(ngram_model, "PER_FILE", 5_000)  # less than the most frequent word's count
+        cut = ngram_model.TrieBuilder(docs, str(tmp_path / "cut")).build()
+    assert len(whole.levels["pairs"]) == 1 and len(cut.levels["pairs"]) > whole.n_tokens // 5_000
+    assert scores(cut) == pytest.approx(scores(whole))
+
+
 def test_line_quality_base_counts(spark, docs, rows, no_labels):
     model = line_quality.train_line_model(docs, no_labels)
     got = {r.doc_id: r.q for r in docs.select("doc_id", line_quality.line_quality(model).alias("q")).collect()}
