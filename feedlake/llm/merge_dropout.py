@@ -28,6 +28,8 @@ from feedlake.llm.textblocks import LEADING, SpanHasher, TextBlock, mix, text_bl
 
 _SPACE_SIGN = 0x2581
 _NEVER = np.iinfo(np.int64).max
+#: Bytes of text worked on at once, about; the arrays for merges take over a hundred times as much.
+_BLOCK_BYTES = 1 << 18
 
 _RESULT = StructType([StructField("pieces", ArrayType(IntegerType())), StructField("lossless", BooleanType())])
 
@@ -169,6 +171,21 @@ class PieceModel:
         return self.piece_bytes[_gather(self.piece_starts[ids], self.piece_sizes[ids])][1:].tobytes()
 
 
+def encode_texts(model: PieceModel, texts: pa.Array, seed: int, dropout: float) -> tuple[list[np.ndarray], list[bool]]:
+    """The piece ids of each text, and whether they decode to the very same text."""
+    pieces: list[np.ndarray] = []
+    same: list[bool] = []
+    for _, block in text_blocks(texts, _BLOCK_BYTES):
+        got = model.encode(block, seed, dropout)
+        raw = block.data.tobytes()
+        same += [
+            model.decode(ids) == raw[a:b]
+            for ids, a, b in zip(got, block.offsets[:-1].tolist(), block.offsets[1:].tolist())
+        ]
+        pieces += got
+    return pieces, same
+
+
 _models: dict[str, PieceModel] = {}
 
 
@@ -187,17 +204,7 @@ def encode_pieces(model_path: str, seed: int = 0, dropout: float = 0.1, text: st
 
     @F.arrow_udf(_RESULT)
     def encode(texts: pa.Array) -> pa.Array:
-        model = piece_model(model_path)
-        pieces: list[np.ndarray] = []
-        same: list[bool] = []
-        for _, block in text_blocks(texts):
-            got = model.encode(block, seed, dropout)
-            raw = block.data.tobytes()
-            same += [
-                model.decode(ids) == raw[a:b]
-                for ids, a, b in zip(got, block.offsets[:-1].tolist(), block.offsets[1:].tolist())
-            ]
-            pieces += got
+        pieces, same = encode_texts(piece_model(model_path), texts, seed, dropout)
         offsets = np.cumsum([0, *map(len, pieces)]).astype(np.int32)
         missing = texts.is_null()
         lists = pa.ListArray.from_arrays(

@@ -5,6 +5,7 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -285,6 +286,18 @@ def test_trigram_scores(spark, docs, rows, empty):
     assert docs.select(ngram_model.ngram_scores(nothing)["n_known"].alias("n")).agg(F.sum("n")).first()[0] == 0
 
 
+def test_encoding_many_texts_takes_little_memory():
+    rng = np.random.default_rng(6)
+    letters = np.frombuffer(b"etaoinshrdlu    ", dtype=np.uint8)
+    texts = pa.array([rng.choice(letters, 4000).tobytes().decode() for _ in range(250)])  # made-up words
+    model = merge_dropout.piece_model(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    tracemalloc.start()
+    _, same = merge_dropout.encode_texts(model, texts, 0, 0.1)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert all(same) and peak < 100e6
+
+
 def test_packed_runs_restore_all_counts():
     rng = np.random.default_rng(4)
     chunks = [rng.integers(0, top, 3000) for top in (40, 10**6, 2**50, 2**62)]
