@@ -19,9 +19,6 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow.fs as pafs
 
-#: Zeros are counted up to every so many words of the bit row.
-_EVERY = 8
-
 
 def filesystem(path: str) -> tuple[pafs.FileSystem, str]:
     """The file system and path within it that a URI or absolute path names."""
@@ -47,12 +44,12 @@ def map_arrays(path: str) -> dict[str, np.ndarray]:
     """Memory-map a file of :func:`write_arrays`; one on a remote store is copied to a temporary file first."""
     fs, name = filesystem(path)
     if isinstance(fs, pafs.LocalFileSystem):
-        data = np.memmap(name, dtype=np.uint8, mode="r")
+        data = np.asarray(np.memmap(name, dtype=np.uint8, mode="r"))  # slices of plain arrays are made faster
     else:
         with tempfile.TemporaryFile() as copy, fs.open_input_stream(name) as source:
             shutil.copyfileobj(source, copy)
             copy.flush()
-            data = np.memmap(copy, dtype=np.uint8, mode="r")
+            data = np.asarray(np.memmap(copy, dtype=np.uint8, mode="r"))
     size = int(data[:8].view("<i8")[0])
     head = json.loads(data[8 : 8 + size].tobytes())
     body = data[8 + size :]
@@ -79,40 +76,40 @@ def encode_keys(keys: np.ndarray) -> dict[str, np.ndarray]:
     row = np.zeros(-(-(len(keys) + n_high) // 64) * 64, dtype=np.uint8)
     row[ones] = 1
     row = np.packbits(row, bitorder="little").view("<u8")
-    zeros = np.cumsum(np.append(0, 64 - np.bitwise_count(row[:-1]).astype(np.int64)))[::_EVERY]
+    zeros = np.cumsum(np.append(0, 64 - np.bitwise_count(row[:-1]).astype(np.int64)))
     return {
         "shape": np.array([int(first), width, n_high, len(keys)], dtype="<u8"),
         "low": packed,
         "high": row,
-        "zeros": zeros.astype("<i8"),
+        "zeros": zeros.astype("<u4" if n_high < 1 << 32 else "<u8"),
     }
 
 
-def _zero_in(word: np.ndarray, k: np.ndarray) -> np.ndarray:
-    """Where the zero number ``k`` of each 64-bit word stands."""
-    word, at = ~word, np.zeros(len(word), dtype=np.int64)
+def _ones(word: np.ndarray) -> np.ndarray:
+    """How many set bits each 64-bit word begins with."""
+    return np.bitwise_count(word & ~(word + np.uint64(1))).astype(np.int64)
+
+
+def _zero_at(ef: dict[str, np.ndarray], k: np.ndarray) -> np.ndarray:
+    """Where the zero number ``k`` of the bit row stands."""
+    zeros = ef["zeros"]
+    word = np.searchsorted(zeros, k.astype(zeros.dtype), side="right") - 1  # another type would copy all counts
+    k, rest = (k - zeros[word]).astype(np.uint8), ~ef["high"][word]
+    at = word << 6
     for half in (32, 16, 8, 4, 2, 1):
-        count = np.bitwise_count(word & np.uint64((1 << half) - 1)).astype(np.int64)
+        count = np.bitwise_count(rest & np.uint64((1 << half) - 1))
         beyond = k >= count
-        k = np.where(beyond, k - count, k)
-        word = np.where(beyond, word >> np.uint64(half), word)
-        at += beyond * half
+        k -= count * beyond
+        passed = beyond * np.uint8(half)
+        rest >>= passed
+        at += passed
     return at
 
 
-def _zero_at(ef: dict[str, np.ndarray], k: np.ndarray) -> np.ndarray:
-    """Where the zero number ``k`` of the bit row stands."""
-    block = np.searchsorted(ef["zeros"], k, side="right") - 1
-    k, word = k - ef["zeros"][block], block * _EVERY
-    bits, going = ef["high"][word], np.arange(len(k))
-    while len(going):
-        count = 64 - np.bitwise_count(bits[going]).astype(np.int64)
-        beyond = k[going] >= count
-        going, count = going[beyond], count[beyond]
-        k[going] -= count
-        word[going] += 1
-        bits[going] = ef["high"][word[going]]
-    return (word << 6) + _zero_in(bits, k)
+def _run_at(ef: dict[str, np.ndarray], at: np.ndarray) -> np.ndarray:
+    """How many set bits stand in a row from each place of the bit row on; -1 if they reach the end of its 64-bit word."""
+    run = _ones(ef["high"][at >> 6] >> (at & 63).astype(np.uint64))
+    return np.where(run + (at & 63) < 64, run, -1)
 
 
 def _low_part(ef: dict[str, np.ndarray], index: np.ndarray, width: int) -> np.ndarray:
@@ -136,9 +133,13 @@ def find_keys(ef: dict[str, np.ndarray], keys: np.ndarray) -> tuple[np.ndarray,
     high[above] = 0
     low = keys & np.uint64((1 << width) - 1)
     # the keys with this high part stand between the zeros number ``high - 1`` and ``high``
-    index, end = np.zeros(len(keys), dtype=np.int64), _zero_at(ef, high) - high
+    start = np.zeros(len(keys), dtype=np.int64)
     later = np.flatnonzero(high)
-    index[later] = _zero_at(ef, high[later] - 1) + 1 - high[later]
+    start[later] = _zero_at(ef, high[later] - 1) + 1
+    index, run = start - high, _run_at(ef, start)
+    end = index + run
+    long = np.flatnonzero(run < 0)
+    end[long] = _zero_at(ef, high[long]) - high[long]
     stop = end.copy()
     going = np.flatnonzero(~above & ~below & (index < stop))
     while len(going):
@@ -166,7 +167,7 @@ class Level:
         return int(self.base[-1])
 
     def _by_file(self, which: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        order = np.argsort(which, kind="stable")
+        order = np.argsort(which.astype(np.min_scalar_type(len(self.files))), kind="stable")  # small integers sort fastest
         files, starts = np.unique(which[order], return_index=True)
         yield from zip(files.tolist(), np.split(order, starts[1:]))
 
@@ -182,7 +183,14 @@ class Level:
 
     def value(self, name: str, index: np.ndarray) -> np.ndarray:
         """A value column at some ranks."""
-        out = np.zeros(len(index), dtype=np.result_type(*(f[name] for f in self.files)) if self.files else np.int64)
-        for k, rows in self._by_file(np.searchsorted(self.base, index, side="right") - 1):
-            out[rows] = self.files[k][name][index[rows] - self.base[k]]
+        return self._value(name, index, self.base)
+
+    def value_of(self, name: str, key: np.ndarray) -> np.ndarray:
+        """A value column at some keys, of files that hold a value for every key from their first to their last."""
+        return self._value(name, key, self.first.astype(np.int64))
+
+    def _value(self, name: str, place: np.ndarray, begins: np.ndarray) -> np.ndarray:
+        out = np.zeros(len(place), dtype=np.result_type(*(f[name] for f in self.files)) if self.files else np.int64)
+        for k, rows in self._by_file(np.searchsorted(begins, place, side="right") - 1):
+            out[rows] = self.files[k][name][place[rows] - begins[k]]
         return out

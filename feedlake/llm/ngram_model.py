@@ -11,7 +11,8 @@ The trie has a level per n-gram length, each in memory-mapped files (:mod:`feedl
   which keeps the keys small.
 
 Beside the pairs and triples lie, per context, a monotone pointer to its first successor and
-the share left for the next shorter context.  Shares are kept in one byte on a logarithmic scale,
+the share left for the next shorter context.  In a training text something follows every word, if only the end sign, so
+these are found by the rank of the word or pair and need no search of their own.  Shares are kept in one byte on a logarithmic scale,
 rounded down.  A token's probability is its share plus the left-over times its probability in the
 shorter context, down to single words, so the kept and left-over shares of a context sum to one at most.
 
@@ -105,9 +106,7 @@ class TrieModel:
     def triple_keys(self, word: np.ndarray, pair: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Tokens that end two known pairs in a row, and their triples' keys."""
         at = np.flatnonzero((pair[1:] >= 0) & (pair[:-1] >= 0)) + 1
-        contexts = self.level("contexts")
-        context, _ = contexts.find(word[at - 1])
-        place = pair[at] - contexts.value("begin", context)
+        place = pair[at] - self.level("contexts").value("begin", word[at - 1])
         return at, pair[at - 1] * self.n_words + place
 
     def score(self, tokens: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -117,13 +116,11 @@ class TrieModel:
         pair = self.pairs(word, text[1:] == text[:-1])
         chance = single.copy()
         before = np.flatnonzero((text[1:] == text[:-1]) & (word[:-1] >= 0)) + 1
-        context, known = self.level("contexts").find(word[before - 1])
-        chance[before[known]] *= _SHARES[self.level("contexts").value("left", context[known])]
+        chance[before] *= _SHARES[self.level("contexts").value("left", word[before - 1])]
         kept = np.flatnonzero(pair >= 0)
         chance[kept] += _SHARES[self.level("pairs").value("share", pair[kept])]
         after = np.flatnonzero((pair[:-1] >= 0) & (text[1:] == text[:-1])) + 1
-        context, known = self.level("pair_contexts").find(pair[after - 1])
-        chance[after[known]] *= _SHARES[self.level("pair_contexts").value("left", context[known])]
+        chance[after] *= _SHARES[self.level("pair_contexts").value_of("left", pair[after - 1])]
         at, keys = self.triple_keys(word, pair)
         triple, known = self.level("triples").find(keys)
         chance[at[known]] += _SHARES[self.level("triples").value("share", triple[known])]
@@ -236,9 +233,9 @@ class TrieBuilder:
     def _grams(self, keys: Callable[[np.ndarray, np.ndarray], np.ndarray], bounds: np.ndarray, names: list[str], arrays: Callable[..., list]) -> DataFrame:
         """Count n-grams and write them as files of the levels ``names``, one file each for every part of ``bounds``.
 
-        ``arrays`` makes each level's keys and values of a part's keys and counts.  The counts reach the task that writes
-        them as packed runs and are kept nowhere else.  Returns the files; those of a single level come with what is kept of
-        the counts in each context, as a context may go on in the next file.
+        ``arrays`` makes each level's keys and the arrays of its file from a part's keys and counts.  The counts reach the
+        task that writes them as packed runs and are kept nowhere else.  Returns the files; those of a single level come with
+        what is kept of the counts in each context, as a context may go on in the next file.
         """
         folders = [f"{self.root}/{name}" for name in names]
         n_words = self.model.n_words
@@ -253,7 +250,7 @@ class TrieBuilder:
             levels = arrays(key, n, context, kept)
             paths = [f"{folder}/{uuid.uuid4().hex}" for folder in folders]
             for path, (rows, values) in zip(paths, levels):
-                write_arrays(path, {**encode_keys(rows), **values})
+                write_arrays(path, values)
             passed_on = len(context) if len(names) == 1 else 0
             return pa.Table.from_pydict({
                 "level": names, "first": [int(rows[0]) for rows, _ in levels], "n": [len(rows) for rows, _ in levels], "path": paths,
@@ -311,7 +308,10 @@ class TrieBuilder:
             return word[at - 1] * distinct + word[at]
 
         files = self._grams(pair_keys, self._pair_bounds(words), ["pairs"], lambda key, n, context, kept: [
-            (key, {"share": to_byte((n - DISCOUNT) / context_counts(key // distinct)), "n": n.astype(np.min_scalar_type(n.max()))}),
+            (key, {
+                **encode_keys(key), "share": to_byte((n - DISCOUNT) / context_counts(key // distinct)),
+                "n": n.astype(np.min_scalar_type(n.max())),
+            }),
         ])
         with_pairs = TrieModel(model.levels, total, distinct)
         contexts = files.select(F.inline(F.arrays_zip("context", "kept"))).groupBy(F.col("context").alias("key")).agg(F.sum("kept").alias("kept"))
@@ -326,11 +326,18 @@ class TrieBuilder:
             word, _ = with_contexts.words(tokens)
             return with_contexts.triple_keys(word, with_contexts.pairs(word, text[1:] == text[:-1]))[1]
 
+        def left_over(context: np.ndarray, kept: np.ndarray) -> tuple[np.ndarray, dict[str, np.ndarray]]:
+            # pairs that end a text are no contexts, but take up a byte too, so that a pair's rank gives its place
+            pairs = np.arange(context[0], context[-1] + 1)
+            left = np.zeros(len(pairs), dtype=np.uint8)
+            left[context - context[0]] = to_byte(1 - kept / pair_counts(context))
+            return pairs, {"left": left}
+
         # the triples that go on from one file's pairs make up a file
         pairs_before = np.cumsum([0, *(n for _, n, _ in model.levels["pairs"])])[:-1]
         self._grams(triple_keys, pairs_before * distinct, ["triples", "pair_contexts"], lambda key, n, context, kept: [
-            (key, {"share": to_byte((n - DISCOUNT) / pair_counts(key // distinct))}),
-            (context, {"left": to_byte(1 - kept / pair_counts(context))}),
+            (key, {**encode_keys(key), "share": to_byte((n - DISCOUNT) / pair_counts(key // distinct))}),
+            left_over(context, kept),
         ])
         return model
 

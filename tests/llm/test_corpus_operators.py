@@ -18,7 +18,7 @@ from feedlake.llm import decontamination, line_dedup, line_quality, merge_dropou
 from feedlake.llm import sharding, site_quality, token_files, toxicity
 from feedlake.llm.components import connected_components
 from feedlake.llm.cuckoo import CuckooFilter
-from feedlake.llm.elias_fano import encode_keys, find_keys
+from feedlake.llm.elias_fano import Level, encode_keys, find_keys
 from feedlake.llm.textblocks import text_blocks
 from feedlake.workspace import new_run_dir
 
@@ -286,6 +286,14 @@ def test_trigram_scores(spark, docs, rows, empty):
     assert docs.select(ngram_model.ngram_scores(nothing)["n_known"].alias("n")).agg(F.sum("n")).first()[0] == 0
 
 
+def test_scoring_searches_each_ngram_length_once(spark, docs, tmp_path, monkeypatch):
+    model = ngram_model.TrieBuilder(docs, str(tmp_path / "trie")).build()
+    searched, find = [], Level.find
+    monkeypatch.setattr(Level, "find", lambda level, keys: searched.append(len(level)) or find(level, keys))
+    model.score(np.ones(4, dtype=np.uint64), np.array([0, 0, 1, 1]))  # two empty texts
+    assert searched == [len(model.level(name)) for name in ("words", "pairs", "triples")]
+
+
 def test_encoding_many_texts_takes_little_memory():
     rng = np.random.default_rng(6)
     letters = np.frombuffer(b"etaoinshrdlu    ", dtype=np.uint8)
